@@ -36,7 +36,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
     "nanValue": "NaN",
     "mode": "PERMISSIVE",
 }

@@ -24,3 +24,14 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table; later selects and filters are pushed into the Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def table_topic(data_dir: str, name: str):
+    """A table file offered to a streaming file source as a one-file topic.
+
+    File sources list folders, so the source watches ``data_dir`` and a name filter keeps
+    only this table's file.
+    """
+    from tunelens.sources.stores import Store
+
+    return Store(location=data_dir, options={"pathGlobFilter": f"{name}.parquet"})
