@@ -82,12 +82,3 @@ def mood_column(**overrides: Column | str) -> Column:
 def with_mood(df, name: str = "mood", **overrides):
     """Append the mood column to ``df``."""
     return df.withColumn(name, mood_column(**overrides))
-
-
-def mood_sql(prefix: str = "") -> str:
-    """The same rule table as a SQL CASE expression (used by the SQL oracles)."""
-    parts = []
-    for mood, tests in MOOD_RULES:
-        cond = " AND ".join(f"{prefix}{f} {op} {v}" for f, op, v in tests)
-        parts.append(f"WHEN {cond} THEN '{mood}'")
-    return "CASE " + " ".join(parts) + f" ELSE '{FALLBACK_MOOD}' END"

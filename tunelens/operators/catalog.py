@@ -31,12 +31,13 @@ ANALYSIS_COLUMNS = (
     "duration_ms",
 )
 
-# Recommendation order: most popular first, then name and artist in binary text order.
-POPULARITY_ORDER = (
-    F.col("track_popularity").desc_nulls_last(),
-    F.col("track_name").asc_nulls_last(),
-    F.col("track_artist").asc_nulls_last(),
-)
+def popularity_order() -> list:
+    """Recommendation order: most popular first, then name and artist in binary order."""
+    return [
+        F.col("track_popularity").desc_nulls_last(),
+        F.col("track_name").asc_nulls_last(),
+        F.col("track_artist").asc_nulls_last(),
+    ]
 
 
 def project_catalog(catalog: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def top_lines_per_mood(classified: DataFrame, k: int = 3) -> DataFrame:
     ``row_number() <= k`` lets Spark keep only k rows per mood in each task before the
     shuffle, so the exchange moves at most k rows per mood and task.
     """
-    w = Window.partitionBy("mood").orderBy(*POPULARITY_ORDER)
+    w = Window.partitionBy("mood").orderBy(*popularity_order())
     return (
         classified.select("mood", "track_name", "track_artist", "track_popularity")
         .withColumn("rank", F.row_number().over(w))
@@ -176,7 +177,7 @@ def distinct_tracks_per_mood(catalog: DataFrame) -> DataFrame:
 
 def distinct_mood_recommendations(catalog: DataFrame, k: int = 3) -> DataFrame:
     """Per mood and rank 1..k: the most popular distinct tracks."""
-    w = Window.partitionBy("mood").orderBy(*POPULARITY_ORDER)
+    w = Window.partitionBy("mood").orderBy(*popularity_order())
     return (
         distinct_tracks_per_mood(catalog)
         .withColumn("rank", F.row_number().over(w))
@@ -191,7 +192,7 @@ def ranked_tracks(catalog: DataFrame) -> DataFrame:
     A mood can hold a large share of the catalog, so the ranking uses the range-partitioned
     ``rank_within`` instead of one window task per mood.
     """
-    ranked = rank_within(distinct_tracks_per_mood(catalog), ["mood"], list(POPULARITY_ORDER))
+    ranked = rank_within(distinct_tracks_per_mood(catalog), ["mood"], popularity_order())
     return ranked.select("mood", "rank", "track_name", "track_artist", "track_popularity")
 
 

@@ -21,7 +21,7 @@ from tunelens import DEFAULT_AS_OF
 from tunelens.functions import times
 from tunelens.functions.codecs import HISTORY_COLUMNS
 from tunelens.functions.moods import MOODS
-from tunelens.operators.catalog import POPULARITY_ORDER, distinct_tracks_per_mood
+from tunelens.operators.catalog import popularity_order, distinct_tracks_per_mood
 from tunelens.operators.ordered import rank_within
 
 AsOf = str | dt.datetime
@@ -306,7 +306,7 @@ def personal_recommendations(
     Each user is expanded to exactly those ranks and joined on (mood, rank): the work is
     k + r rows per user, never users times candidates.
     """
-    ranked = rank_within(distinct_tracks_per_mood(catalog), ["mood"], list(POPULARITY_ORDER))
+    ranked = rank_within(distinct_tracks_per_mood(catalog), ["mood"], popularity_order())
     moods = dominant_mood(history, as_of).filter(F.col("user_id").isNotNull()).select(
         "user_id", F.col("most_common_mood").alias("mood")
     )
