@@ -8,7 +8,7 @@ integer field) is NULL without affecting the other fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,15 +76,30 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
+def json_object_text(value: Column | str) -> Column:
+    """The UTF-8 text of a message value when it holds one JSON object, else NULL."""
+    text = utf8_text(value)
+    return F.when(is_json_object(text), text)
+
+
 def decode_json(value: Column | str, schema: T.StructType) -> Column:
     """Decode a binary message value into a struct of ``schema``.
 
-    Invalid UTF-8, malformed JSON and JSON that is not an object all give a struct of
-    NULL fields, so the row is kept and labelled like any play without features.
+    Invalid UTF-8, malformed JSON and JSON that is not an object give a NULL struct, so
+    every field reads as NULL and the row is kept.
     """
-    text = utf8_text(value)
-    parsed = F.from_json(text, schema, _JSON_OPTIONS)
-    return F.when(is_json_object(text), parsed)
+    return F.from_json(json_object_text(value), schema, _JSON_OPTIONS)
+
+
+def with_decoded(
+    df: DataFrame, value: str, schema: T.StructType, name: str = "_msg"
+) -> DataFrame:
+    """Append the decoded struct of ``value`` as column ``name``.
+
+    Field extraction belongs in a later ``select``: the parse then runs once per row in
+    its own projection, instead of once per extracted field.
+    """
+    return df.withColumn(name, decode_json(value, schema))
 
 
 def decodable(value: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.functions.codecs import UPDATE_FIELDS, decodable, decode_json, utf8_text
+from tunelens.functions.codecs import UPDATE_FIELDS, utf8_text, with_decoded
 
 UPDATE_COLUMNS = (
     "user_id",
@@ -24,8 +24,8 @@ def decode_updates(messages: DataFrame) -> DataFrame:
     The duration is read from ``duration_ms`` and, for messages of the older writer,
     from ``col4``. An undecodable value keeps its row with NULL fields.
     """
-    data = decode_json("msg_value", UPDATE_FIELDS)
-    return messages.select(
+    data = F.col("_msg")
+    return with_decoded(messages, "msg_value", UPDATE_FIELDS).select(
         "msg_offset",
         utf8_text("msg_key").alias("key"),
         data["user_id"].alias("user_id"),
@@ -58,9 +58,7 @@ def latest_updates(messages: DataFrame) -> DataFrame:
     ``max_by`` aggregates partially in every task, so a very active user costs one
     row per task in the shuffle.
     """
-    decoded = decode_updates(messages.filter(decodable("msg_value"))).filter(
-        F.col("user_id").isNotNull()
-    )
+    decoded = decode_updates(messages).filter(F.col("user_id").isNotNull())
     row = F.struct(*[c for c in UPDATE_COLUMNS if c != "user_id"], "msg_offset")
     latest = decoded.groupBy("user_id").agg(F.max_by(row, recency_key()).alias("_u"))
     return latest.select("user_id", "_u.*").select("user_id", *UPDATE_COLUMNS[1:], "msg_offset")
