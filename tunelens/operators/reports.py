@@ -139,10 +139,12 @@ def for_users(reports: DataFrame, users: DataFrame) -> DataFrame:
 
 def report_problems(reports: DataFrame) -> DataFrame:
     """Append ``problems`` (failed report laws, in a fixed order) and ``valid``."""
-    values = F.map_values("mood_counts")
-    largest = F.array_max(values)
-    dominant_ok = (F.col("most_common_mood_count") == largest) & F.coalesce(
-        F.try_element_at("mood_counts", F.col("most_common_mood")) == largest, F.lit(False)
+    largest = F.array_max(F.map_values("mood_counts"))
+    mood, top_count = F.col("most_common_mood"), F.col("most_common_mood_count")
+    known = F.col("mood_counts").isNotNull() & largest.isNotNull() & mood.isNotNull() & top_count.isNotNull()
+    dominant_bad = known & (
+        (top_count != largest)
+        | ~F.coalesce(F.try_element_at("mood_counts", mood) == largest, F.lit(False))
     )
     expected_ms = F.round(F.col("total_duration_min") * F.lit(60000.0)).cast("bigint")
     checks = [
@@ -154,7 +156,7 @@ def report_problems(reports: DataFrame) -> DataFrame:
             F.col("mood_counts").isNotNull() & (F.size("mood_counts") != F.col("mood_variety")),
             F.lit("variety"),
         ),
-        F.when(~dominant_ok, F.lit("dominant")),
+        F.when(dominant_bad, F.lit("dominant")),
         F.when(F.col("total_duration_ms").cast("bigint") != expected_ms, F.lit("wrapped")),
     ]
     problems = F.filter(F.array(*checks), lambda p: p.isNotNull())
