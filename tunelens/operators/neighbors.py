@@ -1,6 +1,7 @@
 """Nearest neighbours in a low-dimensional feature space without comparing all pairs.
 
-Points are sorted along several randomly shifted Z-order (Morton) curves. Points close
+Points are sorted along several Z-order (Morton) curves, each over a random rotation and
+shift of the space. Points close
 in space tend to be close along at least one curve, so each point takes as candidates
 the ``window`` points on either side of it along each curve and keeps the best ``k`` by
 exact distance. Sorting is a range-partitioned Spark sort; candidates are scored per
@@ -13,14 +14,15 @@ When every point fits in one partition and ``window`` covers it, the result is e
 from __future__ import annotations
 
 import math
-import random
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-POINTS_PER_PARTITION = 100_000
+POINTS_PER_PARTITION = 50_000
+# Rows scored at once inside a partition, bounding the Python worker's memory.
+_ROWS_PER_BLOCK = 2048
 
 
 def _morton_key(cols: list[str], lows: list[float], highs: list[float], shift: list[float]) -> F.Column:
@@ -53,34 +55,46 @@ def _score_partition(id_col: str, vec_cols: list[str], k: int, window: int, cosi
             norms = np.linalg.norm(x, axis=1)
             x = np.divide(x, norms[:, None], out=np.zeros_like(x), where=norms[:, None] > 0)
         m = len(ids)
-        offsets = [o for o in range(-window, window + 1) if o != 0]
-        rows = np.repeat(np.arange(m), len(offsets))
-        cols = rows + np.tile(np.array(offsets), m)
-        ok = (cols >= 0) & (cols < m)
-        rows, cols = rows[ok], cols[ok]
-        if cosine:
-            score = 1.0 - np.einsum("ij,ij->i", x[rows], x[cols])
-        else:
-            score = np.sqrt(((x[rows] - x[cols]) ** 2).sum(axis=1))
-        nid = ids[cols]
-        # Best k per row: order by (row, score, neighbour id), then keep the first k.
-        order = np.lexsort((nid.astype(str), score, rows))
-        rows, nid, score = rows[order], nid[order], score[order]
-        starts = np.searchsorted(rows, np.arange(m))
-        rank = np.arange(len(rows)) - starts[rows]
-        keep = rank < k
-        yield pd.DataFrame({"id": ids[rows[keep]], "neighbor_id": nid[keep], "score": score[keep]})
+        # Rank of each id in binary text order, so ties are broken without string sorts.
+        id_rank = np.empty(m, dtype=np.int64)
+        id_rank[np.argsort(np.array([str(v).encode("utf-8") for v in ids], dtype=object), kind="stable")] = np.arange(m)
+        offsets = np.array([o for o in range(-window, window + 1) if o != 0])
+        for start in range(0, m, _ROWS_PER_BLOCK):
+            rows = np.arange(start, min(start + _ROWS_PER_BLOCK, m))
+            cols = rows[:, None] + offsets[None, :]
+            valid = (cols >= 0) & (cols < m)
+            cols = np.where(valid, cols, 0)
+            if cosine:
+                score = 1.0 - np.einsum("ij,ikj->ik", x[rows], x[cols])
+            else:
+                score = np.sqrt(((x[rows][:, None, :] - x[cols]) ** 2).sum(axis=2))
+            score = np.where(valid, score, np.inf)
+            tie = np.where(valid, id_rank[cols], np.iinfo(np.int64).max)
+            order = np.lexsort((tie, score), axis=1)[:, :k]
+            best_cols = np.take_along_axis(cols, order, axis=1)
+            best_score = np.take_along_axis(score, order, axis=1)
+            keep = np.isfinite(best_score)
+            owner = np.repeat(rows[:, None], order.shape[1], axis=1)
+            yield pd.DataFrame(
+                {"id": ids[owner[keep]], "neighbor_id": ids[best_cols[keep]], "score": best_score[keep]}
+            )
 
     return run
 
 
+def _rotation(d: int, rng: np.random.Generator) -> np.ndarray:
+    """A random orthogonal matrix (QR of a Gaussian matrix, signs fixed)."""
+    q, r = np.linalg.qr(rng.normal(size=(d, d)))
+    return q * np.sign(np.diag(r))
+
+
 def nearest_neighbors(
     points: DataFrame,
     id_col: str,
     vec_cols: list[str],
     k: int = 10,
-    window: int = 24,
-    curves: int = 6,
+    window: int = 64,
+    curves: int = 8,
     cosine: bool = False,
     seed: int = 17,
 ) -> DataFrame:
@@ -88,37 +102,50 @@ def nearest_neighbors(
 
     ``score`` is the Euclidean distance, or ``1 - cosine similarity`` with ``cosine``.
     Ties are broken by neighbour id. ``points`` must have non-null, finite coordinates
-    and a unique id.
+    and a unique id. Each curve sees the points after its own random rotation and shift,
+    so the curves do not share their cell boundaries.
     """
     spark = points.sparkSession
+    d = len(vec_cols)
+    if cosine:
+        norm = F.sqrt(sum((F.col(c) * F.col(c) for c in vec_cols), F.lit(0.0)))
+        unit = [F.when(norm > 0, F.col(c) / norm).otherwise(F.lit(0.0)) for c in vec_cols]
+    else:
+        unit = [F.col(c) for c in vec_cols]
     stats = points.agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.min(c).alias(f"lo_{c}") for c in vec_cols],
-        *[F.max(c).alias(f"hi_{c}") for c in vec_cols],
+        *[F.min(u).alias(f"lo{j}") for j, u in enumerate(unit)],
+        *[F.max(u).alias(f"hi{j}") for j, u in enumerate(unit)],
     ).first()
     n = stats["n"]
+    id_type = points.schema[id_col].dataType.simpleString()
+    schema = f"id {id_type}, neighbor_id {id_type}, score double"
     if not n:
-        return spark.createDataFrame([], f"id string, rank int, neighbor_id string, score double")
-    lows = [float(stats[f"lo_{c}"]) for c in vec_cols]
-    highs = [float(stats[f"hi_{c}"]) for c in vec_cols]
-    if cosine:
-        lows, highs = [0.0] * len(vec_cols), [1.0] * len(vec_cols)
-        norm = F.sqrt(sum((F.col(c) * F.col(c) for c in vec_cols), F.lit(0.0)))
-        keyed_points = points.select(
-            id_col, *vec_cols, *[F.when(norm > 0, F.col(c) / norm).otherwise(F.lit(0.0)).alias(f"_u_{c}") for c in vec_cols]
+        return spark.createDataFrame([], schema).withColumn("rank", F.lit(1)).select(
+            "id", "rank", "neighbor_id", "score"
         )
-        key_cols = [f"_u_{c}" for c in vec_cols]
-    else:
-        keyed_points = points.select(id_col, *vec_cols)
-        key_cols = list(vec_cols)
+    lows = np.array([float(stats[f"lo{j}"]) for j in range(d)])
+    highs = np.array([float(stats[f"hi{j}"]) for j in range(d)])
+    centre, half = (lows + highs) / 2, max(float((highs - lows).max()) / 2, 1e-12)
+    # Centred and scaled, every point lies in a ball of radius sqrt(d); so does any rotation.
+    radius = math.sqrt(d)
+    scaled = [(u - F.lit(float(c))) / F.lit(half) for u, c in zip(unit, centre)]
     parts = max(1, math.ceil(n / POINTS_PER_PARTITION))
-    rng = random.Random(seed)
-    schema = f"id {points.schema[id_col].dataType.simpleString()}, neighbor_id {points.schema[id_col].dataType.simpleString()}, score double"
+    rng = np.random.default_rng(seed)
     found = None
     for curve in range(curves):
-        shift = [0.0 if curve == 0 else rng.uniform(0.0, 0.5) for _ in vec_cols]
+        rot = np.eye(d) if curve == 0 else _rotation(d, rng)
+        shift = np.zeros(d) if curve == 0 else rng.uniform(0.0, 0.5, size=d)
+        coords = []
+        for j in range(d):
+            r = sum((scaled[i] * F.lit(float(rot[j, i])) for i in range(d)), F.lit(0.0))
+            coords.append(r.alias(f"_c{j}"))
+        keyed = points.select(id_col, *vec_cols, *coords)
+        key = _morton_key(
+            [f"_c{j}" for j in range(d)], [-radius] * d, [radius] * d, list(shift)
+        )
         ordered = (
-            keyed_points.withColumn("_key", _morton_key(key_cols, lows, highs, shift))
+            keyed.withColumn("_key", key)
             .repartitionByRange(parts, "_key", id_col)
             .sortWithinPartitions("_key", id_col)
             .select(id_col, *vec_cols)

@@ -53,7 +53,7 @@ def similar_listeners(history: DataFrame, k: int = 5) -> DataFrame:
     vectors = mood_vector(history).select(
         "user_id", *[F.col(m).cast("double").alias(m) for m in MOODS]
     )
-    near = nearest_neighbors(vectors, "user_id", list(MOODS), k=k, window=64, cosine=True)
+    near = nearest_neighbors(vectors, "user_id", list(MOODS), k=k, cosine=True)
     similarity = F.greatest(F.least(F.lit(1.0) - F.col("score"), F.lit(1.0)), F.lit(0.0))
     return near.select(
         F.col("id").alias("user_id"), "rank", F.col("neighbor_id").alias("other_user_id"), similarity.alias("similarity")
