@@ -1,8 +1,8 @@
 """Nearest neighbours in a low-dimensional feature space without comparing all pairs.
 
 Points are sorted along several Z-order (Morton) curves, each over a random rotation and
-shift of the space. Points close
-in space tend to be close along at least one curve, so each point takes as candidates
+shift of the space. Points close in space tend to be close along at least one curve,
+so each point takes as candidates
 the ``window`` points on either side of it along each curve and keeps the best ``k`` by
 exact distance. Sorting is a range-partitioned Spark sort; candidates are scored per
 partition with numpy inside ``mapInPandas``, each partition holding a bounded number of
@@ -144,12 +144,10 @@ def nearest_neighbors(
         key = _morton_key(
             [f"_c{j}" for j in range(d)], [-radius] * d, [radius] * d, list(shift)
         )
-        ordered = (
-            keyed.withColumn("_key", key)
-            .repartitionByRange(parts, "_key", id_col)
-            .sortWithinPartitions("_key", id_col)
-            .select(id_col, *vec_cols)
-        )
+        keyed = keyed.withColumn("_key", key)
+        # One partition needs no range boundaries, so it skips the sampling pass.
+        spread = keyed.repartitionByRange(parts, "_key", id_col) if parts > 1 else keyed.repartition(1)
+        ordered = spread.sortWithinPartitions("_key", id_col).select(id_col, *vec_cols)
         scored = ordered.mapInPandas(_score_partition(id_col, list(vec_cols), k, window, cosine), schema)
         found = scored if found is None else found.unionByName(scored)
     best = found.groupBy("id", "neighbor_id").agg(F.min("score").alias("score"))
