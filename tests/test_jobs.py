@@ -228,3 +228,16 @@ def test_sessionize_across_buckets(spark):
         (ts[6], ts[7], 2, 7),
         (ts[8], ts[9], 2, 9),
     ]
+
+
+def test_catalog_job_from_csv(spark, odd, tmp_path):
+    from tunelens.sources.catalog_csv import write_catalog_csv
+    from tunelens.sources.stores import Store
+
+    table = spark.read.parquet(f"{odd}/track_catalog.parquet")
+    write_catalog_csv(table, str(tmp_path / "catalog_csv"))
+    stored = catalog_jobs.catalog_mood_job_from_csv(
+        spark, str(tmp_path / "catalog_csv"), str(tmp_path / "json"), Store(location=str(tmp_path / "store"))
+    )
+    assert _rows(stored) == _rows(catalog_ops.classify_catalog(table))
+    assert spark.read.json(str(tmp_path / "json")).count() == table.count()

@@ -374,3 +374,21 @@ def mood_vector(history: DataFrame) -> DataFrame:
     pivoted = counts.groupBy("user_id").pivot("mood", list(MOODS)).agg(F.count(F.lit(1)))
     return pivoted.na.fill(0, list(MOODS))
 
+
+
+def country_mood_shares(history: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Per listener country and mood: plays, listeners and share of the country's plays.
+
+    Plays of users who are not registered listeners are left out; a NULL country is a
+    group of its own. History is reduced to one row per (user, mood) before the join, so
+    the join and the country aggregation see at most eight rows per user.
+    """
+    per_user = history.filter(F.col("user_id").isNotNull()).groupBy("user_id", "mood").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    located = per_user.join(listeners.select("user_id", "country"), "user_id")
+    cells = located.groupBy("country", "mood").agg(
+        F.sum("n").alias("plays"), F.count(F.lit(1)).alias("listeners")
+    )
+    total = F.sum("plays").over(Window.partitionBy("country"))
+    return cells.withColumn("share_pct", F.lit(100.0) * F.col("plays") / total)

@@ -28,13 +28,28 @@ def publish_classified_catalog(
     store.overwrite(classified)
 
 
+def run_catalog_mood_job(
+    spark: SparkSession, catalog: DataFrame, json_folder: str, store: Store
+) -> DataFrame:
+    """Keep the analysis columns, label every line, publish; returns the stored catalog."""
+    classified = ops.classify_catalog(catalog)
+    publish_classified_catalog(classified, json_folder, store)
+    return store.read(spark)
+
+
+def catalog_mood_job_from_csv(
+    spark: SparkSession, csv_path: str, json_folder: str, store: Store
+) -> DataFrame:
+    """The catalog job over the combined catalog CSV, columns bound by header name."""
+    return run_catalog_mood_job(spark, read_csv(spark, csv_path), json_folder, store)
+
+
 def catalog_mood_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the combined catalog and publish it; returns the stored catalog."""
+    """Classify the catalog table and publish it; returns the stored catalog."""
     folder = run_dir(spark, "catalog_mood_job")
-    store = Store(location=f"{folder}/classified")
-    classified = ops.classify_catalog(_catalog(spark, data_dir))
-    publish_classified_catalog(classified, f"{folder}/json", store)
-    return store.read(spark)
+    return run_catalog_mood_job(
+        spark, _catalog(spark, data_dir), f"{folder}/json", Store(location=f"{folder}/classified")
+    )
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:

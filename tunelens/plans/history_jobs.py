@@ -171,3 +171,8 @@ def encode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = scratch_store(spark, "encode_updates", "update_topic")
     sink.overwrite(updates.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")))
     return updates
+
+
+def country_mood_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mood shares of registered listeners' plays per country, over the whole history."""
+    return ops.country_mood_shares(_history(spark, data_dir), table(spark, data_dir, "listeners"))

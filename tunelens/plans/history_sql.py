@@ -97,3 +97,12 @@ recent AS (SELECT DISTINCT user_id FROM h WHERE user_id IS NOT NULL AND {_WEEK})
 SELECT l.user_id, l.product, timezone('UTC', last.last_t) AS last_played_at
 FROM listeners l LEFT JOIN last ON last.user_id = l.user_id
 WHERE l.user_id NOT IN (SELECT user_id FROM recent)"""
+
+COUNTRY_MOOD_SHARES_SQL = """
+WITH c AS (SELECT h.user_id, l.country, h.mood FROM listening_history h
+           JOIN listeners l ON l.user_id = h.user_id),
+g AS (SELECT country, mood, count(*) AS plays, count(DISTINCT user_id) AS listeners
+      FROM c GROUP BY country, mood)
+SELECT country, mood, plays, listeners,
+       100.0 * plays / sum(plays) OVER (PARTITION BY country) AS share_pct
+FROM g"""
