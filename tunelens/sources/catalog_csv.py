@@ -55,10 +55,8 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_catalog_csv(df: DataFrame, path: str) -> None:
-    """Write rows as CSV with a header, quoting as ``read_catalog_csv`` expects."""
-    (
-        df.write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .option("quoteAll", "false")
-        .csv(path)
-    )
+    """Write rows as CSV with a header into a new folder, quoting as the reader expects.
+
+    An existing folder is an error: an export never replaces what is already there.
+    """
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)

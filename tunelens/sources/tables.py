@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelens.sources.stores import Store
+
 TABLES = (
     "listeners",
     "track_catalog",
@@ -26,12 +28,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def table_topic(data_dir: str, name: str):
+def table_topic(data_dir: str, name: str) -> Store:
     """A table file offered to a streaming file source as a one-file topic.
 
     File sources list folders, so the source watches ``data_dir`` and a name filter keeps
     only this table's file.
     """
-    from tunelens.sources.stores import Store
-
     return Store(location=data_dir, options={"pathGlobFilter": f"{name}.parquet"})
