@@ -324,7 +324,12 @@ def personal_recommendations(
     need = moods.join(lost, "user_id", "left").withColumn(
         "rank", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("_lost", F.lit(0)).cast("int")))
     )
-    shortlist = need.join(ranked, ["mood", "rank"]).join(played, ["user_id", "track_name"], "left_anti")
+    # Every user of a mood asks for ranks 1..k, so those keys are hot: they come from a
+    # broadcast table of at most k rows per mood. Deeper ranks are per user and shuffle.
+    top = ranked.filter(F.col("rank") <= k)
+    head = need.filter(F.col("rank") <= k).join(F.broadcast(top), ["mood", "rank"])
+    tail = need.filter(F.col("rank") > k).join(ranked.filter(F.col("rank") > k), ["mood", "rank"])
+    shortlist = head.unionByName(tail).join(played, ["user_id", "track_name"], "left_anti")
     w = Window.partitionBy("user_id").orderBy("rank")
     return (
         shortlist.withColumn("rank", F.row_number().over(w))
