@@ -91,15 +91,47 @@ def decode_json(value: Column | str, schema: T.StructType) -> Column:
     return F.from_json(json_object_text(value), schema, _JSON_OPTIONS)
 
 
+def _wire_schema(schema: T.StructType) -> T.StructType:
+    """The schema parsed from the wire: text fields as VARIANT, to see their JSON type."""
+    return T.StructType(
+        [
+            T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+            for f in schema.fields
+        ]
+    )
+
+
+def _text_field(raw: Column, numbers_as_text: bool) -> Column:
+    """A JSON string's text; with ``numbers_as_text`` also a JSON number's literal text."""
+    kind = F.schema_of_variant(raw)
+    ok = kind == F.lit("STRING")
+    if numbers_as_text:
+        ok = ok | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return F.when(ok, raw.cast("string"))
+
+
 def with_decoded(
-    df: DataFrame, value: str, schema: T.StructType, name: str = "_msg"
+    df: DataFrame,
+    value: str,
+    schema: T.StructType,
+    name: str = "_msg",
+    numbers_as_text: tuple[str, ...] = (),
 ) -> DataFrame:
     """Append the decoded struct of ``value`` as column ``name``.
 
-    Field extraction belongs in a later ``select``: the parse then runs once per row in
-    its own projection, instead of once per extracted field.
+    Text fields take JSON strings only (a number or object there is NULL); the fields in
+    ``numbers_as_text`` also take a JSON number as its literal text. The parse runs once
+    per row in its own projection; field conversion and extraction follow in later ones.
     """
-    return df.withColumn(name, decode_json(value, schema))
+    parsed = df.withColumn("_raw", F.from_json(json_object_text(value), _wire_schema(schema), _JSON_OPTIONS))
+    fields = []
+    for f in schema.fields:
+        raw = F.col("_raw")[f.name]
+        if isinstance(f.dataType, T.StringType):
+            raw = _text_field(raw, f.name in numbers_as_text)
+        fields.append(raw.alias(f.name))
+    decoded = F.when(F.col("_raw").isNotNull(), F.struct(*fields))
+    return parsed.withColumn(name, decoded).drop("_raw")
 
 
 def decodable(value: Column | str) -> Column:
