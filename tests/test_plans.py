@@ -59,3 +59,20 @@ def test_no_python_in_the_plan(spark, sf001, job):
 def test_messages_parsed_once(spark, sf001):
     plan = formatted(spark, message_jobs.decode_plays(spark, sf001))
     assert plan.count("from_json") == 1
+
+
+def test_large_group_ranking_is_range_partitioned(spark, sf001):
+    plan = formatted(spark, catalog_jobs.ranked_tracks(spark, sf001))
+    assert "rangepartitioning" in plan.lower()
+    assert "BroadcastHashJoin" in plan
+
+
+def test_common_ranks_are_broadcast(spark, sf001):
+    plan = formatted(spark, history_jobs.personal_recommendations(spark, sf001))
+    assert "BroadcastHashJoin" in plan
+    assert "rangepartitioning" in plan.lower()
+
+
+def test_sessions_window_by_key_and_bucket(spark, sf001):
+    plan = formatted(spark, poll_jobs.listening_sessions(spark, sf001))
+    assert "_b" in plan and "Window" in plan
