@@ -125,3 +125,29 @@ def test_total_does_not_wrap(spark):
     )
     r = ops.weekly_report(df).first()
     assert r.total_duration_ms == 2_200_000_000
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_assembled_parts_equal_the_report(spark, request, dataset):
+    d = request.getfixturevalue(dataset)
+    history = spark.read.parquet(f"{d}/listening_history.parquet")
+    parts = ops.assemble_report(
+        ops.user_totals(history),
+        ops.user_mood_map(ops.user_mood_counts(history)),
+        ops.dominant_mood(history),
+    )
+    whole = ops.weekly_report(history).drop("as_of")
+    assert [(f.name, f.dataType.simpleString()) for f in parts.schema] == [
+        (f.name, f.dataType.simpleString()) for f in whole.schema
+    ]
+    key = lambda r: tuple(str(v) for v in r)
+    assert sorted(map(key, parts.collect())) == sorted(map(key, whole.collect()))
+
+
+def test_report_laws(spark, sf001):
+    history = spark.read.parquet(f"{sf001}/listening_history.parquet")
+    for r in ops.weekly_report(history).collect():
+        assert sum(r.mood_counts.values()) == r.track_count
+        assert max(r.mood_counts.values()) == r.most_common_mood_count
+        assert r.mood_counts[r.most_common_mood] == r.most_common_mood_count
+        assert r.mood_variety == len(r.mood_counts)

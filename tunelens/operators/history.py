@@ -82,6 +82,69 @@ def dominant_mood(history: DataFrame, as_of: AsOf = DEFAULT_AS_OF, days: int = 7
     return dominant_of(user_mood_counts(history, as_of, days), ["user_id"])
 
 
+def user_mood_map(counts: DataFrame) -> DataFrame:
+    """Fold per-(user, mood) counts into one map per user; moods not heard are absent.
+
+    Each user collects at most one entry per distinct mood, so the list is bounded.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("mood", "count")))
+    return counts.groupBy("user_id").agg(F.map_from_entries(entries).alias("mood_counts"))
+
+
+def narrow_mood_counts(report: DataFrame) -> DataFrame:
+    """Mood maps with 32-bit counts (``MAP<STRING, INT>``); a NULL map stays NULL."""
+    return report.withColumn("mood_counts", F.col("mood_counts").cast("map<string,int>"))
+
+
+def duration_minutes(
+    df: DataFrame, source: str = "total_duration_ms", name: str = "total_duration_min"
+) -> DataFrame:
+    """Milliseconds as unrounded minutes (a double)."""
+    return df.withColumn(name, F.col(source) / F.lit(60000.0))
+
+
+def mood_variety(report: DataFrame) -> DataFrame:
+    """The number of different moods in a report's map (NULL for a NULL map)."""
+    return report.withColumn(
+        "mood_variety", F.when(F.col("mood_counts").isNotNull(), F.size("mood_counts"))
+    )
+
+
+def conform_types(report: DataFrame) -> DataFrame:
+    """Report columns in their stored types: counts as INT, the total as 64-bit, minutes as
+    DOUBLE. A count outside the INT range becomes NULL rather than wrapping."""
+    return report.select(
+        "user_id",
+        F.col("track_count").try_cast("int").alias("track_count"),
+        F.col("total_duration_ms").cast("bigint").alias("total_duration_ms"),
+        "mood_counts",
+        "most_common_mood",
+        F.col("most_common_mood_count").try_cast("int").alias("most_common_mood_count"),
+        F.col("total_duration_min").cast("double").alias("total_duration_min"),
+        F.col("mood_variety").cast("int").alias("mood_variety"),
+    )
+
+
+def assemble_report(totals: DataFrame, maps: DataFrame, dominant: DataFrame) -> DataFrame:
+    """The weekly report from its three parts, joined one-to-one on user.
+
+    The joins match NULL user ids too (null-safe), so the NULL user is an ordinary group.
+    ``weekly_report`` computes the same rows from one scan without joins; this form
+    serves callers that already hold the parts.
+    """
+
+    def keyed(df: DataFrame, prefix: str) -> DataFrame:
+        return df.withColumnRenamed("user_id", f"{prefix}_user")
+
+    maps_k, dom_k = keyed(maps, "_m"), keyed(dominant, "_d")
+    joined = totals.join(maps_k, totals["user_id"].eqNullSafe(maps_k["_m_user"]), "left").join(
+        dom_k, totals["user_id"].eqNullSafe(dom_k["_d_user"]), "left"
+    )
+    report = joined.drop("_m_user", "_d_user")
+    report = mood_variety(narrow_mood_counts(duration_minutes(report)))
+    return conform_types(report)
+
+
 def _reports(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The weekly report per ``keys`` from windowed rows.
 

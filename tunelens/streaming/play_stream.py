@@ -141,3 +141,28 @@ def read_history_store(spark: SparkSession, layout: PlayStreamLayout) -> DataFra
 
 def read_update_store(spark: SparkSession, layout: PlayStreamLayout) -> DataFrame:
     return spark.read.parquet(layout.updates)
+
+
+def await_play_stream(
+    spark: SparkSession, queries: list[StreamingQuery], timeout_s: float | None = None
+) -> bool:
+    """Wait until either sink query stops, then stop the other and surface any failure.
+
+    The two sinks commit separately; stopping both when one ends keeps them from drifting
+    apart, and the checkpoints let a restart continue both. Returns False on timeout.
+    """
+    if timeout_s is None:
+        spark.streams.awaitAnyTermination()
+        ended = True
+    else:
+        ended = spark.streams.awaitAnyTermination(timeout_s)
+    if not ended:
+        return False
+    failure = next((q.exception() for q in queries if q.exception() is not None), None)
+    for q in queries:
+        if q.isActive:
+            q.stop()
+    spark.streams.resetTerminated()
+    if failure is not None:
+        raise failure
+    return True
