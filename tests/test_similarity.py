@@ -100,3 +100,32 @@ def test_similar_listeners_exact_on_small_data(spark, request, dataset):
         mine = got[got.user_id == user].sort_values("rank")
         assert list(mine.other_user_id) == want, user
         assert np.allclose(mine.similarity, [sim[i, list(users).index(o)] for o in want])
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_collaborative_recommendations_match_exact_scoring(spark, request, dataset):
+    from tunelens.operators import collaborative
+
+    d = request.getfixturevalue(dataset)
+    history = spark.read.parquet(f"{d}/listening_history.parquet")
+    counts = collaborative.play_counts(history).cache()
+    user_f, track_f = collaborative.fit_factors(counts)
+    got = collaborative.recommend_unplayed(counts, user_f, track_f, 10).toPandas()
+    uf = {r.user_id: np.array(r.uf) for r in user_f.collect()}
+    tf = {r.track_id: np.array(r.tf) for r in track_f.collect()}
+    played = {}
+    for r in counts.collect():
+        played.setdefault(r.user_id, set()).add(r.track_id)
+    track_ids = list(tf)
+    t = np.array([tf[i] for i in track_ids])
+    hits = total = 0
+    for user, vec in uf.items():
+        scores = t @ vec
+        ranked = [track_ids[j] for j in np.argsort(-scores, kind="stable") if track_ids[j] not in played[user]][:10]
+        mine = got[got.user_id == user].sort_values("rank")
+        assert len(mine) == len(ranked)
+        assert (mine.score.diff().dropna() <= 1e-9).all()
+        assert not set(mine.track_id) & played[user]
+        hits += len(set(mine.track_id) & set(ranked))
+        total += len(ranked)
+    assert hits >= 0.9 * total

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 POINTS_PER_PARTITION = 50_000
 # Rows scored at once inside a partition, bounding the Python worker's memory.
 _ROWS_PER_BLOCK = 2048
+# Largest number of dimensions interleaved into a sort key.
+_MAX_KEY_DIMS = 8
 
 
 def _morton_key(cols: list[str], lows: list[float], highs: list[float], shift: list[float]) -> F.Column:
@@ -43,7 +45,15 @@ def _morton_key(cols: list[str], lows: list[float], highs: list[float], shift: l
     return key
 
 
-def _score_partition(id_col: str, vec_cols: list[str], k: int, window: int, cosine: bool):
+def _score_partition(
+    id_col: str,
+    vec_cols: list[str],
+    k: int,
+    window: int,
+    cosine: bool,
+    role_col: str | None = None,
+    k_col: str | None = None,
+):
     def run(batches):
         frames = [b for b in batches if len(b)]
         if not frames:
@@ -55,25 +65,34 @@ def _score_partition(id_col: str, vec_cols: list[str], k: int, window: int, cosi
             norms = np.linalg.norm(x, axis=1)
             x = np.divide(x, norms[:, None], out=np.zeros_like(x), where=norms[:, None] > 0)
         m = len(ids)
+        if role_col is not None:
+            roles = pdf[role_col].to_numpy()
+            is_query, is_target = roles != "target", roles != "query"
+        else:
+            is_query = is_target = np.ones(m, dtype=bool)
+        wanted = pdf[k_col].to_numpy(dtype=np.int64) if k_col is not None else np.full(m, k)
         # Rank of each id in binary text order, so ties are broken without string sorts.
         id_rank = np.empty(m, dtype=np.int64)
         id_rank[np.argsort(np.array([str(v).encode("utf-8") for v in ids], dtype=object), kind="stable")] = np.arange(m)
         offsets = np.array([o for o in range(-window, window + 1) if o != 0])
-        for start in range(0, m, _ROWS_PER_BLOCK):
-            rows = np.arange(start, min(start + _ROWS_PER_BLOCK, m))
+        queries = np.nonzero(is_query)[0]
+        for start in range(0, len(queries), _ROWS_PER_BLOCK):
+            rows = queries[start : start + _ROWS_PER_BLOCK]
             cols = rows[:, None] + offsets[None, :]
             valid = (cols >= 0) & (cols < m)
             cols = np.where(valid, cols, 0)
+            valid &= is_target[cols]
             if cosine:
                 score = 1.0 - np.einsum("ij,ikj->ik", x[rows], x[cols])
             else:
                 score = np.sqrt(((x[rows][:, None, :] - x[cols]) ** 2).sum(axis=2))
             score = np.where(valid, score, np.inf)
             tie = np.where(valid, id_rank[cols], np.iinfo(np.int64).max)
-            order = np.lexsort((tie, score), axis=1)[:, :k]
+            limit = int(min(wanted[rows].max(), len(offsets)))
+            order = np.lexsort((tie, score), axis=1)[:, :limit]
             best_cols = np.take_along_axis(cols, order, axis=1)
             best_score = np.take_along_axis(score, order, axis=1)
-            keep = np.isfinite(best_score)
+            keep = np.isfinite(best_score) & (np.arange(order.shape[1])[None, :] < wanted[rows][:, None])
             owner = np.repeat(rows[:, None], order.shape[1], axis=1)
             yield pd.DataFrame(
                 {"id": ids[owner[keep]], "neighbor_id": ids[best_cols[keep]], "score": best_score[keep]}
@@ -97,9 +116,14 @@ def nearest_neighbors(
     curves: int = 8,
     cosine: bool = False,
     seed: int = 17,
+    role_col: str | None = None,
+    k_col: str | None = None,
 ) -> DataFrame:
     """Up to k neighbours per point: (id, rank, neighbor_id, score), score ascending.
 
+    With ``role_col`` (values 'query', 'target' or 'both') only query points get
+    neighbours and only target points are offered; ``k_col`` gives each query its own k.
+
     ``score`` is the Euclidean distance, or ``1 - cosine similarity`` with ``cosine``.
     Ties are broken by neighbour id. ``points`` must have non-null, finite coordinates
     and a unique id. Each curve sees the points after its own random rotation and shift,
@@ -133,25 +157,30 @@ def nearest_neighbors(
     parts = max(1, math.ceil(n / POINTS_PER_PARTITION))
     rng = np.random.default_rng(seed)
     found = None
+    # Wide vectors are sorted on a projection to a few dimensions (distances stay exact).
+    key_dims = min(d, _MAX_KEY_DIMS)
+    extra = [c for c in (role_col, k_col) if c is not None]
     for curve in range(curves):
         rot = np.eye(d) if curve == 0 else _rotation(d, rng)
-        shift = np.zeros(d) if curve == 0 else rng.uniform(0.0, 0.5, size=d)
+        shift = np.zeros(key_dims) if curve == 0 else rng.uniform(0.0, 0.5, size=key_dims)
         coords = []
-        for j in range(d):
+        for j in range(key_dims):
             r = sum((scaled[i] * F.lit(float(rot[j, i])) for i in range(d)), F.lit(0.0))
             coords.append(r.alias(f"_c{j}"))
-        keyed = points.select(id_col, *vec_cols, *coords)
+        keyed = points.select(id_col, *vec_cols, *extra, *coords)
         key = _morton_key(
-            [f"_c{j}" for j in range(d)], [-radius] * d, [radius] * d, list(shift)
+            [f"_c{j}" for j in range(key_dims)], [-radius] * key_dims, [radius] * key_dims, list(shift)
         )
         keyed = keyed.withColumn("_key", key)
         # One partition needs no range boundaries, so it skips the sampling pass.
         spread = keyed.repartitionByRange(parts, "_key", id_col) if parts > 1 else keyed.repartition(1)
-        ordered = spread.sortWithinPartitions("_key", id_col).select(id_col, *vec_cols)
-        scored = ordered.mapInPandas(_score_partition(id_col, list(vec_cols), k, window, cosine), schema)
+        ordered = spread.sortWithinPartitions("_key", id_col).select(id_col, *vec_cols, *extra)
+        scorer = _score_partition(id_col, list(vec_cols), k, window, cosine, role_col, k_col)
+        scored = ordered.mapInPandas(scorer, schema)
         found = scored if found is None else found.unionByName(scored)
     best = found.groupBy("id", "neighbor_id").agg(F.min("score").alias("score"))
     w = Window.partitionBy("id").orderBy(F.col("score").asc(), F.col("neighbor_id").asc())
-    return best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
-        "id", "rank", "neighbor_id", "score"
-    )
+    ranked = best.withColumn("rank", F.row_number().over(w))
+    if k_col is not None:
+        return ranked.select("id", "rank", "neighbor_id", "score")
+    return ranked.filter(F.col("rank") <= k).select("id", "rank", "neighbor_id", "score")

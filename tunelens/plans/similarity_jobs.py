@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelens.operators import collaborative
 from tunelens.operators import similarity as ops
 from tunelens.plans.common import table
 
@@ -18,3 +19,8 @@ def feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.similar_listeners(table(spark, data_dir, "listening_history"))
+
+
+def collaborative_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unplayed tracks per user from ALS factors learned on play counts."""
+    return collaborative.collaborative_recommendations(table(spark, data_dir, "listening_history"))
