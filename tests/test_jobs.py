@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import json
-import math
 from collections import Counter
 
-import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +14,7 @@ from tests import brute
 from tunelens.operators import catalog as catalog_ops
 from tunelens.operators.ordered import rank_within
 from tunelens.operators.sessions import sessionize
-from tunelens.plans import catalog_jobs, history_jobs, message_jobs, poll_jobs
+from tunelens.plans import catalog_jobs, history_jobs, poll_jobs
 
 DATASETS = ["sf001", "odd"]
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunelens.operators import catalog as ops
 from tunelens.plans.common import scratch_store, table
