@@ -76,3 +76,18 @@ def test_common_ranks_are_broadcast(spark, sf001):
 def test_sessions_window_by_key_and_bucket(spark, sf001):
     plan = formatted(spark, poll_jobs.listening_sessions(spark, sf001))
     assert "_b" in plan and "Window" in plan
+
+
+def test_store_week_prunes_date_partitions(spark, sf001):
+    from tunelens.operators.history import weekly_report
+
+    typed = history_jobs.history_to_partitions(spark, sf001)
+    location = typed.inputFiles()[0].rsplit("/play_date=", 1)[0]
+    store = history_jobs.Store(location=location, partition_by=("play_date",))
+    report = history_jobs.weekly_report_from_store(spark, store)
+    plan = formatted(spark, report)
+    assert "PartitionFilters: [isnotnull(play_date" in plan
+    assert "play_date#" in plan.split("PartitionFilters:")[1].splitlines()[0]
+    key = lambda r: tuple(str(v) for v in r)
+    history = spark.read.parquet(f"{sf001}/listening_history.parquet")
+    assert sorted(map(key, report.collect())) == sorted(map(key, weekly_report(history).collect()))

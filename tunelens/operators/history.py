@@ -193,7 +193,12 @@ def weekly_report(history: DataFrame, as_of: AsOf = DEFAULT_AS_OF, days: int = 7
     A NULL user_id is a group of its own. Rows are polls, not listens: a repeated poll
     counts again, as in every stored report.
     """
-    report = _reports(filter_recent(history, as_of, days), ["user_id"])
+    return report_from_rows(filter_recent(history, as_of, days), as_of)
+
+
+def report_from_rows(rows: DataFrame, as_of: AsOf) -> DataFrame:
+    """The weekly report of rows already restricted to the week, stamped with as_of."""
+    report = _reports(rows, ["user_id"])
     return report.select(*REPORT_COLUMNS, times.utc_literal(as_of).alias("as_of"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,6 +77,29 @@ def read_reports(spark: SparkSession, store: Store) -> DataFrame:
     return stored.withColumn("as_of", times.parse_history_time("as_of"))
 
 
+def read_history_window(spark: SparkSession, store: Store, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Rows of the typed history store with ``as_of - days <= played_at < as_of``.
+
+    The store is partitioned by UTC play date, so the date bounds prune whole partitions
+    before any file is opened, and the time bounds are pushed into the Parquet scan.
+    """
+    end = times.as_datetime(as_of)
+    start = end - dt.timedelta(days=days)
+    typed = store.read(spark, HISTORY_STORE_SCHEMA)
+    return typed.filter(
+        (F.col("play_date") >= F.lit(start.date()))
+        & (F.col("play_date") <= F.lit(end.date()))
+        & (F.col("played_at") >= times.utc_literal(start))
+        & (F.col("played_at") < times.utc_literal(end))
+    )
+
+
+def weekly_report_from_store(spark: SparkSession, store: Store, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The weekly report over the typed, date-partitioned history store."""
+    rows = read_history_window(spark, store, as_of)
+    return ops.report_from_rows(rows, as_of)
+
+
 def weekly_report_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Build the week's reports, write them to the report store, return that partition."""
     store = report_store(scratch_store(spark, "weekly_report_job", "reports").location)
