@@ -5,6 +5,8 @@ the history text parsed as UTC; the reporting week is the seven days before
 2026-11-30 00:00:00 UTC.
 """
 
+from tunelens.plans.catalog_sql import MOOD_CASE
+
 _TIMED = """SELECT *, try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') AS t FROM listening_history"""
 _WEEK = "t >= TIMESTAMP '2026-11-23 00:00:00' AND t < TIMESTAMP '2026-11-30 00:00:00'"
 
@@ -106,3 +108,28 @@ g AS (SELECT country, mood, count(*) AS plays, count(DISTINCT user_id) AS listen
 SELECT country, mood, plays, listeners,
        100.0 * plays / sum(plays) OVER (PARTITION BY country) AS share_pct
 FROM g"""
+
+PERSONAL_RECOMMENDATIONS_SQL = f"""
+WITH h AS ({_TIMED}),
+c AS (SELECT user_id, mood, count(*) AS n FROM h WHERE {_WEEK} AND user_id IS NOT NULL
+      GROUP BY user_id, mood),
+m AS (SELECT user_id, mood FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, mood ASC) AS k
+                               FROM c) x WHERE k = 1),
+cand AS (SELECT mood, track_name, track_artist, max(track_popularity) AS pop
+         FROM (SELECT *, {MOOD_CASE} AS mood FROM track_catalog) t
+         GROUP BY mood, track_name, track_artist),
+played AS (SELECT DISTINCT user_id, track_name FROM listening_history
+           WHERE user_id IS NOT NULL AND track_name IS NOT NULL),
+fresh AS (SELECT m.user_id, cand.* FROM m JOIN cand ON cand.mood = m.mood
+          WHERE NOT EXISTS (SELECT 1 FROM played p WHERE p.user_id = m.user_id
+                            AND p.track_name = cand.track_name)),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY pop DESC NULLS LAST,
+                  track_name ASC NULLS LAST, track_artist ASC NULLS LAST) AS rank FROM fresh)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, mood, track_name, track_artist FROM r WHERE rank <= 3"""
+
+APPROX_TOP_TRACKS_SQL = """
+WITH c AS (SELECT track_id, count(*) AS plays_est FROM listening_history
+           WHERE track_id IS NOT NULL GROUP BY track_id),
+n AS (SELECT count(*) AS total FROM listening_history WHERE track_id IS NOT NULL)
+SELECT track_id, plays_est, 100.0 * plays_est / total AS share_pct_est
+FROM c, n WHERE plays_est >= ceil(0.001 * total)"""
