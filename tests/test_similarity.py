@@ -83,9 +83,9 @@ def test_feature_clusters_fixed_point(spark):
     assert wcss <= 1.05 * best
 
 
-@pytest.mark.parametrize("dataset", ["sf001", "odd"])
-def test_similar_listeners_exact_on_small_data(spark, request, dataset):
-    d = request.getfixturevalue(dataset)
+@pytest.mark.parametrize("sf", ["sf0.01", "odd", "sf0.1"])
+def test_similar_listeners_exact(spark, sf):
+    d = os.path.join(data_root(), sf)
     h = pd.read_parquet(f"{d}/listening_history.parquet")
     h = h[h["user_id"].notna() & h["mood"].isin(MOODS)]
     v = h.pivot_table(index="user_id", columns="mood", aggfunc="size", fill_value=0).reindex(columns=list(MOODS), fill_value=0)
@@ -129,3 +129,30 @@ def test_collaborative_recommendations_match_exact_scoring(spark, request, datas
         hits += len(set(mine.track_id) & set(ranked))
         total += len(ranked)
     assert hits >= 0.9 * total
+
+
+@pytest.mark.parametrize("cosine", [False, True])
+def test_exact_search_repairs_poor_candidates(spark, cosine):
+    from tunelens.operators.neighbors import exact_nearest_neighbors
+
+    # Made-up points: clustered, with exact duplicates, and a starved candidate search.
+    rng = np.random.default_rng(3)
+    centres = rng.uniform(0, 1, size=(5, 4))
+    x = np.abs(centres[rng.integers(0, 5, 3000)] + rng.normal(0, 0.05, size=(3000, 4)))
+    x[100:140] = x[99]
+    ids = [f"p{i:05d}" for i in range(len(x))]
+    df = spark.createDataFrame([(ids[i], *map(float, x[i])) for i in range(len(x))], "pid string, a double, b double, c double, d double")
+    got = exact_nearest_neighbors(df, "pid", ["a", "b", "c", "d"], k=5, cosine=cosine, window=2, curves=1).toPandas()
+    if cosine:
+        u = x / np.linalg.norm(x, axis=1, keepdims=True)
+        score = 1.0 - u @ u.T
+    else:
+        score = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    np.fill_diagonal(score, np.inf)
+    by_id = {pid: g.sort_values("rank") for pid, g in got.groupby("id")}
+    for i in range(0, len(x), 7):
+        order = sorted(range(len(x)), key=lambda j: (round(score[i, j], 12), ids[j]))[:5]
+        mine = by_id[ids[i]]
+        assert np.allclose(mine.score.to_numpy(), score[i, order], atol=1e-9)
+        exact_ties = {ids[j] for j in range(len(x)) if score[i, j] <= score[i, order[-1]] + 1e-12}
+        assert set(mine.neighbor_id) <= exact_ties

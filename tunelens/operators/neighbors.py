@@ -130,6 +130,8 @@ def nearest_neighbors(
     so the curves do not share their cell boundaries.
     """
     spark = points.sparkSession
+    # Every curve rescans the points: materialise them once in the checkpoint folder.
+    points = points.select(id_col, *vec_cols, *[c for c in (role_col, k_col) if c]).checkpoint()
     d = len(vec_cols)
     if cosine:
         norm = F.sqrt(sum((F.col(c) * F.col(c) for c in vec_cols), F.lit(0.0)))
@@ -184,3 +186,114 @@ def nearest_neighbors(
     if k_col is not None:
         return ranked.select("id", "rank", "neighbor_id", "score")
     return ranked.filter(F.col("rank") <= k).select("id", "rank", "neighbor_id", "score")
+
+
+def _unit_coords(vec_cols: list[str], cosine: bool) -> list[F.Column]:
+    if not cosine:
+        return [F.col(c).cast("double") for c in vec_cols]
+    norm = F.sqrt(sum((F.col(c) * F.col(c) for c in vec_cols), F.lit(0.0)))
+    return [F.when(norm > 0, F.col(c) / norm).otherwise(F.lit(0.0)) for c in vec_cols]
+
+
+def _principal_direction(coords: DataFrame, cols: list[str]) -> np.ndarray:
+    """The unit direction of largest variance, from one aggregate of d x d products."""
+    d = len(cols)
+    sums = [F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)]
+    prods = [F.sum(F.col(a) * F.col(b)).alias(f"p{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
+    row = coords.agg(F.count(F.lit(1)).alias("n"), *sums, *prods).first()
+    n = max(row["n"], 1)
+    mean = np.array([row[f"s{i}"] or 0.0 for i in range(d)]) / n
+    cov = np.zeros((d, d))
+    for i in range(d):
+        for j in range(i, d):
+            cov[i, j] = cov[j, i] = (row[f"p{i}_{j}"] or 0.0) / n - mean[i] * mean[j]
+    values, vectors = np.linalg.eigh(cov)
+    w = vectors[:, int(np.argmax(values))]
+    return w / (np.linalg.norm(w) or 1.0)
+
+
+def _interval_scan(k: int, cosine: bool, cols: list[str], id_type):
+    def run(queries: pd.DataFrame, pts: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or pts.empty:
+            return pd.DataFrame({"id": [], "neighbor_id": [], "score": []})
+        pts = pts.sort_values("_p", kind="stable")
+        p = pts["_p"].to_numpy()
+        x = pts[cols].to_numpy(dtype=np.float64)
+        ids = pts["_id"].to_numpy()
+        out_id, out_nid, out_score = [], [], []
+        qp, qr = queries["_qp"].to_numpy(), queries["_r"].to_numpy()
+        lo = np.searchsorted(p, qp - qr, side="left")
+        hi = np.searchsorted(p, qp + qr, side="right")
+        qx = queries[[f"_q{c}" for c in cols]].to_numpy(dtype=np.float64)
+        for qi, (a, b) in enumerate(zip(lo, hi)):
+            if b <= a:
+                continue
+            block = x[a:b]
+            if cosine:
+                score = 1.0 - block @ qx[qi]
+            else:
+                score = np.sqrt(((block - qx[qi]) ** 2).sum(axis=1))
+            keep = (score <= queries["_kscore"].iat[qi] + 1e-12) & (ids[a:b] != queries["_qid"].iat[qi])
+            out_id.extend([queries["_qid"].iat[qi]] * int(keep.sum()))
+            out_nid.extend(ids[a:b][keep])
+            out_score.extend(score[keep])
+        return pd.DataFrame({"id": out_id, "neighbor_id": out_nid, "score": out_score})
+
+    return run
+
+
+def exact_nearest_neighbors(
+    points: DataFrame,
+    id_col: str,
+    vec_cols: list[str],
+    k: int = 10,
+    cosine: bool = False,
+    **search,
+) -> DataFrame:
+    """The exact k nearest neighbours (ties by id), checked without comparing all pairs.
+
+    Candidates from ``nearest_neighbors`` give each point a radius: the score of its k-th
+    candidate. Any point closer than that lies, along the principal direction, within
+    the radius of the query's projection. Points are range-partitioned on that
+    projection; each query visits only the partitions its interval overlaps and scans
+    only the interval there. The work follows the true neighbour radius, not n squared.
+    ``search`` passes window and curve settings to the candidate search.
+    """
+    points = points.select(id_col, *vec_cols).checkpoint()
+    cand = nearest_neighbors(points, id_col, vec_cols, k=k, cosine=cosine, **search).checkpoint()
+    kth = cand.groupBy("id").agg(F.max("score").alias("_kscore"), F.count(F.lit(1)).alias("_found"))
+    cols = [f"_u{i}" for i in range(len(vec_cols))]
+    coords = points.select(F.col(id_col).alias("_id"), *[c.alias(n) for c, n in zip(_unit_coords(vec_cols, cosine), cols)])
+    w = _principal_direction(coords, cols)
+    coords = coords.withColumn("_p", sum((F.col(c) * F.lit(float(w[i])) for i, c in enumerate(cols)), F.lit(0.0)))
+    n = coords.count()
+    parts = max(1, math.ceil(n / POINTS_PER_PARTITION))
+    ranged = (coords.repartitionByRange(parts, "_p") if parts > 1 else coords.repartition(1)).withColumn(
+        "_part", F.spark_partition_id()
+    )
+    bounds = ranged.groupBy("_part").agg(F.min("_p").alias("lo"), F.max("_p").alias("hi")).collect()
+    # Distance along the projection never exceeds the distance itself; a cosine score s
+    # is a unit-vector distance of sqrt(2 s).
+    radius = F.sqrt(F.greatest(F.lit(2.0) * F.col("_kscore"), F.lit(0.0))) if cosine else F.col("_kscore")
+    queries = coords.join(kth.withColumnRenamed("id", "_id"), "_id", "left").select(
+        F.col("_id").alias("_qid"),
+        *[F.col(c).alias(f"_q{c}") for c in cols],
+        F.col("_p").alias("_qp"),
+        F.when(F.col("_found") >= k, F.col("_kscore")).otherwise(F.lit(float("inf"))).alias("_kscore"),
+        F.when(F.col("_found") >= k, radius + F.lit(1e-9)).otherwise(F.lit(float("inf"))).alias("_r"),
+    )
+    spans = F.array(*[F.struct(F.lit(b["_part"]).alias("part"), F.lit(b["lo"]).alias("lo"), F.lit(b["hi"]).alias("hi")) for b in bounds])
+    hit = F.filter(spans, lambda s: (s["lo"] <= F.col("_qp") + F.col("_r")) & (s["hi"] >= F.col("_qp") - F.col("_r")))
+    routed = queries.withColumn("_part", F.explode(F.transform(hit, lambda s: s["part"])))
+    id_type = points.schema[id_col].dataType.simpleString()
+    schema = f"id {id_type}, neighbor_id {id_type}, score double"
+    scanned = routed.groupBy("_part").cogroup(ranged.groupBy("_part")).applyInPandas(
+        _interval_scan(k, cosine, cols, id_type), schema
+    )
+    best = scanned.unionByName(cand.select("id", "neighbor_id", "score")).groupBy("id", "neighbor_id").agg(
+        F.min("score").alias("score")
+    )
+    order = Window.partitionBy("id").orderBy(F.col("score").asc(), F.col("neighbor_id").asc())
+    return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
+        "id", "rank", "neighbor_id", "score"
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.moods import FEATURES, MOODS
 from tunelens.operators.history import mood_vector
-from tunelens.operators.neighbors import nearest_neighbors
+from tunelens.operators.neighbors import exact_nearest_neighbors, nearest_neighbors
 
 
 def feature_points(features: DataFrame) -> DataFrame:
@@ -49,11 +49,15 @@ def feature_clusters(features: DataFrame, k: int = 8, seeds: tuple[int, ...] = (
 
 
 def similar_listeners(history: DataFrame, k: int = 5) -> DataFrame:
-    """Per user: the k users whose all-time mood mix has the highest cosine similarity."""
+    """Per user: the k users whose all-time mood mix has the highest cosine similarity.
+
+    Exact (ties by user id): candidates from the curve search are checked by an interval
+    scan along the principal direction, which finds every closer user.
+    """
     vectors = mood_vector(history).select(
         "user_id", *[F.col(m).cast("double").alias(m) for m in MOODS]
     )
-    near = nearest_neighbors(vectors, "user_id", list(MOODS), k=k, cosine=True)
+    near = exact_nearest_neighbors(vectors, "user_id", list(MOODS), k=k, cosine=True)
     similarity = F.greatest(F.least(F.lit(1.0) - F.col("score"), F.lit(1.0)), F.lit(0.0))
     return near.select(
         F.col("id").alias("user_id"), "rank", F.col("neighbor_id").alias("other_user_id"), similarity.alias("similarity")
