@@ -130,3 +130,24 @@ def listens_weekly_report(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("mood", F.col("n").cast("int"))))).alias("mood_counts"),
         top.alias("_top"),
     ).select("user_id", "listens", "heard_min", "mood_counts", F.col("_top.mood").alias("most_common_mood"))
+
+
+SKIP_MS = 30_000
+
+
+def skip_rate_by_mood(polls: DataFrame, features: DataFrame) -> DataFrame:
+    """Per mood: listens, listens heard for under 30 seconds, and their share.
+
+    A listen's mood comes from its track's analysed features (Mixed without a row); a
+    listen whose progress is unknown is not counted as skipped.
+    """
+    listens = listening_sessions(polls)
+    moods = features.select("track_id", mood_column().alias("mood"))
+    labelled = listens.join(moods, "track_id", "left").withColumn(
+        "mood", F.coalesce("mood", F.lit("Mixed"))
+    )
+    per_mood = labelled.groupBy("mood").agg(
+        F.count(F.lit(1)).alias("listens"),
+        F.count(F.when(F.col("heard_ms") < SKIP_MS, 1)).alias("skipped"),
+    )
+    return per_mood.withColumn("skip_pct", F.lit(100.0) * F.col("skipped") / F.col("listens"))

@@ -96,3 +96,8 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, "history_backfill", "history")
     store.append(fresh)
     return store.read(spark)
+
+
+def skip_rate_by_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of listens heard for under 30 seconds, per mood of the track."""
+    return ops.skip_rate_by_mood(_polls(spark, data_dir), _features(spark, data_dir))

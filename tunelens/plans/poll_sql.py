@@ -1,5 +1,7 @@
 """SQL statements of what the player-poll jobs return, over ``player_polls``."""
 
+from tunelens.plans.catalog_sql import MOOD_CASE
+
 _TRACK_POLLS = """
 SELECT user_id, polled_at, item.id AS track_id, item.name AS track_name,
        item.duration_ms AS duration_ms, progress_ms
@@ -35,3 +37,11 @@ n AS (SELECT *, sum(s) OVER (PARTITION BY user_id, track_id ORDER BY polled_at
 SELECT user_id, track_id, min(polled_at) AS started_at, max(polled_at) AS ended_at, count(*) AS polls,
        max(progress_ms) AS heard_ms, max(duration_ms) AS duration_ms
 FROM n GROUP BY user_id, track_id, sid"""
+
+SKIP_RATE_BY_MOOD_SQL = f"""
+WITH s AS ({LISTENING_SESSIONS_SQL}),
+f AS (SELECT track_id, {MOOD_CASE} AS mood FROM audio_features),
+l AS (SELECT coalesce(f.mood, 'Mixed') AS mood, s.heard_ms FROM s LEFT JOIN f ON f.track_id = s.track_id)
+SELECT mood, count(*) AS listens, count(CASE WHEN heard_ms < 30000 THEN 1 END) AS skipped,
+       100.0 * count(CASE WHEN heard_ms < 30000 THEN 1 END) / count(*) AS skip_pct
+FROM l GROUP BY mood"""
