@@ -465,3 +465,41 @@ def country_mood_shares(history: DataFrame, listeners: DataFrame) -> DataFrame:
     )
     total = F.sum("plays").over(Window.partitionBy("country"))
     return cells.withColumn("share_pct", F.lit(100.0) * F.col("plays") / total)
+
+
+def recommendation_uptake(history: DataFrame, days: int = 7) -> DataFrame:
+    """Per mood: recommended (user, track name) pairs and how many the user then played.
+
+    A pair counts as taken when the user plays that track name within ``days`` days after
+    it was first recommended to them (inclusive). Recommendations are reduced to their
+    first time per (user, name, mood) and plays to their first and last time per (user,
+    name, UTC day); a day holds a play inside the window exactly when its last play is
+    not before the window's start and its first play is not after its end, since a
+    window of whole days cuts at most one end of any single day. So no step gathers a
+    user's plays of one track into a single group.
+    """
+    dated = timed(history.filter(F.col("user_id").isNotNull()))
+    recs = (
+        dated.select("user_id", "mood", "played_at", F.explode("recommendations").alias("r"))
+        .select("user_id", "mood", "played_at", F.col("r.track_name").alias("track_name"))
+        .filter(F.col("track_name").isNotNull())
+        .groupBy("user_id", "track_name", "mood")
+        .agg(F.min("played_at").alias("first_at"))
+    )
+    plays = (
+        dated.filter(F.col("track_name").isNotNull())
+        .groupBy("user_id", "track_name", times.utc_date("played_at").alias("day"))
+        .agg(F.min("played_at").alias("lo"), F.max("played_at").alias("hi"))
+    )
+    span = F.make_dt_interval(days=F.lit(days))
+    taken = (
+        recs.join(plays, ["user_id", "track_name"])
+        .filter((F.col("hi") >= F.col("first_at")) & (F.col("lo") <= F.col("first_at") + span))
+        .select("user_id", "track_name", "mood")
+        .distinct()
+        .withColumn("taken", F.lit(1))
+    )
+    pairs = recs.join(taken, ["user_id", "track_name", "mood"], "left")
+    return pairs.groupBy("mood").agg(
+        F.count(F.lit(1)).alias("recommended"), F.count("taken").alias("taken")
+    ).withColumn("uptake_pct", F.lit(100.0) * F.col("taken") / F.col("recommended"))

@@ -201,3 +201,8 @@ def encode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_mood_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mood shares of registered listeners' plays per country, over the whole history."""
     return ops.country_mood_shares(_history(spark, data_dir), table(spark, data_dir, "listeners"))
+
+
+def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often recommended tracks are played within a week, per mood."""
+    return ops.recommendation_uptake(_history(spark, data_dir))

@@ -133,3 +133,17 @@ WITH c AS (SELECT track_id, count(*) AS plays_est FROM listening_history
 n AS (SELECT count(*) AS total FROM listening_history WHERE track_id IS NOT NULL)
 SELECT track_id, plays_est, 100.0 * plays_est / total AS share_pct_est
 FROM c, n WHERE plays_est >= ceil(0.001 * total)"""
+
+RECOMMENDATION_UPTAKE_SQL = f"""
+WITH h AS ({_TIMED}),
+r AS (SELECT user_id, mood, t, unnest(recommendations) AS rec FROM h
+      WHERE user_id IS NOT NULL AND t IS NOT NULL AND recommendations IS NOT NULL),
+f AS (SELECT user_id, rec.track_name AS track_name, mood, min(t) AS first_at FROM r
+      WHERE rec.track_name IS NOT NULL GROUP BY ALL),
+p AS (SELECT user_id, track_name, t FROM h
+      WHERE user_id IS NOT NULL AND t IS NOT NULL AND track_name IS NOT NULL),
+k AS (SELECT f.*, EXISTS (SELECT 1 FROM p WHERE p.user_id = f.user_id AND p.track_name = f.track_name
+                          AND p.t >= f.first_at AND p.t <= f.first_at + INTERVAL 7 DAY) AS taken FROM f)
+SELECT mood, count(*) AS recommended, count(CASE WHEN taken THEN 1 END) AS taken,
+       100.0 * count(CASE WHEN taken THEN 1 END) / count(*) AS uptake_pct
+FROM k GROUP BY mood"""
