@@ -40,6 +40,11 @@ class Store:
         return reader.load(self.location) if self.is_files else reader.load()
 
     def _writer(self, df: DataFrame, mode: str):
+        if self.partition_by and self.is_files:
+            # Group rows by partition value before writing, so each task writes few
+            # partition folders; adaptive execution splits a hot value over several tasks
+            # and merges small ones, keeping files near the advisory size.
+            df = df.hint("rebalance", *self.partition_by)
         writer = df.write.format(self.format).mode(mode).options(**self.options)
         if self.partition_by and self.is_files:
             writer = writer.partitionBy(*self.partition_by)
