@@ -82,15 +82,6 @@ def json_object_text(value: Column | str) -> Column:
     return F.when(is_json_object(text), text)
 
 
-def decode_json(value: Column | str, schema: T.StructType) -> Column:
-    """Decode a binary message value into a struct of ``schema``.
-
-    Invalid UTF-8, malformed JSON and JSON that is not an object give a NULL struct, so
-    every field reads as NULL and the row is kept.
-    """
-    return F.from_json(json_object_text(value), schema, _JSON_OPTIONS)
-
-
 def _wire_schema(schema: T.StructType) -> T.StructType:
     """The schema parsed from the wire: text fields as VARIANT, to see their JSON type."""
     return T.StructType(
