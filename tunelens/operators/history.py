@@ -503,3 +503,34 @@ def recommendation_uptake(history: DataFrame, days: int = 7) -> DataFrame:
     return pairs.groupBy("mood").agg(
         F.count(F.lit(1)).alias("recommended"), F.count("taken").alias("taken")
     ).withColumn("uptake_pct", F.lit(100.0) * F.col("taken") / F.col("recommended"))
+
+
+def listener_retention(listeners: DataFrame, history: DataFrame) -> DataFrame:
+    """Weekly signup cohorts and the share of each cohort playing in each later week.
+
+    Cohorts are the Monday-to-Monday UTC weeks of ``signed_up_at``; a member is active in
+    a week with at least one play. Activity is first reduced to distinct (user, week),
+    so a heavy user adds one row per week whatever their number of plays.
+    """
+    members = listeners.filter(F.col("signed_up_at").isNotNull()).select(
+        "user_id", times.monday_on_or_before(times.utc_date("signed_up_at")).alias("cohort_week")
+    )
+    sizes = members.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (
+        timed(history.filter(F.col("user_id").isNotNull()))
+        .select("user_id", times.monday_on_or_before(times.utc_date("played_at")).alias("week"))
+        .distinct()
+    )
+    offsets = active.join(members, "user_id").withColumn(
+        "week_offset", (F.datediff("week", "cohort_week") / F.lit(7)).cast("int")
+    ).filter(F.col("week_offset") >= 0)
+    counts = offsets.groupBy("cohort_week", "week_offset").agg(
+        F.count(F.lit(1)).alias("active_listeners")
+    )
+    return counts.join(sizes, "cohort_week").select(
+        "cohort_week",
+        "week_offset",
+        "cohort_size",
+        "active_listeners",
+        (F.lit(100.0) * F.col("active_listeners") / F.col("cohort_size")).alias("retention_pct"),
+    )

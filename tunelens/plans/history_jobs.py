@@ -206,3 +206,8 @@ def country_mood_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often recommended tracks are played within a week, per mood."""
     return ops.recommendation_uptake(_history(spark, data_dir))
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signup-week cohorts and the share of each still playing in each later week."""
+    return ops.listener_retention(table(spark, data_dir, "listeners"), _history(spark, data_dir))

@@ -147,3 +147,17 @@ k AS (SELECT f.*, EXISTS (SELECT 1 FROM p WHERE p.user_id = f.user_id AND p.trac
 SELECT mood, count(*) AS recommended, count(CASE WHEN taken THEN 1 END) AS taken,
        100.0 * count(CASE WHEN taken THEN 1 END) / count(*) AS uptake_pct
 FROM k GROUP BY mood"""
+
+LISTENER_RETENTION_SQL = f"""
+WITH h AS ({_TIMED}),
+m AS (SELECT user_id, CAST(date_trunc('week', timezone('UTC', signed_up_at)) AS DATE) AS cohort_week
+      FROM listeners WHERE signed_up_at IS NOT NULL),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM m GROUP BY cohort_week),
+a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', t) AS DATE) AS week FROM h
+      WHERE user_id IS NOT NULL AND t IS NOT NULL),
+o AS (SELECT m.cohort_week, CAST((a.week - m.cohort_week) / 7 AS INTEGER) AS week_offset
+      FROM a JOIN m ON m.user_id = a.user_id WHERE a.week >= m.cohort_week),
+c AS (SELECT cohort_week, week_offset, count(*) AS active_listeners FROM o GROUP BY ALL)
+SELECT c.cohort_week, c.week_offset, s.cohort_size, c.active_listeners,
+       100.0 * c.active_listeners / s.cohort_size AS retention_pct
+FROM c JOIN s ON s.cohort_week = c.cohort_week"""
