@@ -156,3 +156,31 @@ def test_exact_search_repairs_poor_candidates(spark, cosine):
         assert np.allclose(mine.score.to_numpy(), score[i, order], atol=1e-9)
         exact_ties = {ids[j] for j in range(len(x)) if score[i, j] <= score[i, order[-1]] + 1e-12}
         assert set(mine.neighbor_id) <= exact_ties
+
+
+@pytest.mark.parametrize("cosine", [False, True])
+def test_exact_search_with_a_hot_duplicate_group(spark, cosine):
+    from tunelens.operators.neighbors import exact_neighbors_deduplicated
+
+    # Made-up points: a third of them share one vector, plus small duplicate groups.
+    rng = np.random.default_rng(5)
+    x = np.abs(rng.normal(0.5, 0.2, size=(1500, 3)))
+    x[:500] = [0.4, 0.4, 0.2]
+    x[500:503] = x[900]
+    ids = [f"q{(i * 7919) % 1500:05d}" for i in range(len(x))]
+    df = spark.createDataFrame([(ids[i], *map(float, x[i])) for i in range(len(x))], "pid string, a double, b double, c double")
+    got = exact_neighbors_deduplicated(df, "pid", ["a", "b", "c"], k=4, cosine=cosine, window=3, curves=2).toPandas()
+    if cosine:
+        u = x / np.linalg.norm(x, axis=1, keepdims=True)
+        score = np.clip(1.0 - u @ u.T, 0.0, None)
+    else:
+        score = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    np.fill_diagonal(score, np.inf)
+    by_id = {pid: g.sort_values("rank") for pid, g in got.groupby("id")}
+    assert len(by_id) == len(x)
+    for i in list(range(0, 30)) + list(range(490, 1500, 11)):
+        order = sorted(range(len(x)), key=lambda j: (round(score[i, j], 9), ids[j]))[:4]
+        mine = by_id[ids[i]]
+        assert np.allclose(np.clip(mine.score.to_numpy(), 0.0, None), score[i, order], atol=1e-9)
+        if score[i, order[-1]] < 1e-9:
+            assert list(mine.neighbor_id) == [ids[j] for j in order]

@@ -297,3 +297,45 @@ def exact_nearest_neighbors(
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "id", "rank", "neighbor_id", "score"
     )
+
+
+def exact_neighbors_deduplicated(
+    points: DataFrame,
+    id_col: str,
+    vec_cols: list[str],
+    k: int = 10,
+    cosine: bool = False,
+    **search,
+) -> DataFrame:
+    """Exact k nearest neighbours (ties by id) when many points share one vector.
+
+    Points with identical vectors form a group. Each group keeps its k + 1 smallest ids
+    (a per-group limit that Spark applies before the shuffle), the exact search runs on
+    the distinct vectors only, and every group gets one list of its k + 1 best candidate
+    points: its own members at distance 0, then the members of its nearest groups. A
+    point's answer is that list without itself. So a group holding a third of all points
+    costs k + 1 rows per member, never a scan of the group for each member.
+    """
+    ordered = Window.partitionBy(*vec_cols).orderBy(F.col(id_col).asc())
+    firsts = points.withColumn("_n", F.row_number().over(ordered)).filter(F.col("_n") <= k + 1)
+    groups = firsts.groupBy(*vec_cols).agg(F.sort_array(F.collect_list(id_col)).alias("_ids"))
+    groups = groups.withColumn("_rep", F.element_at("_ids", 1)).checkpoint()
+    near = exact_nearest_neighbors(
+        groups.select(F.col("_rep").alias(id_col), *vec_cols), id_col, vec_cols, k=k, cosine=cosine, **search
+    )
+    own = groups.select("_rep", F.lit(0.0).alias("score"), "_ids")
+    others = near.join(
+        groups.select(F.col("_rep").alias("neighbor_id"), "_ids"), "neighbor_id"
+    ).select(F.col("id").alias("_rep"), "score", "_ids")
+    candidates = own.unionByName(others).select("_rep", "score", F.explode("_ids").alias("neighbor_id"))
+    per_group = Window.partitionBy("_rep").orderBy(F.col("score").asc(), F.col("neighbor_id").asc())
+    shortlist = candidates.withColumn("_c", F.row_number().over(per_group)).filter(F.col("_c") <= k + 1)
+    # Every point learns its group's representative from a per-vector minimum, which
+    # aggregates partially; the hot-group join side holds one row per vector.
+    reps = points.groupBy(*vec_cols).agg(F.min(id_col).alias("_rep"))
+    members = points.join(reps, vec_cols).select(F.col(id_col).alias("id"), "_rep")
+    joined = members.join(shortlist, "_rep").filter(F.col("neighbor_id") != F.col("id"))
+    per_point = Window.partitionBy("id").orderBy(F.col("score").asc(), F.col("neighbor_id").asc())
+    return joined.withColumn("rank", F.row_number().over(per_point)).filter(F.col("rank") <= k).select(
+        "id", "rank", "neighbor_id", "score"
+    )

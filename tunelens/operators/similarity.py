@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.moods import FEATURES, MOODS
 from tunelens.operators.history import mood_vector
-from tunelens.operators.neighbors import exact_nearest_neighbors, nearest_neighbors
+from tunelens.operators.neighbors import exact_neighbors_deduplicated
 
 
 def feature_points(features: DataFrame) -> DataFrame:
@@ -22,8 +22,11 @@ def feature_points(features: DataFrame) -> DataFrame:
 
 
 def similar_tracks(features: DataFrame, k: int = 10) -> DataFrame:
-    """Per analysed track: its k nearest tracks by Euclidean distance of the features."""
-    near = nearest_neighbors(feature_points(features), "track_id", list(FEATURES), k=k)
+    """Per analysed track: its k nearest tracks by Euclidean distance of the features.
+
+    Exact, ties by neighbour id; tracks with identical features are searched once.
+    """
+    near = exact_neighbors_deduplicated(feature_points(features), "track_id", list(FEATURES), k=k)
     return near.select(
         F.col("id").alias("track_id"), "rank", "neighbor_id", F.col("score").alias("distance")
     )
@@ -52,12 +55,13 @@ def similar_listeners(history: DataFrame, k: int = 5) -> DataFrame:
     """Per user: the k users whose all-time mood mix has the highest cosine similarity.
 
     Exact (ties by user id): candidates from the curve search are checked by an interval
-    scan along the principal direction, which finds every closer user.
+    scan along the principal direction, which finds every closer user; users with the
+    same mood counts are searched once.
     """
     vectors = mood_vector(history).select(
         "user_id", *[F.col(m).cast("double").alias(m) for m in MOODS]
     )
-    near = exact_nearest_neighbors(vectors, "user_id", list(MOODS), k=k, cosine=True)
+    near = exact_neighbors_deduplicated(vectors, "user_id", list(MOODS), k=k, cosine=True)
     similarity = F.greatest(F.least(F.lit(1.0) - F.col("score"), F.lit(1.0)), F.lit(0.0))
     return near.select(
         F.col("id").alias("user_id"), "rank", F.col("neighbor_id").alias("other_user_id"), similarity.alias("similarity")
