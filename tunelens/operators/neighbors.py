@@ -25,6 +25,9 @@ POINTS_PER_PARTITION = 50_000
 _ROWS_PER_BLOCK = 2048
 # Largest number of dimensions interleaved into a sort key.
 _MAX_KEY_DIMS = 8
+# Candidate search used ahead of the exact interval scan.
+_EXACT_CURVES = 2
+_EXACT_WINDOW = 16
 
 
 def _morton_key(cols: list[str], lows: list[float], highs: list[float], shift: list[float]) -> F.Column:
@@ -260,7 +263,10 @@ def exact_nearest_neighbors(
     ``search`` passes window and curve settings to the candidate search.
     """
     points = points.select(id_col, *vec_cols).checkpoint()
-    cand = nearest_neighbors(points, id_col, vec_cols, k=k, cosine=cosine, **search).checkpoint()
+    # The scan below makes the answer exact, so a light candidate search is enough: it
+    # only has to keep each radius, and so each scanned interval, small.
+    settings = {"curves": _EXACT_CURVES, "window": _EXACT_WINDOW, **search}
+    cand = nearest_neighbors(points, id_col, vec_cols, k=k, cosine=cosine, **settings).checkpoint()
     kth = cand.groupBy("id").agg(F.max("score").alias("_kscore"), F.count(F.lit(1)).alias("_found"))
     cols = [f"_u{i}" for i in range(len(vec_cols))]
     coords = points.select(F.col(id_col).alias("_id"), *[c.alias(n) for c, n in zip(_unit_coords(vec_cols, cosine), cols)])
