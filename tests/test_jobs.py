@@ -239,3 +239,36 @@ def test_catalog_job_from_csv(spark, odd, tmp_path):
     )
     assert _rows(stored) == _rows(catalog_ops.classify_catalog(table))
     assert spark.read.json(str(tmp_path / "json")).count() == table.count()
+
+
+def test_mood_runs_across_single_listen_days(spark):
+    from tunelens.operators.polls import mood_sequence_patterns
+
+    # Made-up polls: one listen on each of two days, then two listens on a third day.
+    polls = spark.createDataFrame(
+        [
+            ("u", "2026-11-01 10:00:00", "a"),
+            ("u", "2026-11-02 10:00:00", "b"),
+            ("u", "2026-11-03 10:00:00", "c"),
+            ("u", "2026-11-03 10:00:10", "c"),
+            ("u", "2026-11-03 11:00:00", "d"),
+        ],
+        "user_id string, at string, track string",
+    ).select(
+        "user_id",
+        F.to_timestamp("at").alias("polled_at"),
+        F.struct(
+            F.col("track").alias("id"),
+            F.col("track").alias("name"),
+            F.lit("track").alias("type"),
+            F.lit(1000).cast("bigint").alias("duration_ms"),
+        ).alias("item"),
+        F.lit(500).cast("bigint").alias("progress_ms"),
+    )
+    # Made-up features: a is Dance, b Happy, c Sad; d has no row, so it is Mixed.
+    features = spark.createDataFrame(
+        [("a", 0.8, 0.8, 0.8, 0.1, 0.1, 0.1), ("b", 0.8, 0.6, 0.1, 0.1, 0.1, 0.1), ("c", 0.1, 0.1, 0.1, 0.1, 0.1, 0.1)],
+        "track_id string, valence double, energy double, danceability double, acousticness double, instrumentalness double, speechiness double",
+    )
+    got = {(r.mood_1, r.mood_2, r.mood_3): (r.runs, r.users) for r in mood_sequence_patterns(polls, features).collect()}
+    assert got == {("Dance", "Happy", "Sad"): (1, 1), ("Happy", "Sad", "Mixed"): (1, 1)}

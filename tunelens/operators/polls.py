@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens import DEFAULT_AS_OF
@@ -151,3 +151,67 @@ def skip_rate_by_mood(polls: DataFrame, features: DataFrame) -> DataFrame:
         F.count(F.when(F.col("heard_ms") < SKIP_MS, 1)).alias("skipped"),
     )
     return per_mood.withColumn("skip_pct", F.lit(100.0) * F.col("skipped") / F.col("listens"))
+
+
+def _listen_moods(polls: DataFrame, features: DataFrame) -> DataFrame:
+    """Listens with the mood of their track's features (Mixed without a features row)."""
+    moods = features.select("track_id", mood_column().alias("mood"))
+    return (
+        listening_sessions(polls)
+        .join(moods, "track_id", "left")
+        .select("user_id", "track_id", "started_at", F.coalesce("mood", F.lit("Mixed")).alias("mood"))
+    )
+
+
+def mood_sequence_patterns(polls: DataFrame, features: DataFrame) -> DataFrame:
+    """Counts of each run of three consecutive listen moods, with distinct users.
+
+    A user's listens are ordered by start time, then track id. To keep a heavy user out
+    of a single task, runs inside a UTC day come from a window over (user, day); runs
+    that start before a day's first listen take their first moods from the last two
+    listens of the user's previous one or two active days, found from a table with the
+    first two and last two listens of each (user, day).
+    """
+    listens = _listen_moods(polls, features).withColumn("day", times.utc_date("started_at"))
+    key = F.struct("started_at", "track_id", "mood")
+    forward = Window.partitionBy("user_id", "day").orderBy("started_at", "track_id")
+    backward = Window.partitionBy("user_id", "day").orderBy(
+        F.col("started_at").desc(), F.col("track_id").desc()
+    )
+    inside = (
+        listens.withColumn("m1", F.lag("mood", 2).over(forward))
+        .withColumn("m2", F.lag("mood", 1).over(forward))
+        .filter(F.col("m1").isNotNull())
+        .select("user_id", "m1", "m2", F.col("mood").alias("m3"))
+    )
+
+    def two(order: Window, name: str) -> DataFrame:
+        kept = listens.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= 2)
+        return kept.groupBy("user_id", "day").agg(F.sort_array(F.collect_list(key)).alias(name))
+
+    ends = two(forward, "first_two").join(two(backward, "last_two"), ["user_id", "day"])
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(-2, -1)
+    before = F.flatten(F.collect_list("last_two").over(earlier))
+    prefix = F.reverse(F.slice(F.reverse(before), 1, 2))
+    days = ends.select(
+        "user_id",
+        F.concat(
+            F.transform(prefix, lambda e: e["mood"]), F.transform("first_two", lambda e: e["mood"])
+        ).alias("seq"),
+        F.size(prefix).alias("p"),
+    )
+    starts = F.filter(
+        F.sequence(F.lit(0), F.greatest(F.size("seq") - 3, F.lit(0))),
+        lambda i: (i + 3 <= F.size("seq")) & (i < F.col("p")) & (i + 2 >= F.col("p")),
+    )
+    crossing = days.select("user_id", "seq", F.explode(starts).alias("i")).select(
+        "user_id",
+        F.element_at("seq", F.col("i") + 1).alias("m1"),
+        F.element_at("seq", F.col("i") + 2).alias("m2"),
+        F.element_at("seq", F.col("i") + 3).alias("m3"),
+    )
+    runs = inside.unionByName(crossing)
+    per_user = runs.groupBy("m1", "m2", "m3", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy(
+        F.col("m1").alias("mood_1"), F.col("m2").alias("mood_2"), F.col("m3").alias("mood_3")
+    ).agg(F.sum("n").alias("runs"), F.count(F.lit(1)).alias("users"))

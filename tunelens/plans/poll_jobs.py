@@ -101,3 +101,8 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def skip_rate_by_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of listens heard for under 30 seconds, per mood of the track."""
     return ops.skip_rate_by_mood(_polls(spark, data_dir), _features(spark, data_dir))
+
+
+def mood_sequence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each run of three consecutive listen moods occurs, and for how many users."""
+    return ops.mood_sequence_patterns(_polls(spark, data_dir), _features(spark, data_dir))

@@ -45,3 +45,13 @@ l AS (SELECT coalesce(f.mood, 'Mixed') AS mood, s.heard_ms FROM s LEFT JOIN f ON
 SELECT mood, count(*) AS listens, count(CASE WHEN heard_ms < 30000 THEN 1 END) AS skipped,
        100.0 * count(CASE WHEN heard_ms < 30000 THEN 1 END) / count(*) AS skip_pct
 FROM l GROUP BY mood"""
+
+MOOD_SEQUENCE_PATTERNS_SQL = f"""
+WITH s AS ({LISTENING_SESSIONS_SQL}),
+f AS (SELECT track_id, {MOOD_CASE} AS mood FROM audio_features),
+l AS (SELECT s.user_id, s.track_id, s.started_at, coalesce(f.mood, 'Mixed') AS mood
+      FROM s LEFT JOIN f ON f.track_id = s.track_id),
+q AS (SELECT user_id, lag(mood, 2) OVER w AS m1, lag(mood, 1) OVER w AS m2, mood AS m3
+      FROM l WINDOW w AS (PARTITION BY user_id ORDER BY started_at, track_id))
+SELECT m1 AS mood_1, m2 AS mood_2, m3 AS mood_3, count(*) AS runs, count(DISTINCT user_id) AS users
+FROM q WHERE m1 IS NOT NULL GROUP BY m1, m2, m3"""
