@@ -51,8 +51,13 @@ def parse_history_time(c: Column | str) -> Column:
 
 
 def utc_wall_clock(ts: Column | str) -> Column:
-    """The UTC wall-clock time (TIMESTAMP_NTZ) of an instant."""
-    return F.convert_timezone(None, F.lit("UTC"), _col(ts))
+    """The UTC wall-clock time (TIMESTAMP_NTZ) of an instant.
+
+    Built from the instant's microseconds since the epoch, so it never passes through
+    the session's local time, which is ambiguous when clocks are turned back.
+    """
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
 
 
 def utc_text(ts: Column | str) -> Column:
