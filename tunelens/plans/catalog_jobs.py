@@ -57,6 +57,7 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def classify_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog line's id, name, artist, six features and mood."""
     return ops.mood_labels(_catalog(spark, data_dir))
 
 
@@ -69,46 +70,57 @@ def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_mood_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog lines, distinct tracks and share of lines per mood."""
     return ops.catalog_mood_counts(_catalog(spark, data_dir))
 
 
 def tracks_by_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per (mood, track name, artist)."""
     return ops.tracks_by_mood(_catalog(spark, data_dir))
 
 
 def mood_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three recommended catalog lines of each mood."""
     return ops.mood_recommendations(_catalog(spark, data_dir))
 
 
 def distinct_mood_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most popular distinct tracks of each mood."""
     return ops.distinct_mood_recommendations(_catalog(spark, data_dir))
 
 
 def ranked_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct track of each mood with its popularity rank."""
     return ops.ranked_tracks(_catalog(spark, data_dir))
 
 
 def preview_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed 20-line preview of the classified catalog."""
     return ops.preview_catalog(_catalog(spark, data_dir))
 
 
 def catalog_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per track id with its genres and top popularity."""
     return ops.catalog_distinct_tracks(_catalog(spark, data_dir))
 
 
 def artist_mood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's dominant mood by distinct tracks."""
     return ops.artist_mood_profile(_catalog(spark, data_dir))
 
 
 def mood_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean audio features of each mood's catalog lines."""
     return ops.mood_feature_profile(_catalog(spark, data_dir))
 
 
 def genre_mood_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog lines per playlist genre and mood, with genre shares."""
     return ops.genre_mood_matrix(_catalog(spark, data_dir))
 
 
 def catalog_features_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog lines whose mood differs from their analysed features' mood."""
     return ops.catalog_features_disagreement(
         _catalog(spark, data_dir), table(spark, data_dir, "audio_features")
     )

@@ -10,6 +10,7 @@ from tunelens.sources.tables import read_table
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan one table of ``data_dir``."""
     return read_table(spark, data_dir, name)
 
 

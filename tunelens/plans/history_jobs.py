@@ -64,6 +64,7 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_store(location: str) -> Store:
+    """The report store at ``location``, partitioned by as_of."""
     return Store(location=location, partition_by=("as_of",))
 
 
@@ -73,6 +74,7 @@ def append_reports(report: DataFrame, store: Store) -> None:
 
 
 def read_reports(spark: SparkSession, store: Store) -> DataFrame:
+    """Stored reports with as_of turned back into a timestamp."""
     stored = store.read(spark, REPORT_STORE_SCHEMA)
     return stored.withColumn("as_of", times.parse_history_time("as_of"))
 
@@ -118,60 +120,74 @@ def weekly_report_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows of the week before as_of, with their parsed time."""
     return ops.filter_recent(_history(spark, data_dir))
 
 
 def user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and total duration per user over the week before as_of."""
     return ops.user_totals(_history(spark, data_dir))
 
 
 def user_mood_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per user and mood over the week before as_of."""
     return ops.user_mood_counts(_history(spark, data_dir))
 
 
 def dominant_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's most frequent mood over the week before as_of."""
     return ops.dominant_mood(_history(spark, data_dir))
 
 
 def global_mood_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, listeners, minutes and share per mood over all history."""
     return ops.global_mood_stats(_history(spark, data_dir))
 
 
 def daily_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, distinct listeners and minutes per UTC day."""
     return ops.daily_active_listeners(_history(spark, data_dir))
 
 
 def hourly_mood_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per UTC hour of day and mood, with hour shares."""
     return ops.hourly_mood_heatmap(_history(spark, data_dir))
 
 
 def top_tracks_per_mood_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played tracks of each mood in each week."""
     return ops.top_tracks_per_mood_weekly(_history(spark, data_dir))
 
 
 def user_mood_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mood changes between consecutive plays of a user."""
     return ops.user_mood_transitions(_history(spark, data_dir))
 
 
 def dominant_mood_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This week's against last week's dominant mood per user."""
     return ops.dominant_mood_change(_history(spark, data_dir))
 
 
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's longest run of consecutive active days."""
     return ops.listening_streaks(_history(spark, data_dir))
 
 
 def personal_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three unplayed tracks of each user's recent dominant mood."""
     return ops.personal_recommendations(
         _history(spark, data_dir), table(spark, data_dir, "track_catalog")
     )
 
 
 def user_mood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, shares and minutes per user and mood over all history."""
     return ops.user_mood_profile(_history(spark, data_dir))
 
 
 def inactive_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners without a play in the week before as_of."""
     return ops.inactive_listeners(table(spark, data_dir, "listeners"), _history(spark, data_dir))
 
 

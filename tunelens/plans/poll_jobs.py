@@ -24,19 +24,23 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_track_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls showing a music track, flattened."""
     return ops.filter_track_snapshots(_polls(spark, data_dir))
 
 
 def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track polls with their six classifier features."""
     featured = ops.attach_features(_polls(spark, data_dir), _features(spark, data_dir))
     return featured.select("user_id", "polled_at", "track_id", *FEATURES)
 
 
 def plays_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played track ids the feature table lacks."""
     return ops.plays_missing_features(_polls(spark, data_dir), _features(spark, data_dir))
 
 
 def snapshots_to_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Featured track polls as 11-field play events."""
     return ops.snapshots_to_plays(_polls(spark, data_dir), _features(spark, data_dir))
 
 
@@ -55,10 +59,12 @@ def player_poll_producer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls collapsed into listens."""
     return ops.listening_sessions(_polls(spark, data_dir))
 
 
 def listens_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week before as_of per user, counted in listens."""
     return ops.listens_weekly_report(_polls(spark, data_dir), _features(spark, data_dir))
 
 

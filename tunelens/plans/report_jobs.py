@@ -18,22 +18,27 @@ def _listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's most recent stored report."""
     return ops.latest_report(_reports(spark, data_dir))
 
 
 def explode_mood_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per mood entry of every stored report."""
     return ops.explode_mood_counts(_reports(spark, data_dir))
 
 
 def mood_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mood's share of every stored report's plays, to 0.1."""
     return ops.mood_shares(_reports(spark, data_dir))
 
 
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest report minutes and dominant mood per listener."""
     return ops.weekly_summary(_reports(spark, data_dir), _listeners(spark, data_dir))
 
 
 def weekly_stats_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mood shares, minutes and dominant mood of each listener's latest report."""
     return ops.weekly_stats(_reports(spark, data_dir), _listeners(spark, data_dir))
 
 
@@ -62,4 +67,5 @@ def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mood_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week mood shares per user, reruns merged."""
     return ops.mood_share_trend(_reports(spark, data_dir))

@@ -140,6 +140,7 @@ def read_history_store(spark: SparkSession, layout: PlayStreamLayout) -> DataFra
 
 
 def read_update_store(spark: SparkSession, layout: PlayStreamLayout) -> DataFrame:
+    """The update messages the sink has committed."""
     return spark.read.parquet(layout.updates)
 
 
