@@ -91,3 +91,11 @@ def test_store_week_prunes_date_partitions(spark, sf001):
     key = lambda r: tuple(str(v) for v in r)
     history = spark.read.parquet(f"{sf001}/listening_history.parquet")
     assert sorted(map(key, report.collect())) == sorted(map(key, weekly_report(history).collect()))
+
+
+def test_transitions_read_the_history_once(spark, sf001):
+    df = history_jobs.user_mood_transitions(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final

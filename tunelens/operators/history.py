@@ -287,7 +287,7 @@ def user_mood_transitions(history: DataFrame, bucket: str = "day") -> DataFrame:
     single task, each user's rows are split by UTC day: pairs inside a day come from a
     window over (user, day); the pair that crosses from one active day to the next links
     the last row of a day to the first row of the user's next active day, found from a
-    table with two rows per (user, day).
+    table with one row per (user, day) taken from the same window pass.
     """
     rows = timed(history.filter(F.col("user_id").isNotNull())).select(
         "user_id", "played_at", "mood", "track_id"
@@ -298,14 +298,19 @@ def user_mood_transitions(history: DataFrame, bucket: str = "day") -> DataFrame:
         F.col("track_id").asc_nulls_first(),
     ]
     w = Window.partitionBy("user_id", "_d").orderBy(*order)
-    inner = (
+    whole_day = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One window pass gives each row its predecessor and the day's first and last mood;
+    # both branches below share its shuffle, so the history is read once.
+    windowed = (
         rows.withColumn("from_mood", F.lag("mood").over(w))
-        .filter(F.col("from_mood").isNotNull())
-        .select("user_id", "from_mood", F.col("mood").alias("to_mood"))
+        .withColumn("_first", F.row_number().over(w) == 1)
+        .withColumn("last_mood", F.last("mood").over(whole_day))
+    )
+    inner = windowed.filter(F.col("from_mood").isNotNull()).select(
+        "user_id", "from_mood", F.col("mood").alias("to_mood")
     )
-    key = F.struct(*[F.col(c) for c in ("played_at", "mood", "track_id")])
-    ends = rows.groupBy("user_id", "_d").agg(
-        F.min_by("mood", key).alias("first_mood"), F.max_by("mood", key).alias("last_mood")
+    ends = windowed.filter("_first").select(
+        "user_id", "_d", F.col("mood").alias("first_mood"), "last_mood"
     )
     across_days = Window.partitionBy("user_id").orderBy("_d")
     crossing = (

@@ -170,26 +170,25 @@ def mood_sequence_patterns(polls: DataFrame, features: DataFrame) -> DataFrame:
     of a single task, runs inside a UTC day come from a window over (user, day); runs
     that start before a day's first listen take their first moods from the last two
     listens of the user's previous one or two active days, found from a table with the
-    first two and last two listens of each (user, day).
+    first two and last two listens of each (user, day), taken from the same window pass.
     """
     listens = _listen_moods(polls, features).withColumn("day", times.utc_date("started_at"))
     key = F.struct("started_at", "track_id", "mood")
     forward = Window.partitionBy("user_id", "day").orderBy("started_at", "track_id")
-    backward = Window.partitionBy("user_id", "day").orderBy(
-        F.col("started_at").desc(), F.col("track_id").desc()
-    )
-    inside = (
+    # One window pass gives each listen its two predecessors, its position and the day's
+    # listen count; the day's first and last two listens come from the same pass.
+    windowed = (
         listens.withColumn("m1", F.lag("mood", 2).over(forward))
         .withColumn("m2", F.lag("mood", 1).over(forward))
-        .filter(F.col("m1").isNotNull())
-        .select("user_id", "m1", "m2", F.col("mood").alias("m3"))
+        .withColumn("_pos", F.row_number().over(forward))
+        .withColumn("_count", F.count(F.lit(1)).over(Window.partitionBy("user_id", "day")))
+    )
+    inside = windowed.filter(F.col("m1").isNotNull()).select("user_id", "m1", "m2", F.col("mood").alias("m3"))
+    edge = windowed.filter((F.col("_pos") <= 2) | (F.col("_pos") > F.col("_count") - 2))
+    ends = edge.groupBy("user_id", "day").agg(
+        F.sort_array(F.collect_list(F.when(F.col("_pos") <= 2, key))).alias("first_two"),
+        F.sort_array(F.collect_list(F.when(F.col("_pos") > F.col("_count") - 2, key))).alias("last_two"),
     )
-
-    def two(order: Window, name: str) -> DataFrame:
-        kept = listens.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= 2)
-        return kept.groupBy("user_id", "day").agg(F.sort_array(F.collect_list(key)).alias(name))
-
-    ends = two(forward, "first_two").join(two(backward, "last_two"), ["user_id", "day"])
     earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(-2, -1)
     before = F.flatten(F.collect_list("last_two").over(earlier))
     prefix = F.reverse(F.slice(F.reverse(before), 1, 2))
