@@ -425,15 +425,24 @@ def user_mood_profile(history: DataFrame) -> DataFrame:
 def inactive_listeners(
     listeners: DataFrame, history: DataFrame, as_of: AsOf = DEFAULT_AS_OF, days: int = 7
 ) -> DataFrame:
-    """Listed users with no play in the window, with their last play time before as_of."""
+    """Listed users with no play in the window, with their last play time before as_of.
+
+    One aggregation over the history gives both each user's last play before as_of and
+    whether any play fell in the window.
+    """
     end = times.as_datetime(as_of)
-    before = history.filter(
-        F.col("user_id").isNotNull() & (F.col("timestamp") < times.history_text(end))
+    start_lit, end_lit = times.utc_literal(end - dt.timedelta(days=days)), times.utc_literal(end)
+    before = timed(
+        history.filter(F.col("user_id").isNotNull() & (F.col("timestamp") < times.history_text(end)))
+    )
+    per_user = before.groupBy("user_id").agg(
+        F.max("played_at").alias("last_played_at"),
+        F.max(F.col("played_at") >= start_lit).alias("_recent"),
+    )
+    known = listeners.select("user_id", "product").join(per_user, "user_id", "left")
+    return known.filter(~F.coalesce(F.col("_recent"), F.lit(False))).select(
+        "user_id", "product", "last_played_at"
     )
-    last = timed(before).groupBy("user_id").agg(F.max("played_at").alias("last_played_at"))
-    recent = filter_recent(history, as_of, days).select("user_id").distinct()
-    idle = listeners.select("user_id", "product").join(recent, "user_id", "left_anti")
-    return idle.join(last, "user_id", "left").select("user_id", "product", "last_played_at")
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:

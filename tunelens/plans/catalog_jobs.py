@@ -17,23 +17,24 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_classified_catalog(
     classified: DataFrame, json_folder: str, store: Store, preview_rows: int = 20
-) -> None:
-    """Print a preview, overwrite the JSON Lines folder and overwrite the catalog store.
+) -> DataFrame:
+    """Overwrite the catalog store, then print a preview and overwrite the JSON Lines
+    folder from the stored copy, so the catalog is read and classified once.
 
     The JSON folder is written by all tasks in parallel (one part file per task).
     """
-    ops.preview_catalog(classified, preview_rows).show(preview_rows, truncate=False)
-    classified.write.mode("overwrite").json(json_folder)
     store.overwrite(classified)
+    stored = store.read(classified.sparkSession)
+    ops.preview_catalog(stored, preview_rows).show(preview_rows, truncate=False)
+    stored.write.mode("overwrite").json(json_folder)
+    return stored
 
 
 def run_catalog_mood_job(
     spark: SparkSession, catalog: DataFrame, json_folder: str, store: Store
 ) -> DataFrame:
     """Keep the analysis columns, label every line, publish; returns the stored catalog."""
-    classified = ops.classify_catalog(catalog)
-    publish_classified_catalog(classified, json_folder, store)
-    return store.read(spark)
+    return publish_classified_catalog(ops.classify_catalog(catalog), json_folder, store)
 
 
 def catalog_mood_job_from_csv(
