@@ -506,16 +506,14 @@ def recommendation_uptake(history: DataFrame, days: int = 7) -> DataFrame:
         .agg(F.min("played_at").alias("lo"), F.max("played_at").alias("hi"))
     )
     span = F.make_dt_interval(days=F.lit(days))
-    taken = (
-        recs.join(plays, ["user_id", "track_name"])
-        .filter((F.col("hi") >= F.col("first_at")) & (F.col("lo") <= F.col("first_at") + span))
-        .select("user_id", "track_name", "mood")
-        .distinct()
-        .withColumn("taken", F.lit(1))
+    inside = (F.col("hi") >= F.col("first_at")) & (F.col("lo") <= F.col("first_at") + span)
+    pairs = (
+        recs.join(plays, ["user_id", "track_name"], "left")
+        .groupBy("user_id", "track_name", "mood")
+        .agg(F.max(F.coalesce(inside, F.lit(False))).alias("_taken"))
     )
-    pairs = recs.join(taken, ["user_id", "track_name", "mood"], "left")
     return pairs.groupBy("mood").agg(
-        F.count(F.lit(1)).alias("recommended"), F.count("taken").alias("taken")
+        F.count(F.lit(1)).alias("recommended"), F.count(F.when(F.col("_taken"), 1)).alias("taken")
     ).withColumn("uptake_pct", F.lit(100.0) * F.col("taken") / F.col("recommended"))
 
 
