@@ -151,3 +151,22 @@ def test_report_laws(spark, sf001):
         assert max(r.mood_counts.values()) == r.most_common_mood_count
         assert r.mood_counts[r.most_common_mood] == r.most_common_mood_count
         assert r.mood_variety == len(r.mood_counts)
+
+
+def test_rolling_window_without_as_of(spark):
+    import datetime as dt
+
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    fmt = "%Y-%m-%d %H:%M:%S"
+    # Made-up rows: one in the last week, one in the future (counted), one too old.
+    rows = [
+        ("u", "Dance", 1000, (now - dt.timedelta(days=2)).strftime(fmt)),
+        ("u", "Sad", 1000, (now + dt.timedelta(days=3)).strftime(fmt)),
+        ("u", "Rap", 1000, (now - dt.timedelta(days=9)).strftime(fmt)),
+    ]
+    df = spark.createDataFrame(rows, "user_id string, mood string, duration_ms int, timestamp string")
+    df = df.withColumn("track_id", F.lit("t")).withColumn("track_name", F.lit("n")).withColumn(
+        "recommendations", F.lit(None).cast("array<struct<track_name:string,track_artist:string>>")
+    )
+    r = ops.weekly_report(df, None).first()
+    assert r.track_count == 2 and r.mood_counts == {"Dance": 1, "Sad": 1}

@@ -44,8 +44,18 @@ def in_window(history: DataFrame, start: AsOf, end: AsOf) -> DataFrame:
     return timed(prefiltered)
 
 
-def filter_recent(history: DataFrame, as_of: AsOf = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
-    """History rows of the ``days`` days before ``as_of`` (as_of excluded)."""
+def filter_recent(history: DataFrame, as_of: AsOf | None = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """History rows of the ``days`` days before ``as_of`` (as_of excluded).
+
+    With ``as_of=None`` the window is rolling: the last ``days`` days up to the time of
+    the call, with no upper bound, so rows stamped in the future also count.
+    """
+    if as_of is None:
+        start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(days=days)
+        rows = timed(history.filter(F.col("timestamp") >= times.history_text(start)))
+        return rows.filter(F.col("played_at") >= times.utc_literal(start)).select(
+            *HISTORY_COLUMNS, "played_at"
+        )
     end = times.as_datetime(as_of)
     return in_window(history, end - dt.timedelta(days=days), end).select(
         *HISTORY_COLUMNS, "played_at"
@@ -187,12 +197,16 @@ REPORT_COLUMNS = (
 )
 
 
-def weekly_report(history: DataFrame, as_of: AsOf = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+def weekly_report(history: DataFrame, as_of: AsOf | None = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
     """Each user's report for the ``days`` days before ``as_of``, stamped with as_of.
 
     A NULL user_id is a group of its own. Rows are polls, not listens: a repeated poll
-    counts again, as in every stored report.
+    counts again, as in every stored report. ``as_of=None`` reports the rolling window
+    up to now (see ``filter_recent``) and stamps the time of the call.
     """
+    if as_of is None:
+        as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        return report_from_rows(filter_recent(history, None, days), as_of)
     return report_from_rows(filter_recent(history, as_of, days), as_of)
 
 
