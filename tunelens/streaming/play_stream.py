@@ -22,7 +22,7 @@ from tunelens.functions.codecs import HISTORY_COLUMNS
 from tunelens.operators import catalog as catalog_ops
 from tunelens.operators import plays as play_ops
 from tunelens.sources.stores import Store
-from tunelens.streaming.sources import PLAY_MESSAGE_SCHEMA, read_topic, trigger_args
+from tunelens.streaming.sources import PLAY_MESSAGE_SCHEMA, read_topic, trigger_args, write_batch
 
 
 @dataclass(frozen=True)
@@ -105,6 +105,28 @@ def start_update_sink(
     return writer.format("parquet").start(layout.updates)
 
 
+def start_refreshing_history_sink(
+    messages: DataFrame, layout: PlayStreamLayout, available_now: bool = False
+) -> StreamingQuery:
+    """History sink that rereads the stored recommendation table in every micro-batch.
+
+    A rebuilt catalog then shows up in the next batch. Each batch writes its own
+    ``batch_id`` folder (partitioned by play date), replacing a failed earlier attempt.
+    """
+    spark = messages.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        recs = Store(location=layout.recommendations).read(spark).select("mood", "recommendations")
+        write_batch(history_rows(enrich_play_stream(batch, recs)), layout.history, batch_id, ("play_date",))
+
+    return (
+        messages.writeStream.foreachBatch(write)
+        .option("checkpointLocation", layout.history_checkpoint)
+        .trigger(**trigger_args(available_now))
+        .start()
+    )
+
+
 def run_play_stream(
     spark: SparkSession,
     topic: Store,
@@ -113,17 +135,25 @@ def run_play_stream(
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
     update_topic: Store | None = None,
+    refresh: bool = False,
 ) -> list[StreamingQuery]:
     """Start both sink queries; with ``available_now`` wait until the topic is drained.
 
     Without it, the queries keep running on a 15-second trigger; callers wait with
-    ``spark.streams.awaitAnyTermination()``, so a failing sink stops the job.
+    ``await_play_stream``, so a failing sink stops the job. With ``refresh`` the history
+    sink rereads the stored recommendation table in every batch instead of using the
+    snapshot taken at start (the update sink keeps the snapshot).
     """
     recs = snapshot_recommendations(spark, catalog, layout.recommendations)
     messages = read_topic(spark, topic, PLAY_MESSAGE_SCHEMA, max_files_per_trigger)
     enriched = enrich_play_stream(messages, recs)
+    history_query = (
+        start_refreshing_history_sink(messages, layout, available_now)
+        if refresh
+        else start_history_sink(enriched, layout, available_now)
+    )
     queries = [
-        start_history_sink(enriched, layout, available_now),
+        history_query,
         start_update_sink(enriched, layout, available_now, update_topic),
     ]
     if available_now:
