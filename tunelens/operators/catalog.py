@@ -274,3 +274,21 @@ def catalog_features_disagreement(catalog: DataFrame, features: DataFrame) -> Da
     return lines.join(analysed, "track_id").filter(
         F.col("catalog_mood") != F.col("features_mood")
     ).select("track_id", "track_name", "catalog_mood", "features_mood")
+
+
+def catalog_duplicate_names(catalog: DataFrame) -> DataFrame:
+    """Track ids that share an exact name and artist with another id.
+
+    One row per such (name, artist, track_id): its catalog lines, its top popularity and
+    how many ids share the name and artist. Lines without a name or artist are left out.
+    Per-id rows are joined to a per-(name, artist) id count, so a pair with many ids is
+    counted by partial aggregation rather than sorted in one task.
+    """
+    named = catalog.filter(F.col("track_name").isNotNull() & F.col("track_artist").isNotNull())
+    per_id = named.groupBy("track_name", "track_artist", "track_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("track_popularity").alias("track_popularity")
+    )
+    shared = per_id.groupBy("track_name", "track_artist").agg(F.count(F.lit(1)).alias("ids"))
+    return per_id.join(shared.filter(F.col("ids") >= 2), ["track_name", "track_artist"]).select(
+        "track_name", "track_artist", "track_id", "lines", "track_popularity", "ids"
+    )

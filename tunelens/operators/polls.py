@@ -214,3 +214,19 @@ def mood_sequence_patterns(polls: DataFrame, features: DataFrame) -> DataFrame:
     return per_user.groupBy(
         F.col("m1").alias("mood_1"), F.col("m2").alias("mood_2"), F.col("m3").alias("mood_3")
     ).agg(F.sum("n").alias("runs"), F.count(F.lit(1)).alias("users"))
+
+
+def device_mood_share(polls: DataFrame, features: DataFrame) -> DataFrame:
+    """Track polls per player device type and mood, with each mood's share of the device.
+
+    The mood comes from the track's analysed features (Mixed without a row); a NULL
+    device type is a group of its own.
+    """
+    snaps = track_polls(polls).select(
+        F.col("device.type").alias("device_type"), F.col("item.id").alias("track_id")
+    )
+    moods = features.select("track_id", mood_column().alias("mood"))
+    labelled = snaps.join(moods, "track_id", "left").withColumn("mood", F.coalesce("mood", F.lit("Mixed")))
+    cells = labelled.groupBy("device_type", "mood").agg(F.count(F.lit(1)).alias("polls"))
+    total = F.sum("polls").over(Window.partitionBy("device_type"))
+    return cells.withColumn("share_pct", F.lit(100.0) * F.col("polls") / total)

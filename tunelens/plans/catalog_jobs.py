@@ -127,3 +127,8 @@ def catalog_features_disagreement(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+
+
+def catalog_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track ids sharing an exact name and artist with another id."""
+    return ops.catalog_duplicate_names(_catalog(spark, data_dir))

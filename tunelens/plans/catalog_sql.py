@@ -100,3 +100,12 @@ WITH c AS (SELECT track_id, track_name, {MOOD_CASE} AS catalog_mood FROM track_c
 f AS (SELECT track_id, {MOOD_CASE} AS features_mood FROM audio_features)
 SELECT c.track_id, c.track_name, c.catalog_mood, f.features_mood
 FROM c JOIN f ON c.track_id = f.track_id WHERE c.catalog_mood <> f.features_mood"""
+
+CATALOG_DUPLICATE_NAMES_SQL = """
+WITH p AS (SELECT track_name, track_artist, track_id, count(*) AS lines,
+                  max(track_popularity) AS track_popularity
+           FROM track_catalog WHERE track_name IS NOT NULL AND track_artist IS NOT NULL
+           GROUP BY track_name, track_artist, track_id),
+s AS (SELECT track_name, track_artist, count(*) AS ids FROM p GROUP BY track_name, track_artist)
+SELECT p.track_name, p.track_artist, p.track_id, p.lines, p.track_popularity, s.ids
+FROM p JOIN s ON s.track_name = p.track_name AND s.track_artist = p.track_artist WHERE s.ids >= 2"""

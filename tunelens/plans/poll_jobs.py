@@ -112,3 +112,8 @@ def skip_rate_by_mood(spark: SparkSession, data_dir: str) -> DataFrame:
 def mood_sequence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each run of three consecutive listen moods occurs, and for how many users."""
     return ops.mood_sequence_patterns(_polls(spark, data_dir), _features(spark, data_dir))
+
+
+def device_mood_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track polls per device type and mood, with shares per device."""
+    return ops.device_mood_share(_polls(spark, data_dir), _features(spark, data_dir))

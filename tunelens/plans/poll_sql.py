@@ -55,3 +55,12 @@ q AS (SELECT user_id, lag(mood, 2) OVER w AS m1, lag(mood, 1) OVER w AS m2, mood
       FROM l WINDOW w AS (PARTITION BY user_id ORDER BY started_at, track_id))
 SELECT m1 AS mood_1, m2 AS mood_2, m3 AS mood_3, count(*) AS runs, count(DISTINCT user_id) AS users
 FROM q WHERE m1 IS NOT NULL GROUP BY m1, m2, m3"""
+
+DEVICE_MOOD_SHARE_SQL = f"""
+WITH p AS (SELECT device.type AS device_type, item.id AS track_id FROM player_polls
+           WHERE item IS NOT NULL AND item.type = 'track'),
+f AS (SELECT track_id, {MOOD_CASE} AS mood FROM audio_features),
+c AS (SELECT p.device_type, coalesce(f.mood, 'Mixed') AS mood, count(*) AS polls
+      FROM p LEFT JOIN f ON f.track_id = p.track_id GROUP BY ALL)
+SELECT device_type, mood, polls, 100.0 * polls / sum(polls) OVER (PARTITION BY device_type) AS share_pct
+FROM c"""
