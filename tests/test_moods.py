@@ -53,3 +53,23 @@ def test_brute_rules_agree(case):
 
 def test_moods_in_rule_order():
     assert MOODS == ("Dance", "Happy", "Sad", "Chill", "Rap", "Calm", "Dreamy", "Mixed")
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_VALUES = st.one_of(
+    st.none(),
+    st.just(NAN),
+    st.sampled_from([0.0, 0.3, 0.4, 0.5, 0.6, 0.66, 0.7, 1.0, -1.0, 5.0]),
+    st.floats(min_value=-2.0, max_value=2.0, allow_nan=False),
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(*[_VALUES] * 6), min_size=1, max_size=40))
+def test_rules_match_plain_python_on_random_rows(spark, rows):
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in brute.FEATURES))
+    got = [r.mood for r in df.withColumn("mood", mood_column()).collect()]
+    want = [brute.mood(dict(zip(brute.FEATURES, row))) for row in rows]
+    assert got == want

@@ -47,3 +47,16 @@ def test_fan_out_stops_both_sinks(spark, odd):
     queries[1].stop()
     assert await_play_stream(spark, queries, timeout_s=60)
     assert not any(q.isActive for q in queries)
+
+
+def test_replayed_batch_replaces_its_first_attempt(spark, tmp_path):
+    from tunelens.streaming.sources import write_batch
+
+    folder = str(tmp_path / "sink")
+    batch = spark.range(40).withColumn("part", F.col("id") % 4)
+    write_batch(batch, folder, 7, ("part",))
+    write_batch(batch, folder, 7, ("part",))
+    write_batch(batch.limit(10), folder, 8, ("part",))
+    stored = spark.read.parquet(folder)
+    assert stored.filter("batch_id = 7").count() == 40
+    assert stored.count() == 50
