@@ -9,7 +9,8 @@ from tunelens.functions.moods import MOODS, mood_column
 
 NAN = float("nan")
 
-# (valence, energy, danceability, acousticness, instrumentalness, speechiness, mood)
+# Made-up feature rows at the rule bounds: (valence, energy, danceability, acousticness,
+# instrumentalness, speechiness, expected mood).
 CASES = [
     (0.8, 0.8, 0.8, 0.9, 0.9, 0.9, "Dance"),
     (0.8, 0.8, 0.7, 0.1, 0.1, 0.1, "Happy"),
