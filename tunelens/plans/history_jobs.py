@@ -110,10 +110,13 @@ def weekly_report_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     return stored.filter(F.col("as_of") == times.utc_literal(as_of))
 
 
-def weekly_report_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports for every Monday of the active period, each week in its own partition."""
+def weekly_report_series(
+    spark: SparkSession, data_dir: str, as_ofs: tuple[str, ...] = ACTIVE_PERIOD_MONDAYS
+) -> DataFrame:
+    """Reports for each week ending at ``as_ofs`` (by default every Monday of the active
+    period), each week in its own partition of the report store."""
     store = report_store(scratch_store(spark, "weekly_report_series", "reports").location)
-    series = ops.weekly_report_series(_history(spark, data_dir), list(ACTIVE_PERIOD_MONDAYS))
+    series = ops.weekly_report_series(_history(spark, data_dir), list(as_ofs))
     append_reports(series, store)
     stored = read_reports(spark, store)
     return stored.select("user_id", "as_of", *[c for c in ops.REPORT_COLUMNS if c != "user_id"])
