@@ -121,6 +121,7 @@ def nearest_neighbors(
     seed: int = 17,
     role_col: str | None = None,
     k_col: str | None = None,
+    materialised: bool = False,
 ) -> DataFrame:
     """Up to k neighbours per point: (id, rank, neighbor_id, score), score ascending.
 
@@ -133,8 +134,11 @@ def nearest_neighbors(
     so the curves do not share their cell boundaries.
     """
     spark = points.sparkSession
-    # Every curve rescans the points: materialise them once in the checkpoint folder.
-    points = points.select(id_col, *vec_cols, *[c for c in (role_col, k_col) if c]).checkpoint()
+    # Every curve rescans the points: materialise them once in the checkpoint folder
+    # (unless the caller already has).
+    points = points.select(id_col, *vec_cols, *[c for c in (role_col, k_col) if c])
+    if not materialised:
+        points = points.checkpoint()
     d = len(vec_cols)
     if cosine:
         norm = F.sqrt(sum((F.col(c) * F.col(c) for c in vec_cols), F.lit(0.0)))
@@ -198,8 +202,8 @@ def _unit_coords(vec_cols: list[str], cosine: bool) -> list[F.Column]:
     return [F.when(norm > 0, F.col(c) / norm).otherwise(F.lit(0.0)) for c in vec_cols]
 
 
-def _principal_direction(coords: DataFrame, cols: list[str]) -> np.ndarray:
-    """The unit direction of largest variance, from one aggregate of d x d products."""
+def _principal_direction(coords: DataFrame, cols: list[str]) -> tuple[np.ndarray, int]:
+    """The unit direction of largest variance and the point count, from one aggregate."""
     d = len(cols)
     sums = [F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)]
     prods = [F.sum(F.col(a) * F.col(b)).alias(f"p{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
@@ -212,7 +216,7 @@ def _principal_direction(coords: DataFrame, cols: list[str]) -> np.ndarray:
             cov[i, j] = cov[j, i] = (row[f"p{i}_{j}"] or 0.0) / n - mean[i] * mean[j]
     values, vectors = np.linalg.eigh(cov)
     w = vectors[:, int(np.argmax(values))]
-    return w / (np.linalg.norm(w) or 1.0)
+    return w / (np.linalg.norm(w) or 1.0), row["n"]
 
 
 def _interval_scan(k: int, cosine: bool, cols: list[str], id_type):
@@ -251,6 +255,7 @@ def exact_nearest_neighbors(
     vec_cols: list[str],
     k: int = 10,
     cosine: bool = False,
+    materialised: bool = False,
     **search,
 ) -> DataFrame:
     """The exact k nearest neighbours (ties by id), checked without comparing all pairs.
@@ -260,19 +265,23 @@ def exact_nearest_neighbors(
     the radius of the query's projection. Points are range-partitioned on that
     projection; each query visits only the partitions its interval overlaps and scans
     only the interval there. The work follows the true neighbour radius, not n squared.
-    ``search`` passes window and curve settings to the candidate search.
+    ``search`` passes window and curve settings to the candidate search; ``materialised``
+    says the points are already checkpointed.
     """
-    points = points.select(id_col, *vec_cols).checkpoint()
+    points = points.select(id_col, *vec_cols)
+    if not materialised:
+        points = points.checkpoint()
     # The scan below makes the answer exact, so a light candidate search is enough: it
     # only has to keep each radius, and so each scanned interval, small.
     settings = {"curves": _EXACT_CURVES, "window": _EXACT_WINDOW, **search}
-    cand = nearest_neighbors(points, id_col, vec_cols, k=k, cosine=cosine, **settings).checkpoint()
+    cand = nearest_neighbors(
+        points, id_col, vec_cols, k=k, cosine=cosine, materialised=True, **settings
+    ).checkpoint()
     kth = cand.groupBy("id").agg(F.max("score").alias("_kscore"), F.count(F.lit(1)).alias("_found"))
     cols = [f"_u{i}" for i in range(len(vec_cols))]
     coords = points.select(F.col(id_col).alias("_id"), *[c.alias(n) for c, n in zip(_unit_coords(vec_cols, cosine), cols)])
-    w = _principal_direction(coords, cols)
+    w, n = _principal_direction(coords, cols)
     coords = coords.withColumn("_p", sum((F.col(c) * F.lit(float(w[i])) for i, c in enumerate(cols)), F.lit(0.0)))
-    n = coords.count()
     parts = max(1, math.ceil(n / POINTS_PER_PARTITION))
     ranged = (coords.repartitionByRange(parts, "_p") if parts > 1 else coords.repartition(1)).withColumn(
         "_part", F.spark_partition_id()
@@ -327,7 +336,13 @@ def exact_neighbors_deduplicated(
     groups = firsts.groupBy(*vec_cols).agg(F.sort_array(F.collect_list(id_col)).alias("_ids"))
     groups = groups.withColumn("_rep", F.element_at("_ids", 1)).checkpoint()
     near = exact_nearest_neighbors(
-        groups.select(F.col("_rep").alias(id_col), *vec_cols), id_col, vec_cols, k=k, cosine=cosine, **search
+        groups.select(F.col("_rep").alias(id_col), *vec_cols),
+        id_col,
+        vec_cols,
+        k=k,
+        cosine=cosine,
+        materialised=True,
+        **search,
     )
     own = groups.select("_rep", F.lit(0.0).alias("score"), "_ids")
     others = near.join(
