@@ -1,14 +1,19 @@
 """Nearest neighbours in a low-dimensional feature space without comparing all pairs.
 
-Points are sorted along several Z-order (Morton) curves, each over a random rotation and
-shift of the space. Points close in space tend to be close along at least one curve,
-so each point takes as candidates
-the ``window`` points on either side of it along each curve and keeps the best ``k`` by
-exact distance. Sorting is a range-partitioned Spark sort; candidates are scored per
-partition with numpy inside ``mapInPandas``, each partition holding a bounded number of
-points. The work is points x curves x window, never points squared.
+Three layers, each a Spark job over bounded pieces:
 
-When every point fits in one partition and ``window`` covers it, the result is exact.
+* ``nearest_neighbors`` (approximate): points are sorted along several Z-order (Morton)
+  curves, each over a random rotation and shift of the space. Points close in space
+  tend to be close along at least one curve, so each point takes as candidates the
+  ``window`` points on either side of it along each curve and keeps the best ``k`` by
+  exact distance. Sorting is a range-partitioned Spark sort; candidates are scored per
+  partition with numpy inside ``mapInPandas``, each partition holding a bounded number
+  of points. The work is points x curves x window, never points squared.
+* ``exact_nearest_neighbors``: the k-th candidate of each point bounds how far a closer
+  point can be; along the principal direction such a point lies within that radius, so
+  each point scans only that interval of the range-partitioned projection.
+* ``exact_neighbors_deduplicated``: identical vectors are searched once as a group, so a
+  group holding a large share of the points does not turn the scan quadratic.
 """
 
 from __future__ import annotations
