@@ -184,3 +184,20 @@ def test_exact_search_with_a_hot_duplicate_group(spark, cosine):
         assert np.allclose(np.clip(mine.score.to_numpy(), 0.0, None), score[i, order], atol=1e-9)
         if score[i, order[-1]] < 1e-9:
             assert list(mine.neighbor_id) == [ids[j] for j in order]
+
+
+def test_listener_with_no_known_mood_has_similarity_zero(spark):
+    from pyspark.sql import functions as F
+
+    from tunelens.operators.similarity import similar_listeners
+
+    # Made-up history: u0 only has mood text outside the eight moods.
+    rows = [("u0", "Unknown")] + [(f"u{i}", m) for i, m in enumerate(["Dance", "Sad", "Dance", "Rap", "Calm", "Sad"], 1)]
+    history = spark.createDataFrame(rows, "user_id string, mood string")
+    got = similar_listeners(history).toPandas()
+    zero = got[got.user_id == "u0"].sort_values("rank")
+    assert list(zero.other_user_id) == ["u1", "u2", "u3", "u4", "u5"]
+    assert (zero.similarity == 0.0).all()
+    assert set(got.user_id) == {f"u{i}" for i in range(7)}
+    u1 = got[got.user_id == "u1"].sort_values("rank")
+    assert list(u1.other_user_id[:1]) == ["u3"] and u1.similarity.iloc[0] == pytest.approx(1.0)

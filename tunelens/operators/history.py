@@ -470,11 +470,14 @@ def typed_history(history: DataFrame) -> DataFrame:
 
 
 def mood_vector(history: DataFrame) -> DataFrame:
-    """Per user: plays of each of the eight moods over all history (other text ignored)."""
-    counts = history.filter(F.col("user_id").isNotNull() & F.col("mood").isin(*MOODS))
-    pivoted = counts.groupBy("user_id").pivot("mood", list(MOODS)).agg(F.count(F.lit(1)))
-    return pivoted.na.fill(0, list(MOODS))
+    """Per user: plays of each of the eight moods over all history.
 
+    Other mood text is ignored, so a user who played only such rows has a zero vector
+    rather than no row.
+    """
+    rows = history.filter(F.col("user_id").isNotNull())
+    counts = [F.count(F.when(F.col("mood") == m, 1)).alias(m) for m in MOODS]
+    return rows.groupBy("user_id").agg(*counts)
 
 
 def country_mood_shares(history: DataFrame, listeners: DataFrame) -> DataFrame:
