@@ -230,3 +230,34 @@ def device_mood_share(polls: DataFrame, features: DataFrame) -> DataFrame:
     cells = labelled.groupBy("device_type", "mood").agg(F.count(F.lit(1)).alias("polls"))
     total = F.sum("polls").over(Window.partitionBy("device_type"))
     return cells.withColumn("share_pct", F.lit(100.0) * F.col("polls") / total)
+
+
+def _track_poll_moods(polls: DataFrame, features: DataFrame, *columns) -> DataFrame:
+    """Track polls with ``columns`` and the mood of the track (Mixed without features)."""
+    moods = features.select("track_id", mood_column().alias("mood"))
+    snaps = track_polls(polls).select(F.col("item.id").alias("track_id"), *columns)
+    return snaps.join(moods, "track_id", "left").withColumn("mood", F.coalesce("mood", F.lit("Mixed")))
+
+
+def release_year_moods(polls: DataFrame, features: DataFrame) -> DataFrame:
+    """Track polls per album release year and mood, with each mood's share of the year.
+
+    The year is the leading four digits of the album's release date (dates may be a
+    year, a month or a day); anything else is a NULL year, a group of its own.
+    """
+    released = F.col("item.album.release_date")
+    year = F.when(released.rlike(r"^[0-9]{4}"), F.substring(released, 1, 4).cast("int"))
+    rows = _track_poll_moods(polls, features, year.alias("release_year"))
+    cells = rows.groupBy("release_year", "mood").agg(F.count(F.lit(1)).alias("polls"))
+    total = F.sum("polls").over(Window.partitionBy("release_year"))
+    return cells.withColumn("year_share_pct", F.lit(100.0) * F.col("polls") / total)
+
+
+def explicit_share_by_mood(polls: DataFrame, features: DataFrame) -> DataFrame:
+    """Per mood: track polls, polls of explicit tracks and their share (unknown is not explicit)."""
+    rows = _track_poll_moods(polls, features, F.col("item.explicit").alias("explicit"))
+    per_mood = rows.groupBy("mood").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.count(F.when(F.col("explicit"), 1)).alias("explicit_polls"),
+    )
+    return per_mood.withColumn("explicit_pct", F.lit(100.0) * F.col("explicit_polls") / F.col("polls"))

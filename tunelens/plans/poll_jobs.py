@@ -117,3 +117,13 @@ def mood_sequence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_mood_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track polls per device type and mood, with shares per device."""
     return ops.device_mood_share(_polls(spark, data_dir), _features(spark, data_dir))
+
+
+def release_year_moods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mood shares of track polls per album release year."""
+    return ops.release_year_moods(_polls(spark, data_dir), _features(spark, data_dir))
+
+
+def explicit_share_by_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of polls of explicit tracks per mood."""
+    return ops.explicit_share_by_mood(_polls(spark, data_dir), _features(spark, data_dir))

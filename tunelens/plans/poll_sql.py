@@ -64,3 +64,21 @@ c AS (SELECT p.device_type, coalesce(f.mood, 'Mixed') AS mood, count(*) AS polls
       FROM p LEFT JOIN f ON f.track_id = p.track_id GROUP BY ALL)
 SELECT device_type, mood, polls, 100.0 * polls / sum(polls) OVER (PARTITION BY device_type) AS share_pct
 FROM c"""
+
+_POLL_MOODS = f"""
+SELECT p.*, coalesce(f.mood, 'Mixed') AS mood
+FROM (SELECT item.id AS track_id, item.album.release_date AS released, item.explicit AS explicit
+      FROM player_polls WHERE item IS NOT NULL AND item.type = 'track') p
+LEFT JOIN (SELECT track_id, {MOOD_CASE} AS mood FROM audio_features) f ON f.track_id = p.track_id"""
+
+RELEASE_YEAR_MOODS_SQL = f"""
+WITH r AS (SELECT CASE WHEN regexp_matches(released, '^[0-9]{{4}}') THEN CAST(substr(released, 1, 4) AS INTEGER) END
+                  AS release_year, mood FROM ({_POLL_MOODS}) x),
+c AS (SELECT release_year, mood, count(*) AS polls FROM r GROUP BY ALL)
+SELECT release_year, mood, polls, 100.0 * polls / sum(polls) OVER (PARTITION BY release_year) AS year_share_pct
+FROM c"""
+
+EXPLICIT_SHARE_BY_MOOD_SQL = f"""
+SELECT mood, count(*) AS polls, count(CASE WHEN explicit THEN 1 END) AS explicit_polls,
+       100.0 * count(CASE WHEN explicit THEN 1 END) / count(*) AS explicit_pct
+FROM ({_POLL_MOODS}) x GROUP BY mood"""
