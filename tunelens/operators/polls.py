@@ -222,11 +222,7 @@ def device_mood_share(polls: DataFrame, features: DataFrame) -> DataFrame:
     The mood comes from the track's analysed features (Mixed without a row); a NULL
     device type is a group of its own.
     """
-    snaps = track_polls(polls).select(
-        F.col("device.type").alias("device_type"), F.col("item.id").alias("track_id")
-    )
-    moods = features.select("track_id", mood_column().alias("mood"))
-    labelled = snaps.join(moods, "track_id", "left").withColumn("mood", F.coalesce("mood", F.lit("Mixed")))
+    labelled = _track_poll_moods(polls, features, F.col("device.type").alias("device_type"))
     cells = labelled.groupBy("device_type", "mood").agg(F.count(F.lit(1)).alias("polls"))
     total = F.sum("polls").over(Window.partitionBy("device_type"))
     return cells.withColumn("share_pct", F.lit(100.0) * F.col("polls") / total)
@@ -261,3 +257,91 @@ def explicit_share_by_mood(polls: DataFrame, features: DataFrame) -> DataFrame:
         F.count(F.when(F.col("explicit"), 1)).alias("explicit_polls"),
     )
     return per_mood.withColumn("explicit_pct", F.lit(100.0) * F.col("explicit_polls") / F.col("polls"))
+
+
+def volume_by_mood(polls: DataFrame, features: DataFrame) -> DataFrame:
+    """Per device type and mood: track polls, polls reporting a volume, mean and quartiles.
+
+    Quartiles are exact (linear interpolation between ranks). Spark's percentile keeps a
+    count per distinct value, and a volume takes at most 101 values, so each group's
+    buffer stays small and merges map-side however many polls the group holds. A NULL
+    device type is a group of its own; polls without a volume count only in ``polls``.
+    """
+    rows = _track_poll_moods(
+        polls,
+        features,
+        F.col("device.type").alias("device_type"),
+        F.col("device.volume_percent").alias("volume"),
+    )
+    quartiles = F.percentile("volume", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    cells = rows.groupBy("device_type", "mood").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.count("volume").alias("volume_polls"),
+        F.avg("volume").alias("mean_volume"),
+        quartiles.alias("_q"),
+    )
+    return cells.select(
+        "device_type",
+        "mood",
+        "polls",
+        "volume_polls",
+        "mean_volume",
+        F.col("_q")[0].alias("q1_volume"),
+        F.col("_q")[1].alias("median_volume"),
+        F.col("_q")[2].alias("q3_volume"),
+    )
+
+
+def artist_listening_share(polls: DataFrame) -> DataFrame:
+    """Per credited artist: track polls, listens, and their shares of all of them.
+
+    A track with several artists counts for each, so shares add up to over 100 when
+    tracks have several artists; an artist credited twice on one track counts once. A
+    listen counts for every artist that a poll of its track credits. A NULL artist id is
+    a group of its own; polls that credit nobody count only in the totals.
+
+    Polls are first reduced to one row per distinct (track, credit list), which Spark
+    aggregates map-side, so a hot track or artist adds one row per task to the shuffle;
+    listens are counted per track before they meet the credits. The totals are scalar
+    subqueries: one value each, computed once and passed to every task. Without any
+    listen the listen shares are NULL.
+    """
+    lists = (
+        track_polls(polls)
+        .select(F.col("item.id").alias("track_id"), F.col("item.artists").alias("artists"))
+        .groupBy("track_id", "artists")
+        .agg(F.count(F.lit(1)).alias("polls"))
+    )
+    ids = F.array_distinct(F.transform("artists", lambda a: a["id"]))
+    credits = lists.select("track_id", "polls", "artists", F.explode(ids).alias("artist_id"))
+    same_artist = F.filter("artists", lambda a: a["id"].eqNullSafe(F.col("artist_id")))
+    credits = credits.select(
+        "track_id",
+        "polls",
+        "artist_id",
+        F.array_min(F.transform(same_artist, lambda a: a["name"])).alias("artist_name"),
+    )
+    per_artist = credits.groupBy("artist_id").agg(
+        F.sum("polls").alias("polls"), F.min("artist_name").alias("artist_name")
+    )
+    per_track = listening_sessions(polls).groupBy("track_id").agg(F.count(F.lit(1)).alias("listens"))
+    heard = (
+        credits.select("track_id", "artist_id")
+        .distinct()
+        .join(per_track, "track_id")
+        .groupBy("artist_id")
+        .agg(F.sum("listens").alias("listens"))
+        .withColumnRenamed("artist_id", "_heard_id")
+    )
+    total_polls = lists.agg(F.sum("polls")).scalar()
+    total_listens = per_track.agg(F.sum("listens")).scalar()
+    joined = per_artist.join(heard, per_artist["artist_id"].eqNullSafe(heard["_heard_id"]), "left")
+    listens = F.coalesce(F.col("listens"), F.lit(0)).cast("long")
+    return joined.select(
+        "artist_id",
+        "artist_name",
+        "polls",
+        listens.alias("listens"),
+        F.try_divide(F.lit(100.0) * F.col("polls"), total_polls).alias("poll_share_pct"),
+        F.try_divide(F.lit(100.0) * listens, total_listens).alias("listen_share_pct"),
+    )

@@ -127,3 +127,13 @@ def release_year_moods(spark: SparkSession, data_dir: str) -> DataFrame:
 def explicit_share_by_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of polls of explicit tracks per mood."""
     return ops.explicit_share_by_mood(_polls(spark, data_dir), _features(spark, data_dir))
+
+
+def volume_by_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player volume per device type and mood: mean and quartiles."""
+    return ops.volume_by_mood(_polls(spark, data_dir), _features(spark, data_dir))
+
+
+def artist_listening_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track polls and listens per credited artist, with their shares of all of them."""
+    return ops.artist_listening_share(_polls(spark, data_dir))

@@ -67,7 +67,8 @@ FROM c"""
 
 _POLL_MOODS = f"""
 SELECT p.*, coalesce(f.mood, 'Mixed') AS mood
-FROM (SELECT item.id AS track_id, item.album.release_date AS released, item.explicit AS explicit
+FROM (SELECT item.id AS track_id, item.album.release_date AS released, item.explicit AS explicit,
+             device.type AS device_type, device.volume_percent AS volume
       FROM player_polls WHERE item IS NOT NULL AND item.type = 'track') p
 LEFT JOIN (SELECT track_id, {MOOD_CASE} AS mood FROM audio_features) f ON f.track_id = p.track_id"""
 
@@ -82,3 +83,25 @@ EXPLICIT_SHARE_BY_MOOD_SQL = f"""
 SELECT mood, count(*) AS polls, count(CASE WHEN explicit THEN 1 END) AS explicit_polls,
        100.0 * count(CASE WHEN explicit THEN 1 END) / count(*) AS explicit_pct
 FROM ({_POLL_MOODS}) x GROUP BY mood"""
+
+VOLUME_BY_MOOD_SQL = f"""
+SELECT device_type, mood, count(*) AS polls, count(volume) AS volume_polls, avg(volume) AS mean_volume,
+       quantile_cont(volume, 0.25) AS q1_volume, quantile_cont(volume, 0.5) AS median_volume,
+       quantile_cont(volume, 0.75) AS q3_volume
+FROM ({_POLL_MOODS}) x GROUP BY device_type, mood"""
+
+ARTIST_LISTENING_SHARE_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS pid, item.id AS track_id, item.artists AS artists
+           FROM player_polls WHERE item IS NOT NULL AND item.type = 'track'),
+u AS (SELECT pid, track_id, unnest(artists) AS a FROM p),
+c AS (SELECT pid, track_id, a.id AS artist_id, min(a.name) AS artist_name FROM u GROUP BY pid, track_id, a.id),
+pa AS (SELECT artist_id, count(*) AS polls, min(artist_name) AS artist_name FROM c GROUP BY artist_id),
+s AS ({LISTENING_SESSIONS_SQL}),
+lt AS (SELECT track_id, count(*) AS listens FROM s GROUP BY track_id),
+la AS (SELECT c2.artist_id, sum(lt.listens) AS listens
+       FROM (SELECT DISTINCT track_id, artist_id FROM c) c2 JOIN lt ON lt.track_id = c2.track_id
+       GROUP BY c2.artist_id)
+SELECT pa.artist_id, pa.artist_name, pa.polls, coalesce(la.listens, 0) AS listens,
+       100.0 * pa.polls / (SELECT count(*) FROM p) AS poll_share_pct,
+       100.0 * coalesce(la.listens, 0) / (SELECT count(*) FROM s) AS listen_share_pct
+FROM pa LEFT JOIN la ON pa.artist_id IS NOT DISTINCT FROM la.artist_id"""
