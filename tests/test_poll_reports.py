@@ -1,4 +1,4 @@
-"""Artist shares and volume quartiles on hand-built polls, against plain Python."""
+"""Artist shares, volume quartiles and listen completion on hand-built polls."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tunelens.operators.polls import artist_listening_share, volume_by_mood
+from tunelens.operators.polls import artist_listening_share, listen_completion_by_mood, volume_by_mood
 
 POLL_SCHEMA = (
     "user_id string, polled_at timestamp, is_playing boolean, progress_ms bigint, "
@@ -134,3 +135,43 @@ def test_volume_by_mood_matches_python(spark, seed):
         q1, median, q3 = np.percentile(known, [25, 50, 75])
         assert row.mean_volume == pytest.approx(sum(known) / len(known))
         assert (row.q1_volume, row.median_volume, row.q3_volume) == pytest.approx((q1, median, q3))
+
+
+def test_listen_completion_tenths(spark):
+    # Made-up polls, one listen per track: (track, duration_ms, progress of each poll).
+    listens = [
+        ("a", 200000, [10000, 20000]),
+        ("b", 200000, [199999]),
+        ("c", 200000, [250000]),
+        ("d", None, [5000]),
+        ("e", 0, [5000]),
+        ("f", 100000, [None, None]),
+        ("g", 100000, [-4000]),
+        ("h", 100000, [30000, 40000]),
+    ]
+    rows = []
+    start = dt.datetime(2026, 11, 1, 8, 0, 0)
+    for n, (track, duration, progress) in enumerate(listens):
+        for i, heard in enumerate(progress):
+            rows.append(("u", start + dt.timedelta(hours=n, seconds=10 * i), track, duration, heard))
+    polls = spark.createDataFrame(rows, "user_id string, polled_at timestamp, track string, duration bigint, heard bigint").select(
+        "user_id",
+        "polled_at",
+        F.struct(
+            F.col("track").alias("id"),
+            F.col("track").alias("name"),
+            F.lit("track").alias("type"),
+            F.col("duration").alias("duration_ms"),
+        ).alias("item"),
+        F.col("heard").alias("progress_ms"),
+    )
+    # Made-up features: only h has a row, and it is Sad; the rest are Mixed.
+    features = spark.createDataFrame([("h", 0.1, 0.1, 0.1, 0.1, 0.1, 0.1)], FEATURE_SCHEMA)
+    got = {(r.mood, r.tenth): (r.listens, r.mood_share_pct) for r in listen_completion_by_mood(polls, features).collect()}
+    assert got == {
+        ("Mixed", 1): (1, pytest.approx(100 / 7)),
+        ("Mixed", 9): (2, pytest.approx(200 / 7)),
+        ("Mixed", None): (3, pytest.approx(300 / 7)),
+        ("Mixed", 0): (1, pytest.approx(100 / 7)),
+        ("Sad", 4): (1, 100.0),
+    }

@@ -345,3 +345,26 @@ def artist_listening_share(polls: DataFrame) -> DataFrame:
         F.try_divide(F.lit(100.0) * F.col("polls"), total_polls).alias("poll_share_pct"),
         F.try_divide(F.lit(100.0) * listens, total_listens).alias("listen_share_pct"),
     )
+
+
+def listen_completion_by_mood(polls: DataFrame, features: DataFrame) -> DataFrame:
+    """Per mood and tenth of the track heard: listens, and their share of the mood.
+
+    A listen's tenth is ``10 * heard_ms div duration_ms`` (integer division), held to
+    0..9 so a listen heard to the end or past it falls in tenth 9. A listen with no
+    progress or no positive duration has a NULL tenth, a group of its own. Counts are
+    exact; the grid has at most eleven cells per mood, so the share window is small.
+    """
+    listens = listening_sessions(polls)
+    moods = features.select("track_id", mood_column().alias("mood"))
+    labelled = listens.join(moods, "track_id", "left").withColumn(
+        "mood", F.coalesce("mood", F.lit("Mixed"))
+    )
+    known = F.col("heard_ms").isNotNull() & (F.col("duration_ms") > 0)
+    tenth = F.when(
+        known,
+        F.least(F.greatest(F.expr("(heard_ms * 10) div duration_ms"), F.lit(0)), F.lit(9)).cast("int"),
+    )
+    cells = labelled.groupBy("mood", tenth.alias("tenth")).agg(F.count(F.lit(1)).alias("listens"))
+    total = F.sum("listens").over(Window.partitionBy("mood"))
+    return cells.withColumn("mood_share_pct", F.lit(100.0) * F.col("listens") / total)

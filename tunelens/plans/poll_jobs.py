@@ -137,3 +137,8 @@ def volume_by_mood(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_listening_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track polls and listens per credited artist, with their shares of all of them."""
     return ops.artist_listening_share(_polls(spark, data_dir))
+
+
+def listen_completion_by_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far into their tracks listens get, in tenths, per mood."""
+    return ops.listen_completion_by_mood(_polls(spark, data_dir), _features(spark, data_dir))

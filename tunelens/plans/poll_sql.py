@@ -105,3 +105,14 @@ SELECT pa.artist_id, pa.artist_name, pa.polls, coalesce(la.listens, 0) AS listen
        100.0 * pa.polls / (SELECT count(*) FROM p) AS poll_share_pct,
        100.0 * coalesce(la.listens, 0) / (SELECT count(*) FROM s) AS listen_share_pct
 FROM pa LEFT JOIN la ON pa.artist_id IS NOT DISTINCT FROM la.artist_id"""
+
+LISTEN_COMPLETION_BY_MOOD_SQL = f"""
+WITH s AS ({LISTENING_SESSIONS_SQL}),
+f AS (SELECT track_id, {MOOD_CASE} AS mood FROM audio_features),
+l AS (SELECT coalesce(f.mood, 'Mixed') AS mood,
+             CASE WHEN s.heard_ms IS NOT NULL AND s.duration_ms > 0
+                  THEN least(greatest((s.heard_ms * 10) // s.duration_ms, 0), 9) END AS tenth
+      FROM s LEFT JOIN f ON f.track_id = s.track_id),
+c AS (SELECT mood, tenth, count(*) AS listens FROM l GROUP BY mood, tenth)
+SELECT mood, tenth, listens, 100.0 * listens / sum(listens) OVER (PARTITION BY mood) AS mood_share_pct
+FROM c"""
