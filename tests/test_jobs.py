@@ -272,3 +272,26 @@ def test_mood_runs_across_single_listen_days(spark):
     )
     got = {(r.mood_1, r.mood_2, r.mood_3): (r.runs, r.users) for r in mood_sequence_patterns(polls, features).collect()}
     assert got == {("Dance", "Happy", "Sad"): (1, 1), ("Happy", "Sad", "Mixed"): (1, 1)}
+
+
+def test_recommendation_variety_odd_lists(spark):
+    from tunelens.operators.history import recommendation_variety
+
+    # Made-up history rows: a NULL list, an empty list, a NULL entry and repeated pairs.
+    rows = [
+        ("Happy", [("x", "A"), ("y", "B")]),
+        ("Happy", [("x", "A")]),
+        ("Happy", None),
+        ("Happy", []),
+        ("Sad", [None, ("z", "C")]),
+        ("Mixed", None),
+    ]
+    history = spark.createDataFrame(
+        rows, "mood string, recommendations array<struct<track_name:string, track_artist:string>>"
+    )
+    got = {r.mood: tuple(r)[1:] for r in recommendation_variety(history).collect()}
+    assert got == {
+        "Happy": (4, 2, 3, 2, pytest.approx(200 / 3)),
+        "Sad": (1, 1, 2, 2, 50.0),
+        "Mixed": (1, 0, 0, 0, None),
+    }

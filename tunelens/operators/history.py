@@ -563,3 +563,34 @@ def listener_retention(listeners: DataFrame, history: DataFrame) -> DataFrame:
         "active_listeners",
         (F.lit(100.0) * F.col("active_listeners") / F.col("cohort_size")).alias("retention_pct"),
     )
+
+
+def recommendation_variety(history: DataFrame) -> DataFrame:
+    """Per mood: plays, plays that carried recommendations, and how varied those were.
+
+    ``recommendation_slots`` counts every recommended entry shown, ``distinct_recommended``
+    the distinct (name, artist) pairs among them, and ``top_item_share_pct`` the share of
+    slots taken by the mood's most shown pair (NULL when the mood showed none). Entries
+    are counted per (mood, pair) first, which Spark aggregates map-side, so a mood that
+    holds a third of all plays adds one row per pair and task to the shuffle.
+    """
+    per_mood = history.groupBy("mood").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count(F.when(F.size("recommendations") > 0, 1)).alias("plays_with_recommendations"),
+    )
+    entries = history.select("mood", F.explode("recommendations").alias("r"))
+    per_item = entries.groupBy("mood", F.col("r.track_name"), F.col("r.track_artist")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    shown = per_item.groupBy("mood").agg(
+        F.sum("n").alias("slots"), F.count(F.lit(1)).alias("items"), F.max("n").alias("top")
+    )
+    joined = per_mood.join(shown, "mood", "left")
+    return joined.select(
+        "mood",
+        "plays",
+        "plays_with_recommendations",
+        F.coalesce("slots", F.lit(0)).alias("recommendation_slots"),
+        F.coalesce("items", F.lit(0)).alias("distinct_recommended"),
+        (F.lit(100.0) * F.col("top") / F.col("slots")).alias("top_item_share_pct"),
+    )

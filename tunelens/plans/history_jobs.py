@@ -230,3 +230,8 @@ def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
 def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signup-week cohorts and the share of each still playing in each later week."""
     return ops.listener_retention(table(spark, data_dir, "listeners"), _history(spark, data_dir))
+
+
+def recommendation_variety(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How varied the recommendations shown with each mood's plays are."""
+    return ops.recommendation_variety(_history(spark, data_dir))

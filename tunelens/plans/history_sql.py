@@ -161,3 +161,15 @@ c AS (SELECT cohort_week, week_offset, count(*) AS active_listeners FROM o GROUP
 SELECT c.cohort_week, c.week_offset, s.cohort_size, c.active_listeners,
        100.0 * c.active_listeners / s.cohort_size AS retention_pct
 FROM c JOIN s ON s.cohort_week = c.cohort_week"""
+
+RECOMMENDATION_VARIETY_SQL = """
+WITH m AS (SELECT mood, count(*) AS plays,
+                  count(CASE WHEN len(recommendations) > 0 THEN 1 END) AS plays_with_recommendations
+           FROM listening_history GROUP BY mood),
+e AS (SELECT mood, unnest(recommendations) AS r FROM listening_history),
+i AS (SELECT mood, r.track_name AS track_name, r.track_artist AS track_artist, count(*) AS n
+      FROM e GROUP BY ALL),
+g AS (SELECT mood, sum(n) AS slots, count(*) AS items, max(n) AS top FROM i GROUP BY mood)
+SELECT m.mood, m.plays, m.plays_with_recommendations, coalesce(g.slots, 0) AS recommendation_slots,
+       coalesce(g.items, 0) AS distinct_recommended, 100.0 * g.top / g.slots AS top_item_share_pct
+FROM m LEFT JOIN g ON g.mood = m.mood"""
