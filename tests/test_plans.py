@@ -99,3 +99,20 @@ def test_transitions_read_the_history_once(spark, sf001):
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final.count("FileScan parquet") == 1
     assert "ReusedExchange" in final
+
+
+def test_artist_polls_reduced_before_the_shuffle(spark, sf001):
+    plan = formatted(spark, poll_jobs.artist_listening_share(spark, sf001))
+    tree, details = plan.split("\n\n", 1)
+    assert "partial_count(1)" in details
+    assert "Subquery" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    scan = details.split("ReadSchema:")[1].splitlines()[0]
+    assert "device" not in scan and "progress_ms" not in scan
+
+
+def test_volume_quartiles_without_python(spark, sf001):
+    plan = formatted(spark, poll_jobs.volume_by_mood(spark, sf001))
+    assert "partial_percentile" in plan
+    for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython"):
+        assert marker not in plan
