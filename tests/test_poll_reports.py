@@ -1,4 +1,4 @@
-"""Artist shares, volume quartiles and listen completion on hand-built polls."""
+"""Artist shares and charts, volume quartiles and listen completion on hand-built polls."""
 
 from __future__ import annotations
 
@@ -175,3 +175,46 @@ def test_listen_completion_tenths(spark):
         ("Mixed", 0): (1, pytest.approx(100 / 7)),
         ("Sad", 4): (1, 100.0),
     }
+
+
+def _brute_chart(rows, n):
+    credits, names, times = defaultdict(set), defaultdict(set), defaultdict(list)
+    for user, at, _, _, _, item, _ in rows:
+        if item is None or item[2] != "track" or item[0] is None:
+            continue
+        for artist_id, name in item[5] or []:
+            credits[item[0]].add(artist_id)
+            names[artist_id].add(name)
+        times[(user, item[0])].append(at)
+    listens, users = Counter(), defaultdict(set)
+    for (user, track), ts in times.items():
+        ts.sort()
+        starts = [ts[0]] + [b for a, b in zip(ts, ts[1:]) if (b - a).total_seconds() > 30]
+        for start in starts:
+            week = start.date() - dt.timedelta(days=start.weekday())
+            for artist_id in credits[track]:
+                listens[(week, artist_id)] += 1
+                users[(week, artist_id)].add(user)
+    out = {}
+    for week in {w for w, _ in listens}:
+        cells = [(a, c) for (w, a), c in listens.items() if w == week]
+        cells.sort(key=lambda x: (-x[1], x[0] is None, x[0] or ""))
+        for rank, (artist_id, count) in enumerate(cells[:n], start=1):
+            out[(week, rank)] = (artist_id, min(names[artist_id]), count, len(users[(week, artist_id)]))
+    return out
+
+
+def test_weekly_artist_chart_matches_python(spark):
+    from tunelens.operators.polls import weekly_artist_chart
+
+    rows = _made_up_polls(5)
+    # Move one user's polls a week later and another's six days later, so weeks differ.
+    shifted = [
+        (r[0], r[1] + dt.timedelta(days={"u2": 7, "u3": 6}.get(r[0], 0)), *r[2:]) for r in rows
+    ]
+    polls = spark.createDataFrame(shifted, POLL_SCHEMA).repartition(3)
+    got = {
+        (r.week_start, r.rank): (r.artist_id, r.artist_name, r.listens, r.listeners)
+        for r in weekly_artist_chart(polls, n=3).collect()
+    }
+    assert got == _brute_chart(shifted, 3)

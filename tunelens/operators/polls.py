@@ -368,3 +368,38 @@ def listen_completion_by_mood(polls: DataFrame, features: DataFrame) -> DataFram
     cells = labelled.groupBy("mood", tenth.alias("tenth")).agg(F.count(F.lit(1)).alias("listens"))
     total = F.sum("listens").over(Window.partitionBy("mood"))
     return cells.withColumn("mood_share_pct", F.lit(100.0) * F.col("listens") / total)
+
+
+def weekly_artist_chart(polls: DataFrame, n: int = 10) -> DataFrame:
+    """The n artists with the most listens in each Monday-to-Monday UTC week.
+
+    A listen belongs to the week of its first poll and counts for every artist that a
+    poll of its track credits; ``listeners`` counts distinct users. Listens are counted
+    per (week, track, user) before they meet the (track, artist) credits, and the cut to
+    n rows per week (``row_number() <= n``, ties to the smaller artist id, NULL ids
+    last) is applied by Spark in each task before the shuffle. An artist's name is the
+    smallest name any poll gives its id.
+    """
+    credits = (
+        track_polls(polls)
+        .filter(F.col("item.id").isNotNull())
+        .select(F.col("item.id").alias("track_id"), F.explode("item.artists").alias("a"))
+        .groupBy("track_id", F.col("a.id").alias("artist_id"))
+        .agg(F.min("a.name").alias("artist_name"))
+    )
+    names = credits.groupBy(F.col("artist_id").alias("_name_id")).agg(
+        F.min("artist_name").alias("artist_name")
+    )
+    listens = listening_sessions(polls).withColumn(
+        "week_start", times.monday_on_or_before(times.utc_date("started_at"))
+    )
+    per_track = listens.groupBy("week_start", "track_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_artist = (
+        per_track.join(credits.select("track_id", "artist_id"), "track_id")
+        .groupBy("week_start", "artist_id")
+        .agg(F.sum("n").alias("listens"), F.count_distinct("user_id").alias("listeners"))
+    )
+    w = Window.partitionBy("week_start").orderBy(F.col("listens").desc(), F.col("artist_id").asc_nulls_last())
+    chart = per_artist.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    named = chart.join(names, chart["artist_id"].eqNullSafe(names["_name_id"]), "left")
+    return named.select("week_start", "rank", "artist_id", "artist_name", "listens", "listeners")

@@ -142,3 +142,8 @@ def artist_listening_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def listen_completion_by_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far into their tracks listens get, in tenths, per mood."""
     return ops.listen_completion_by_mood(_polls(spark, data_dir), _features(spark, data_dir))
+
+
+def weekly_artist_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten artists with the most listens in each week."""
+    return ops.weekly_artist_chart(_polls(spark, data_dir))

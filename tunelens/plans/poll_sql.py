@@ -116,3 +116,18 @@ l AS (SELECT coalesce(f.mood, 'Mixed') AS mood,
 c AS (SELECT mood, tenth, count(*) AS listens FROM l GROUP BY mood, tenth)
 SELECT mood, tenth, listens, 100.0 * listens / sum(listens) OVER (PARTITION BY mood) AS mood_share_pct
 FROM c"""
+
+WEEKLY_ARTIST_CHART_SQL = f"""
+WITH s AS ({LISTENING_SESSIONS_SQL}),
+u AS (SELECT item.id AS track_id, unnest(item.artists) AS a FROM player_polls
+      WHERE item IS NOT NULL AND item.type = 'track' AND item.id IS NOT NULL),
+c AS (SELECT track_id, a.id AS artist_id, min(a.name) AS artist_name FROM u GROUP BY track_id, a.id),
+nm AS (SELECT artist_id, min(artist_name) AS artist_name FROM c GROUP BY artist_id),
+l AS (SELECT CAST(date_trunc('week', s.started_at) AS DATE) AS week_start, s.user_id, c.artist_id
+      FROM s JOIN c ON c.track_id = s.track_id),
+g AS (SELECT week_start, artist_id, count(*) AS listens, count(DISTINCT user_id) AS listeners
+      FROM l GROUP BY week_start, artist_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY listens DESC, artist_id ASC NULLS LAST)
+             AS rank FROM g)
+SELECT r.week_start, CAST(r.rank AS INTEGER) AS rank, r.artist_id, nm.artist_name, r.listens, r.listeners
+FROM r LEFT JOIN nm ON nm.artist_id IS NOT DISTINCT FROM r.artist_id WHERE r.rank <= 10"""
