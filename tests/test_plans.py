@@ -116,3 +116,9 @@ def test_volume_quartiles_without_python(spark, sf001):
     assert "partial_percentile" in plan
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython"):
         assert marker not in plan
+
+
+def test_artist_chart_cut_before_the_shuffle(spark, sf001):
+    plan = formatted(spark, poll_jobs.weekly_artist_chart(spark, sf001))
+    assert "WindowGroupLimit" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
