@@ -487,14 +487,28 @@ def country_mood_shares(history: DataFrame, listeners: DataFrame) -> DataFrame:
     group of its own. History is reduced to one row per (user, mood) before the join, so
     the join and the country aggregation see at most eight rows per user.
     """
+    return _listener_mood_shares(history, listeners, "country")
+
+
+def product_mood_shares(history: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Per listener product (free, premium) and mood: plays, listeners and share.
+
+    Built like ``country_mood_shares``: unregistered users are left out, a NULL product
+    is a group of its own, and the history meets the listeners as (user, mood) counts.
+    """
+    return _listener_mood_shares(history, listeners, "product")
+
+
+def _listener_mood_shares(history: DataFrame, listeners: DataFrame, attribute: str) -> DataFrame:
+    """Plays, listeners and share of plays per (listener ``attribute``, mood)."""
     per_user = history.filter(F.col("user_id").isNotNull()).groupBy("user_id", "mood").agg(
         F.count(F.lit(1)).alias("n")
     )
-    located = per_user.join(listeners.select("user_id", "country"), "user_id")
-    cells = located.groupBy("country", "mood").agg(
+    located = per_user.join(listeners.select("user_id", attribute), "user_id")
+    cells = located.groupBy(attribute, "mood").agg(
         F.sum("n").alias("plays"), F.count(F.lit(1)).alias("listeners")
     )
-    total = F.sum("plays").over(Window.partitionBy("country"))
+    total = F.sum("plays").over(Window.partitionBy(attribute))
     return cells.withColumn("share_pct", F.lit(100.0) * F.col("plays") / total)
 
 

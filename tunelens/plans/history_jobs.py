@@ -235,3 +235,8 @@ def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     """How varied the recommendations shown with each mood's plays are."""
     return ops.recommendation_variety(_history(spark, data_dir))
+
+
+def product_mood_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mood shares of registered listeners' plays per product, over the whole history."""
+    return ops.product_mood_shares(_history(spark, data_dir), table(spark, data_dir, "listeners"))

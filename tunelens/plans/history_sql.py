@@ -173,3 +173,12 @@ g AS (SELECT mood, sum(n) AS slots, count(*) AS items, max(n) AS top FROM i GROU
 SELECT m.mood, m.plays, m.plays_with_recommendations, coalesce(g.slots, 0) AS recommendation_slots,
        coalesce(g.items, 0) AS distinct_recommended, 100.0 * g.top / g.slots AS top_item_share_pct
 FROM m LEFT JOIN g ON g.mood = m.mood"""
+
+PRODUCT_MOOD_SHARES_SQL = """
+WITH c AS (SELECT h.user_id, l.product, h.mood FROM listening_history h
+           JOIN listeners l ON l.user_id = h.user_id),
+g AS (SELECT product, mood, count(*) AS plays, count(DISTINCT user_id) AS listeners
+      FROM c GROUP BY product, mood)
+SELECT product, mood, plays, listeners,
+       100.0 * plays / sum(plays) OVER (PARTITION BY product) AS share_pct
+FROM g"""
