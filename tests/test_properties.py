@@ -24,6 +24,9 @@ CASES = {
     "streaks": lambda t: history_ops.listening_streaks(t["listening_history"]),
     "personal": lambda t: history_ops.personal_recommendations(t["listening_history"], t["track_catalog"]),
     "sessions": lambda t: poll_ops.listening_sessions(t["player_polls"]),
+    "artist_share": lambda t: poll_ops.artist_listening_share(t["player_polls"]),
+    "artist_chart": lambda t: poll_ops.weekly_artist_chart(t["player_polls"]),
+    "variety": lambda t: history_ops.recommendation_variety(t["listening_history"]),
 }
 
 
