@@ -61,6 +61,14 @@ def test_messages_parsed_once(spark, sf001):
     assert plan.count("from_json") == 1
 
 
+def test_filtered_updates_parsed_once(spark, sf001):
+    from tunelens.operators.updates import latest_updates
+
+    messages = spark.read.parquet(f"{sf001}/update_messages.parquet")
+    plan = formatted(spark, latest_updates(messages))
+    assert plan.count("from_json(") == 1
+
+
 def test_large_group_ranking_is_range_partitioned(spark, sf001):
     plan = formatted(spark, catalog_jobs.ranked_tracks(spark, sf001))
     assert "rangepartitioning" in plan.lower()

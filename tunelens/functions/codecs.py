@@ -114,7 +114,11 @@ def with_decoded(
     ``numbers_as_text`` also take a JSON number as its literal text. The parse runs once
     per row in its own projection; field conversion and extraction follow in later ones.
     """
-    parsed = df.withColumn("_raw", F.from_json(json_object_text(value), _wire_schema(schema), _JSON_OPTIONS))
+    raw = F.from_json(json_object_text(value), _wire_schema(schema), _JSON_OPTIONS)
+    # The parse feeds a one-element explode. Spark moves a filter below a projection by
+    # inlining the projected expressions, which would repeat the parse inside every later
+    # filter on a decoded field; a filter never moves below the generator of its column.
+    parsed = df.select("*", F.explode(F.array(raw)).alias("_raw"))
     fields = []
     for f in schema.fields:
         raw = F.col("_raw")[f.name]
