@@ -1,4 +1,4 @@
-"""Operators over raw player polls: track filtering, features, play events and listens.
+"""Operators over raw player polls: track filtering, features, play events, listens and poll reports.
 
 A poll is one snapshot of a user's player, about every 10 seconds. It shows nothing,
 an episode, an ad or a track; only track polls become plays. A listen is a run of polls
