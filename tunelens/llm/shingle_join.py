@@ -1,9 +1,11 @@
 """Join documents whose word shingles overlap, by grouped prefixes.
 
 Sets are sorted by one order of all shingles, common ones last. Two sets can only be similar
-enough if the first few members of each, their prefixes, share a shingle. Documents with equal
-prefixes and sizes form one group that enters the search once; group pairs that meet at a
-shingle are expanded to their members, whose whole sets are compared.
+enough if the first members of each, their prefixes, share some shingles: prefixes are a
+twentieth of the set longer than needed for one, so similar sets share that many more, which
+sets with only a passage in common do not. Documents with equal prefixes and sizes form one
+group that enters the search once; groups that meet are expanded to their members, whose whole
+sets are compared.
 
 A family of near copies meets at hundreds of shingles, so its pairs are not all compared:
 sets already linked through others are left out. Each shingle first compares one of its sets
@@ -28,7 +30,9 @@ _ROWS_AT_ONCE = 2000
 _SLOT_BITS = 20
 _SEGMENTS = 64
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, 64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_HEAD_ROUNDS = 2
+_HEAD_ROUNDS = 1
+_MORE_SHARED = 20
+_BROADCAST_KEYS = 1_000_000
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -120,7 +124,7 @@ def _profiles(rows: DataFrame, width: int, percent: int, common) -> DataFrame:
             sizes, nodes, families, prefixes = [], [], [], []
             for values in _sets(batch["text"], width, common.value):
                 n = len(values)
-                prefix = values[: n - -(-percent * n // 100) + 1]
+                prefix = values[: n - -(-percent * n // 100) + 1 + n // _MORE_SHARED]
                 family = _identity(np.append(prefix, np.uint64(n))) if n else None
                 sizes.append(n)
                 nodes.append(_identity(values) if n else None)
@@ -139,14 +143,44 @@ def _profiles(rows: DataFrame, width: int, percent: int, common) -> DataFrame:
     return rows.mapInArrow(profile, "key long, n long, node long, family long, prefix array<long>")
 
 
+def _shared_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted distinct (place, family) rows those whose place has several families.
+
+    The first and last row of a partition stay, as their place may go on in another one.
+    """
+    last, kept = None, True
+    for batch in batches:
+        place, family = (batch[c].to_numpy() for c in ("place", "family"))
+        if last is not None:
+            place, family = np.append(last[0], place), np.append(last[1], family)
+        new = np.append(True, (np.diff(place) != 0) | (np.diff(family) != 0))
+        place, family = place[new], family[new]
+        same = np.diff(place) == 0
+        keep = np.append(kept, same) | np.append(same, False)
+        last, kept = (place[-1:], family[-1:]), bool(keep[-1])
+        keep[-1] = False
+        yield pa.RecordBatch.from_arrays([pa.array(place[keep]), pa.array(family[keep])], ["place", "family"])
+    if last is not None:
+        yield pa.RecordBatch.from_arrays([pa.array(last[0]), pa.array(last[1])], ["place", "family"])
+
+
 def _meetings(profiles: DataFrame, sets: DataFrame) -> DataFrame:
-    """Where different sets meet: ``place`` (a shingle or a family), ``node`` and ``n``."""
-    postings = profiles.where("prefix is not null").select(F.explode("prefix").alias("place"), "family")
-    shared = postings.groupBy("place").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
-    met = postings.join(shared.select("place"), "place").distinct()
+    """Where different sets meet: ``place`` (a shingle or a family), ``node``, ``n``, ``weight``.
+
+    ``weight`` is how many shingles the sets share there: one, or for a family the prefix.
+    Rows are dealt by ranges of place and family together, so a place that very many families
+    share spreads over several tasks.
+    """
+    met = (
+        profiles.where("prefix is not null")
+        .select(F.explode("prefix").alias("place"), "family")
+        .repartitionByRange("place", "family")
+        .sortWithinPartitions("place", "family")
+        .mapInArrow(_shared_places, "place long, family long")
+    )
     families = sets.groupBy("family").agg(F.count("*").alias("members")).where("members > 1")
-    within = sets.join(families, "family").select(F.xxhash64("family").alias("place"), "node", "n")
-    return met.join(sets, "family").select("place", "node", "n").union(within)
+    within = sets.join(families, "family").select(F.xxhash64("family").alias("place"), "node", "n", "n")
+    return met.join(sets, "family").select("place", "node", "n", F.lit(1).cast("long").alias("weight")).union(within)
 
 
 def _similar(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -158,8 +192,10 @@ def _similar(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(100 * both >= percent * either).select("a", "b")
 
 
-def _pair(one: str, other: str) -> list[F.Column]:
-    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+def _rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of ``keys``; these are broadcast if they are few enough."""
+    few = keys.limit(_BROADCAST_KEYS + 1).count() <= _BROADCAST_KEYS
+    return rows.join(F.broadcast(keys) if few else keys, "key", "leftsemi")
 
 
 def link_documents(
@@ -192,14 +228,10 @@ def link_documents(
             nodes = pa.array([_identity(x) for x in found], pa.int64())
             yield pa.RecordBatch.from_arrays([nodes, pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["node", "members"])
 
-    compared = sets.join(meetings.select("node").distinct(), "node").select(F.col("first").alias("key"))
-    members = rows.join(compared, "key", "leftsemi").mapInArrow(gather, "node long, members array<long>").checkpoint()
-
     near = (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) & (F.col("label") != F.col("other_label"))
-    links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    labels = components(links)
+    links, labels = None, sets.select("node", F.col("node").alias("label"))
     for round_ in range(_HEAD_ROUNDS + 1):
-        labelled = meetings.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        labelled = meetings.join(labels, "node")
         open_ = labelled.groupBy("place").agg(
             F.min("label").alias("low"),
             F.max("label").alias("high"),
@@ -212,15 +244,23 @@ def link_documents(
             largest = shares.groupBy("place").agg(F.max(F.struct("size", "label"))["label"].alias("largest"))
             other = labelled.join(largest, "place").where("label != largest")
             other = other.select("place", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "label")))
-        pairs = labelled.join(other, "place").where(near).select(*_pair("node", "other_node")).distinct()
-        links = links.union(_similar(pairs, members, percent)).checkpoint()
-        labels = components(links)
-
-    smallest = (
-        sets.join(labels, "node", "left")
-        .withColumn("label", F.coalesce("label", "node"))
-        .select("node", "first", "label")
-    )
+        pairs = (
+            labelled.join(other, "place")
+            .where(near)
+            .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+            .agg(F.sum("weight").alias("shared"), F.min(F.least("n", "other_n")).alias("n"))
+            .where(F.col("shared") > F.floor(F.col("n") / _MORE_SHARED))
+            .select("a", "b")
+            .checkpoint()
+        )
+        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        keys = sets.join(wanted, "node").select(F.col("first").alias("key")).distinct()
+        members = _rows_with(rows, keys).mapInArrow(gather, "node long, members array<long>").dropDuplicates(["node"]).checkpoint()
+        found = _similar(pairs, members, percent)
+        links = (found if links is None else links.union(found)).checkpoint()
+        labels = sets.select("node").join(components(links), "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+    smallest = sets.join(labels, "node").select("node", "first", "label")
     least = smallest.groupBy("label").agg(F.min("first").alias("component_id"))
     return (
         profiles.join(smallest.join(least, "label").select("node", "component_id"), "node", "left")
