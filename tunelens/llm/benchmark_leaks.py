@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.llm.texts import keyed_texts, table_rows, words
+from tunelens.llm.texts import keyed_texts, split_words, table_rows, words
 
 _ROWS_AT_ONCE = 2000
 _STRETCH = 3
@@ -124,10 +124,9 @@ class LeakFinder:
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
         """(place of the text, item id, edits, first word) of each item that a text holds."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string())))
-        found = pc.index_in(split.flatten(), value_set=self.vocabulary)
+        flat, sizes = split_words(texts)
+        found = pc.index_in(flat, value_set=self.vocabulary)
         stream = np.append(pc.fill_null(found, -1).to_numpy(zero_copy_only=False).astype(np.int64), -1)
-        sizes = pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False)
         text_stops = np.cumsum(sizes)
         results: dict[tuple[int, int, int], int] = {}
         for lengths, known in self.groups:

@@ -65,7 +65,8 @@ def _in_key_order(rows: DataFrame, blocks: int) -> DataFrame:
     block before it (that of the first block to the last one), where it sorts last.
     """
     keys = rows.select("key")
-    cuts = sorted(set(keys.approxQuantile("key", [i / blocks for i in range(1, blocks)], 0.2 / blocks)))
+    shares = [i / blocks for i in range(1, blocks)]
+    cuts = sorted(set(keys.approxQuantile("key", shares, 0.2 / blocks))) if shares else []
 
     @F.pandas_udf("int")
     def block(key: pd.Series) -> pd.Series:

@@ -56,20 +56,23 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
 
 def page_lines(page: str) -> list[str]:
     """The lines that a page's blocks leave; those that hold no article text are empty."""
-    lines, inside, linked = [], [], []
+    lines, inside, linked, hidden = [], [], [], []
     skipping, depth, links, articles, at = "", 0, 0, 0, 0
     page = _DROPPED.sub(" ", page)
 
     def end_line() -> None:
-        plain = "".join(inside)
-        lines.append(" ".join(html.unescape("".join(linked)).split()) if plain.strip() else "")
-        inside.clear()
-        linked.clear()
+        text = "".join(linked)
+        if "".join(inside).strip():
+            lines.append(" ".join(html.unescape(text).split()))
+        elif text.strip() or "".join(hidden).strip():
+            lines.append("")
+        for part in (inside, linked, hidden):
+            part.clear()
 
     for tag in _TAG.finditer(page):
-        if not skipping and tag.start() > at:
-            linked.append(page[at : tag.start()])
-            if not links:
+        if tag.start() > at:
+            (hidden if skipping else linked).append(page[at : tag.start()])
+            if not skipping and not links:
                 inside.append(linked[-1])
         at = tag.end()
         closes, name = bool(tag[1]), tag[2].lower()

@@ -19,12 +19,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.llm.components import components
-from tunelens.llm.texts import keyed_texts, table_rows
+from tunelens.llm.texts import keyed_texts, split_words, table_rows
 
 _ROWS_AT_ONCE = 2000
 _SLOT_BITS = 20
@@ -41,9 +40,8 @@ def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
     Words are free of ASCII white space, A-Z lower-cased. A text with fewer words gives one
     hash of all of them, one without words none.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string())))
-    sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False)
-    words = split.flatten().dictionary_encode()
+    flat, sizes = split_words(texts)
+    words = flat.dictionary_encode()
     codes = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False).astype(object))
     stream = codes[words.indices.to_numpy(zero_copy_only=False)] if len(words) else np.empty(0, np.uint64)
     count = max(0, len(stream) - width + 1)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +16,22 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, as :func:`words` has them, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string())))
+    flat, sizes = split.flatten(), pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
+    filled = pc.not_equal(flat, "")
+    if not pc.all(filled, min_count=0).as_py():
+        of = np.repeat(np.arange(len(sizes)), sizes)[filled.to_numpy(zero_copy_only=False)]
+        flat, sizes = flat.filter(filled), np.bincount(of, minlength=len(sizes))
+    return flat, sizes
+
+
 def held_out(key: Column, folds: int) -> Column:
     """Whether a row is kept from training: one fold of its key's CRC-32."""
     return F.crc32(key.cast("string").cast("binary")) % folds == 0
 
 
-def is_held_out(key: object, folds: int) -> bool:
-    """The same rule for a value in Python."""
-    return zlib.crc32(str(key).encode()) % folds == 0
-
-
 def table_rows(batches: Iterable[pa.RecordBatch], at_once: int) -> Iterable[pa.RecordBatch]:
     """The batches cut to at most ``at_once`` rows, so that long texts meet in small numbers.
 
