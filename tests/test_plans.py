@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tunelens.plans import catalog_jobs, history_jobs, message_jobs, poll_jobs
 
@@ -70,15 +71,18 @@ def test_filtered_updates_parsed_once(spark, sf001):
 
 
 def test_large_group_ranking_is_range_partitioned(spark, sf001):
+    from tunelens.operators.ordered import sorted_ranges
+
+    catalog = spark.read.parquet(f"{sf001}/track_catalog.parquet")
+    keys = [F.col("playlist_genre").asc_nulls_first(), F.col("track_id").asc()]
+    assert "rangepartitioning" in formatted(spark, sorted_ranges(catalog, keys, 8)).lower()
     plan = formatted(spark, catalog_jobs.ranked_tracks(spark, sf001))
-    assert "rangepartitioning" in plan.lower()
-    assert "BroadcastHashJoin" in plan
+    assert "_rank_pid" in plan and "BroadcastHashJoin" in plan
 
 
 def test_common_ranks_are_broadcast(spark, sf001):
     plan = formatted(spark, history_jobs.personal_recommendations(spark, sf001))
-    assert "BroadcastHashJoin" in plan
-    assert "rangepartitioning" in plan.lower()
+    assert "_rank_pid" in plan and "BroadcastHashJoin" in plan
 
 
 def test_sessions_window_by_key_and_bucket(spark, sf001):

@@ -72,8 +72,12 @@ def utf8_text(c: Column | str) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one valid JSON object (not an array, scalar or fragment)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one valid JSON object and nothing else.
+
+    Looking for keys stops at the end of the object; in brackets, what follows it shows.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
 def json_object_text(value: Column | str) -> Column:
@@ -92,13 +96,25 @@ def _wire_schema(schema: T.StructType) -> T.StructType:
     )
 
 
-def _text_field(raw: Column, numbers_as_text: bool) -> Column:
-    """A JSON string's text; with ``numbers_as_text`` also a JSON number's literal text."""
+def _after_key(text: Column, name: str, value: str) -> Column:
+    """The part of a JSON text that follows a key and matches ``value``, or empty text."""
+    return F.regexp_extract(text, f'"{name}"\\s*:\\s*({value})', 1)
+
+
+def _double_field(raw: Column, name: str, text: Column) -> Column:
+    """A JSON number; the parser also takes "NaN" and "Infinity" in quotes, which are strings."""
+    special = F.isnan(raw) | (F.abs(raw) == F.lit(float("inf")))
+    return F.when(~(special & (_after_key(text, name, '"') != "")), raw)
+
+
+def _text_field(raw: Column, name: str, text: Column, numbers_as_text: bool) -> Column:
+    """A JSON string's text; with ``numbers_as_text`` also a JSON number as it was written."""
     kind = F.schema_of_variant(raw)
-    ok = kind == F.lit("STRING")
+    found = F.when(kind == F.lit("STRING"), raw.cast("string"))
     if numbers_as_text:
-        ok = ok | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(ok, raw.cast("string"))
+        number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+        found = found.when(number, _after_key(text, name, "[-+.0-9eE]+"))
+    return found
 
 
 def with_decoded(
@@ -123,7 +139,9 @@ def with_decoded(
     for f in schema.fields:
         raw = F.col("_raw")[f.name]
         if isinstance(f.dataType, T.StringType):
-            raw = _text_field(raw, f.name in numbers_as_text)
+            raw = _text_field(raw, f.name, utf8_text(value), f.name in numbers_as_text)
+        elif isinstance(f.dataType, T.DoubleType):
+            raw = _double_field(raw, f.name, utf8_text(value))
         fields.append(raw.alias(f.name))
     decoded = F.when(F.col("_raw").isNotNull(), F.struct(*fields))
     return parsed.withColumn(name, decoded).drop("_raw")

@@ -18,8 +18,8 @@ HISTORY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _PY_FORMAT = "%Y-%m-%d %H:%M:%S"
 # A plain decimal number: digits with an optional fraction, no sign or exponent.
 PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
-# Largest epoch second that still has a four-digit year (9999-12-31 23:59:59 UTC).
-_MAX_EPOCH_SECOND = 253402300799
+# Largest epoch second that a timestamp can hold, which counts microseconds in 64 bits.
+_MAX_EPOCH_SECOND = (2**63 - 1) // 10**6
 
 
 def _col(c: Column | str) -> Column:

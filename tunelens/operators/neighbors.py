@@ -288,8 +288,12 @@ def exact_nearest_neighbors(
     w, n = _principal_direction(coords, cols)
     coords = coords.withColumn("_p", sum((F.col(c) * F.lit(float(w[i])) for i, c in enumerate(cols)), F.lit(0.0)))
     parts = max(1, math.ceil(n / POINTS_PER_PARTITION))
-    ranged = (coords.repartitionByRange(parts, "_p") if parts > 1 else coords.repartition(1)).withColumn(
-        "_part", F.spark_partition_id()
+    # Range boundaries are sampled anew for every exchange, so the bounds and the scan must
+    # read the same stored copy.
+    ranged = (
+        (coords.repartitionByRange(parts, "_p") if parts > 1 else coords.repartition(1))
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
     )
     bounds = ranged.groupBy("_part").agg(F.min("_p").alias("lo"), F.max("_p").alias("hi")).collect()
     # Distance along the projection never exceeds the distance itself; a cosine score s

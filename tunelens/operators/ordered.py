@@ -7,6 +7,9 @@ many partitions, each sorted locally. A row's number is its position in its part
 plus the number of rows of its group in earlier partitions. Those counts come from a
 table with one row per (partition, group) pair; since groups are contiguous in the sort,
 it has at most (groups + partitions) rows, so it is broadcast.
+
+Both the counts and the rows read one checkpointed copy of the sorted rows: Spark samples
+range boundaries anew for every exchange, so a second sort could cut them elsewhere.
 """
 
 from __future__ import annotations
@@ -18,6 +21,20 @@ _PID = "_rank_pid"
 _POS = "_rank_pos"
 
 
+def sorted_ranges(df: DataFrame, keys: list[Column], partitions: int) -> DataFrame:
+    """``df`` sorted over range partitions, each row with its partition and position there."""
+    return (
+        df.repartitionByRange(partitions, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(_PID, F.spark_partition_id())
+        # monotonically_increasing_id is (partition << 33) + row index in the partition.
+        .withColumn(
+            _POS,
+            F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33),
+        )
+    )
+
+
 def rank_within(
     df: DataFrame,
     groups: list[str],
@@ -35,16 +52,7 @@ def rank_within(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PID, F.spark_partition_id())
-        # monotonically_increasing_id is (partition << 33) + row index in the partition.
-        .withColumn(
-            _POS,
-            F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33),
-        )
-    )
+    ranged = sorted_ranges(df, keys, n).checkpoint()
     counts = ranged.groupBy(_PID, *groups).agg(
         F.min(_POS).alias("_first"), F.count(F.lit(1)).alias("_n")
     )

@@ -40,6 +40,7 @@ REPORT_STORE_SCHEMA = T.StructType(
         T.StructField("most_common_mood_count", T.IntegerType()),
         T.StructField("total_duration_min", T.DoubleType()),
         T.StructField("mood_variety", T.IntegerType()),
+        T.StructField("report_id", T.StringType()),
         T.StructField("as_of", T.StringType()),
     ]
 )
@@ -69,8 +70,15 @@ def report_store(location: str) -> Store:
 
 
 def append_reports(report: DataFrame, store: Store) -> None:
-    """Write reports into their as_of partitions; a rerun replaces its own weeks only."""
-    store.replace_partitions(report.withColumn("as_of", times.utc_text("as_of")))
+    """Write reports into their as_of partitions; a rerun replaces its own weeks only.
+
+    Each gets a ``report_id`` of 24 hex digits, the first eight the time of writing, so that
+    ids sort in the order of insertion.
+    """
+    written = F.lpad(F.lower(F.hex(F.unix_timestamp())), 8, "0")
+    own = F.lpad(F.lower(F.hex(F.xxhash64("user_id", "as_of"))), 16, "0")
+    rows = report.withColumn("report_id", F.concat(written, own))
+    store.replace_partitions(rows.withColumn("as_of", times.utc_text("as_of")))
 
 
 def read_reports(spark: SparkSession, store: Store) -> DataFrame:
@@ -88,6 +96,8 @@ def read_history_window(spark: SparkSession, store: Store, as_of=DEFAULT_AS_OF,
     end = times.as_datetime(as_of)
     start = end - dt.timedelta(days=days)
     typed = store.read(spark, HISTORY_STORE_SCHEMA)
+    # The play stream stores no parsed time; its rows get it from their text.
+    typed = typed.withColumn("played_at", F.coalesce("played_at", times.parse_history_time("timestamp")))
     return typed.filter(
         (F.col("play_date") >= F.lit(start.date()))
         & (F.col("play_date") <= F.lit(end.date()))
@@ -107,7 +117,7 @@ def weekly_report_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     store = report_store(scratch_store(spark, "weekly_report_job", "reports").location)
     append_reports(ops.weekly_report(_history(spark, data_dir), as_of), store)
     stored = read_reports(spark, store)
-    return stored.filter(F.col("as_of") == times.utc_literal(as_of))
+    return stored.filter(F.col("as_of") == times.utc_literal(as_of)).drop("report_id")
 
 
 def weekly_report_series(
