@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.llm.texts import stored
+
 
 def components(links: DataFrame) -> DataFrame:
     """The nodes of ``links`` (columns ``a`` and ``b``) with the ``label`` of their component.
 
     In each round a node joins the neighbour that a hash puts lowest, if that is lower than
-    itself; links then lead between what is left. Joins are merged, not broadcast: with many small
-    rounds the driver would otherwise hold a table for each. A node that is not lowest among its
-    neighbours vanishes, so the number of rounds grows with the logarithm of the nodes.
+    itself; links then lead between what is left. A node that is not lowest among its neighbours
+    vanishes, so the number of rounds grows with the logarithm of the nodes.
     """
-    edges = links.where("a != b").select("a", "b").distinct().checkpoint()
+    edges = stored(links.where("a != b").select("a", "b").distinct())
     labels = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct().withColumn("label", F.col("node"))
     salt = 0
     while not edges.isEmpty():
@@ -24,18 +25,16 @@ def components(links: DataFrame) -> DataFrame:
             return F.struct(F.xxhash64(F.lit(salt), column), F.col(column).alias("node"))
 
         both = edges.union(edges.select("b", "a"))
-        joins = (
+        joins = stored(
             both.groupBy("a")
             .agg(F.min(rank("b")).alias("low"))
             .where(F.col("low") < rank("a"))
             .select(F.col("a").alias("label"), F.col("low.node").alias("joins"))
-            .checkpoint()
-            .hint("merge")
         )
-        labels = labels.join(joins, "label", "left").select("node", F.coalesce("joins", "label").alias("label")).checkpoint()
+        labels = stored(labels.join(joins, "label", "left").select("node", F.coalesce("joins", "label").alias("label")))
         for end in ("a", "b"):
-            moved = joins.select(F.col("label").alias(end), F.col("joins")).hint("merge")
+            moved = joins.select(F.col("label").alias(end), F.col("joins"))
             rest = "b" if end == "a" else "a"
             edges = edges.join(moved, end, "left").select(F.coalesce("joins", end).alias(end), rest)
-        edges = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+        edges = stored(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return labels

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.llm.components import components
-from tunelens.llm.texts import keyed_texts, split_words, table_rows
+from tunelens.llm.texts import keyed_texts, split_words, stored, table_rows
 
 _ROWS_AT_ONCE = 2000
 _SLOT_BITS = 20
@@ -211,14 +211,13 @@ def link_documents(
     spark = docs.sparkSession
     rows = keyed_texts(docs, key, text).withColumn("key", F.col("key").cast("long"))
     common = spark.sparkContext.broadcast(_commonness(rows, width))
-    profiles = _profiles(rows, width, percent, common).checkpoint()
-    sets = (
+    profiles = stored(_profiles(rows, width, percent, common))
+    sets = stored(
         profiles.where("n > 0")
         .groupBy("node")
         .agg(F.min("key").alias("first"), F.min("n").alias("n"), F.min("family").alias("family"))
-        .checkpoint()
     )
-    meetings = _meetings(profiles, sets).checkpoint()
+    meetings = stored(_meetings(profiles, sets))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in table_rows(batches, _ROWS_AT_ONCE):
@@ -242,20 +241,19 @@ def link_documents(
             largest = shares.groupBy("place").agg(F.max(F.struct("size", "label"))["label"].alias("largest"))
             other = labelled.join(largest, "place").where("label != largest")
             other = other.select("place", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "label")))
-        pairs = (
+        pairs = stored(
             labelled.join(other, "place")
             .where(near)
             .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
             .agg(F.sum("weight").alias("shared"), F.min(F.least("n", "other_n")).alias("n"))
             .where(F.col("shared") > F.floor(F.col("n") / _MORE_SHARED))
             .select("a", "b")
-            .checkpoint()
         )
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         keys = sets.join(wanted, "node").select(F.col("first").alias("key")).distinct()
-        members = _rows_with(rows, keys).mapInArrow(gather, "node long, members array<long>").dropDuplicates(["node"]).checkpoint()
+        members = stored(_rows_with(rows, keys).mapInArrow(gather, "node long, members array<long>").dropDuplicates(["node"]))
         found = _similar(pairs, members, percent)
-        links = (found if links is None else links.union(found)).checkpoint()
+        links = stored(found if links is None else links.union(found))
         labels = sets.select("node").join(components(links), "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
     smallest = sets.join(labels, "node").select("node", "first", "label")

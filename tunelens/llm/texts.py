@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.session import run_dir
+
 
 def words(text: str | None) -> list[bytes]:
     """The words of a text in UTF-8: runs free of ASCII white space, A-Z lower-cased."""
@@ -45,3 +47,14 @@ def table_rows(batches: Iterable[pa.RecordBatch], at_once: int) -> Iterable[pa.R
 def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Only the key and the text (NULL: empty), under fixed names."""
     return docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read again.
+
+    Unlike ``checkpoint()`` this also forgets what Spark has derived about the columns, which
+    multiplies from round to round in iterative jobs until the driver runs out of memory.
+    """
+    path = run_dir(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
