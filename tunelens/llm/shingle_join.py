@@ -29,7 +29,7 @@ _ROWS_AT_ONCE = 2000
 _SLOT_BITS = 20
 _SEGMENTS = 64
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, 64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_HEAD_ROUNDS = 1
+_HEAD_ROUNDS = 3
 _MORE_SHARED = 20
 _BROADCAST_KEYS = 1_000_000
 
