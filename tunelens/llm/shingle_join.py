@@ -9,7 +9,9 @@ sets are compared.
 
 A family of near copies meets at hundreds of shingles, so its pairs are not all compared:
 sets already linked through others are left out. Each shingle first compares one of its sets
-with all others; what is not linked after that is compared in full.
+with all others; what is not linked after that is compared in full. Each set carries a bit per
+slot of its hashes, on for an odd number of members: sets that differ in more bits than similar
+ones can differ in members are told apart where they meet, before any pair is shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.llm.components import components
@@ -29,7 +31,7 @@ _ROWS_AT_ONCE = 2000
 _SLOT_BITS = 20
 _SEGMENTS = 64
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, 64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_HEAD_ROUNDS = 3
+_SKETCH = [f"bits_{place}" for place in range(8)]
 _MORE_SHARED = 20
 _BROADCAST_KEYS = 1_000_000
 
@@ -110,8 +112,15 @@ def _identity(values: np.ndarray) -> int:
     return int(_mix(_mix(values + place * _FACTORS[0]).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
+def _parities(values: np.ndarray) -> np.ndarray:
+    """One bit per slot of the hashes: whether an odd number of the set's members fall into it."""
+    slots = 64 * len(_SKETCH)
+    counts = np.bincount((values % np.uint64(slots)).view(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _profiles(rows: DataFrame, width: int, percent: int, common) -> DataFrame:
-    """For each row: set size ``n``, ``node`` (the set), ``family`` (prefix and size), ``prefix``.
+    """For each row: set size ``n``, ``node`` (the set), its parities, ``family`` (prefix and size), ``prefix``.
 
     A task gives a family's prefix once only, so copies do not enter the search again.
     """
@@ -119,13 +128,14 @@ def _profiles(rows: DataFrame, width: int, percent: int, common) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in table_rows(batches, _ROWS_AT_ONCE):
-            sizes, nodes, families, prefixes = [], [], [], []
+            sizes, nodes, parities, families, prefixes = [], [], [], [], []
             for values in _sets(batch["text"], width, common.value):
                 n = len(values)
                 prefix = values[: n - -(-percent * n // 100) + 1 + n // _MORE_SHARED]
                 family = _identity(np.append(prefix, np.uint64(n))) if n else None
                 sizes.append(n)
                 nodes.append(_identity(values) if n else None)
+                parities.append(_parities(values))
                 families.append(family)
                 prefixes.append(None if family is None or family in seen else prefix.view(np.int64))
                 seen.add(family)
@@ -133,12 +143,14 @@ def _profiles(rows: DataFrame, width: int, percent: int, common) -> DataFrame:
                 batch["key"],
                 pa.array(sizes, pa.int64()),
                 pa.array(nodes, pa.int64()),
+                *(pa.array(column) for column in np.array(parities).reshape(-1, len(_SKETCH)).T.copy()),
                 pa.array(families, pa.int64()),
                 pa.array(prefixes, pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "node", "family", "prefix"])
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "node", *_SKETCH, "family", "prefix"])
 
-    return rows.mapInArrow(profile, "key long, n long, node long, family long, prefix array<long>")
+    bits = ", ".join(f"{column} long" for column in _SKETCH)
+    return rows.mapInArrow(profile, f"key long, n long, node long, {bits}, family long, prefix array<long>")
 
 
 def _shared_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,6 +181,7 @@ def _meetings(profiles: DataFrame, sets: DataFrame) -> DataFrame:
     Rows are dealt by ranges of place and family together, so a place that very many families
     share spreads over several tasks.
     """
+    sets = sets.select("family", "node", "n")
     met = (
         profiles.where("prefix is not null")
         .select(F.explode("prefix").alias("place"), "family")
@@ -181,6 +194,13 @@ def _meetings(profiles: DataFrame, sets: DataFrame) -> DataFrame:
     return met.join(sets, "family").select("place", "node", "n", F.lit(1).cast("long").alias("weight")).union(within)
 
 
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sizes and parities of two sets leave room for enough overlap."""
+    differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in _SKETCH), F.lit(0))
+    sizes = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+    return sizes & ((100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("other_n")))
+
+
 def _similar(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets overlap enough."""
     one = members.select(F.col("node").alias("a"), F.col("members").alias("of_a"))
@@ -215,7 +235,7 @@ def link_documents(
     sets = stored(
         profiles.where("n > 0")
         .groupBy("node")
-        .agg(F.min("key").alias("first"), F.min("n").alias("n"), F.min("family").alias("family"))
+        .agg(F.min("key").alias("first"), *(F.min(c).alias(c) for c in ("n", "family", *_SKETCH)))
     )
     meetings = stored(_meetings(profiles, sets))
 
@@ -225,25 +245,24 @@ def link_documents(
             nodes = pa.array([_identity(x) for x in found], pa.int64())
             yield pa.RecordBatch.from_arrays([nodes, pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["node", "members"])
 
-    near = (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) & (F.col("label") != F.col("other_label"))
-    links, labels = None, sets.select("node", F.col("node").alias("label"))
-    for round_ in range(_HEAD_ROUNDS + 1):
+    apart = _may_be_similar(percent) & (F.col("label") != F.col("other_label"))
+    carried = ("node", "n", "label", *_SKETCH)
+    links, labels = None, sets.select("node", F.col("node").alias("label"), *_SKETCH)
+    for one_per_place in (True, False):
         labelled = meetings.join(labels, "node")
-        open_ = labelled.groupBy("place").agg(
-            F.min("label").alias("low"),
-            F.max("label").alias("high"),
-            F.min(F.struct(F.xxhash64(F.lit(round_), "node"), "node", "n", "label")).alias("head"),
-        ).where("low < high")
-        if round_ < _HEAD_ROUNDS:
-            other = open_.select("place", *(F.col(f"head.{c}").alias(f"other_{c}") for c in ("node", "n", "label")))
+        if one_per_place:
+            heads = labelled.groupBy("place").agg(
+                F.min("label").alias("low"), F.max("label").alias("high"), F.min(F.struct(F.xxhash64("node"), *carried)).alias("head")
+            )
+            other = heads.where("low < high").select("place", *(F.col(f"head.{c}").alias(f"other_{c}") for c in carried))
         else:
-            shares = labelled.join(open_.select("place"), "place").groupBy("place", "label").agg(F.count("*").alias("size"))
+            shares = labelled.groupBy("place", "label").agg(F.count("*").alias("size"))
             largest = shares.groupBy("place").agg(F.max(F.struct("size", "label"))["label"].alias("largest"))
             other = labelled.join(largest, "place").where("label != largest")
-            other = other.select("place", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "label")))
+            other = other.select("place", *(F.col(c).alias(f"other_{c}") for c in carried))
         pairs = stored(
             labelled.join(other, "place")
-            .where(near)
+            .where(apart)
             .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
             .agg(F.sum("weight").alias("shared"), F.min(F.least("n", "other_n")).alias("n"))
             .where(F.col("shared") > F.floor(F.col("n") / _MORE_SHARED))
@@ -254,7 +273,7 @@ def link_documents(
         members = stored(_rows_with(rows, keys).mapInArrow(gather, "node long, members array<long>").dropDuplicates(["node"]))
         found = _similar(pairs, members, percent)
         links = stored(found if links is None else links.union(found))
-        labels = sets.select("node").join(components(links), "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+        labels = sets.join(components(links), "node", "left").select("node", F.coalesce("label", "node").alias("label"), *_SKETCH)
 
     smallest = sets.join(labels, "node").select("node", "first", "label")
     least = smallest.groupBy("label").agg(F.min("first").alias("component_id"))
