@@ -194,9 +194,9 @@ def _meetings(profiles: DataFrame, sets: DataFrame) -> DataFrame:
     return met.join(sets, "family").select("place", "node", "n", F.lit(1).cast("long").alias("weight")).union(within)
 
 
-def _may_be_similar(percent: int) -> Column:
-    """Whether the sizes and parities of two sets leave room for enough overlap."""
-    differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in _SKETCH), F.lit(0))
+def _may_be_similar(percent: int, parities: list[str]) -> Column:
+    """Whether the sizes and ``parities`` of two sets leave room for enough overlap."""
+    differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in parities), F.lit(0))
     sizes = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
     return sizes & ((100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("other_n")))
 
@@ -245,10 +245,10 @@ def link_documents(
             nodes = pa.array([_identity(x) for x in found], pa.int64())
             yield pa.RecordBatch.from_arrays([nodes, pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["node", "members"])
 
-    apart = _may_be_similar(percent) & (F.col("label") != F.col("other_label"))
-    carried = ("node", "n", "label", *_SKETCH)
     links, labels = None, sets.select("node", F.col("node").alias("label"), *_SKETCH)
     for one_per_place in (True, False):
+        parities = [] if one_per_place else _SKETCH  # not worth their shuffle where few sets meet
+        carried = ("node", "n", "label", *parities)
         labelled = meetings.join(labels, "node")
         if one_per_place:
             heads = labelled.groupBy("place").agg(
@@ -262,7 +262,7 @@ def link_documents(
             other = other.select("place", *(F.col(c).alias(f"other_{c}") for c in carried))
         pairs = stored(
             labelled.join(other, "place")
-            .where(apart)
+            .where((F.col("label") != F.col("other_label")) & _may_be_similar(percent, parities))
             .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
             .agg(F.sum("weight").alias("shared"), F.min(F.least("n", "other_n")).alias("n"))
             .where(F.col("shared") > F.floor(F.col("n") / _MORE_SHARED))
