@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import frame, odd_texts
 from tunelens.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_texts, parse_ranks, with_token_ids
-from tunelens.llm.token_files import read_checksums, tokenize, write_token_files
+from tunelens.llm.token_files import read_checksums, write_token_files
 
 
 @pytest.fixture(scope="module")
@@ -57,8 +57,7 @@ def test_a_merge_that_opens_a_lower_rank():
 def test_token_files_hold_every_id_in_key_order(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
-        tokens = tokenize(frame(spark, odd_texts()), file.read())
-    write_token_files(tokens, str(tmp_path / "tokens"), 3)
+        write_token_files(frame(spark, odd_texts()), file.read(), str(tmp_path / "tokens"), 3)
     rows = {r["doc_id"]: r for r in read_checksums(spark, str(tmp_path / "tokens")).collect()}
     tokenizer, start = Tokenizer.from_file(path), 0
     for key, text in sorted(odd_texts().items()):

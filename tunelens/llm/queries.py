@@ -49,9 +49,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize the documents into files under the checkpoint folder and check what they hold."""
     tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizer_dir).decode()
-    tokens = token_files.tokenize(_table(spark, data_dir, "documents"), tokenizer)
     path = f"{spark.sparkContext.getCheckpointDir()}/tokens-{uuid.uuid4().hex}"
-    token_files.write_token_files(tokens, path, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    token_files.write_token_files(_table(spark, data_dir, "documents"), tokenizer, path, shards)
     return token_files.read_checksums(spark, path)
 
 

@@ -64,16 +64,23 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = 1, key: str = "
 
 
 def write_token_files(
-    tokens: DataFrame,
+    docs: DataFrame,
+    tokenizer_json: str,
     path: str,
     shards: int,
     key: str = "doc_id",
+    text: str = "text",
+    end_id: int = 1,
     row_group_bytes: int = 64 << 20,
     page_bytes: int = 1 << 20,
 ) -> None:
-    """Write tokenized documents in key order as ``shards`` files of about equal size."""
+    """Tokenize documents and write them in key order as ``shards`` files of about as many rows.
+
+    Texts are dealt to their shards first: finding the ranges runs all steps before it twice.
+    """
+    dealt = docs.select(key, text).repartitionByRange(shards, key)
     (
-        tokens.repartitionByRange(shards, key)
+        tokenize(dealt, tokenizer_json, end_id, key, text)
         .sortWithinPartitions(key, "n_tokens")
         .withColumn("shard", F.spark_partition_id())
         .write.option("parquet.writer.version", "v2")
