@@ -1,15 +1,9 @@
 """Find benchmark items in documents, also with some words changed, added or left out.
 
-The random-walk embedding of Chakraborty, Goldenberg and Koucky copies a word sequence into a
-longer one, repeating each word a random number of times that depends on the word and the
-step alone. Sequences a few edits apart soon walk in step again, so their copies differ in few
-places, and a handful of sampled places agree for most of them. Windows as long as an item
-whose samples agree with the item's in one of several repetitions are candidates; the edit
-distance in words decides.
-
-Windows are embedded only where a match can start: within ``k`` edits, one of an item's first
-``k + 1`` words begins the match, and all but ``k`` words of a window from there are words of
-items of about its length.
+An item that may have ``k`` of its words edited is cut into ``k + 1`` pieces. An edit touches one
+piece at most, so every copy within the budget holds at least one piece unchanged. Places where
+a document has a piece are candidates, and the edit distance in words around them decides. No
+copy within the budget is missed, however long the item is and whatever the edits are.
 """
 
 from __future__ import annotations
@@ -24,128 +18,113 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.llm.key_index import KeyIndex
 from tunelens.llm.texts import keyed_texts, split_words, table_rows, words
 
 _ROWS_AT_ONCE = 2000
-_STRETCH = 3
-_LENGTHS_AT_ONCE = 8
+_PLACES_AT_ONCE = 1_000_000
+_CELLS_AT_ONCE = 1_000_000
 _PRIME = 1_000_003
 
 
-def edits_from(item: np.ndarray, words: list[int], most: int) -> int:
-    """The least edit distance between ``item`` and any beginning of ``words``, or ``most + 1``."""
-    row = list(range(len(words) + 1))
-    for i, word in enumerate(item.tolist(), 1):
-        low, high = max(1, i - most), min(len(words), i + most)
-        new = [most + 1] * (len(words) + 1)
-        new[0] = i
-        for j in range(low, high + 1):
-            new[j] = min(row[j - 1] + (word != words[j - 1]), row[j] + 1, new[j - 1] + 1)
-        if min(new[low - 1 : high + 1]) > most:
-            return most + 1
-        row = new
-    return min(min(row), most + 1)
+def _sequence_keys(stream: np.ndarray, size: int) -> np.ndarray:
+    """A number for the ``size`` words from each place on; equal words have equal numbers."""
+    keys = np.zeros(max(0, len(stream) - size + 1), np.int64)
+    for offset in range(size):
+        keys = keys * _PRIME + stream[offset : offset + len(keys)] + 2
+    return keys.view(np.uint64)
+
+
+def edits_from(items: np.ndarray, regions: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each region holds the item in the same row with at most ``most`` edits.
+
+    Returns the rows that do and, for each place of their regions, the least edit distance
+    between the item and any words from that place on.
+    """
+    rows, items, regions = np.arange(len(items)), items[:, ::-1], regions[:, ::-1]
+    steps = np.arange(regions.shape[1] + 1, dtype=np.int32)
+    costs = np.zeros((len(rows), len(steps)), np.int32)
+    for i in range(items.shape[1]):
+        new = costs + 1
+        np.minimum(new[:, 1:], costs[:, :-1] + (regions != items[:, i : i + 1]), out=new[:, 1:])
+        costs = np.minimum.accumulate(new - steps, axis=1) + steps
+        near = costs.min(axis=1) <= most
+        if not near.all():
+            rows, items, regions, costs = rows[near], items[near], regions[near], costs[near]
+    return rows, costs[:, :0:-1]
 
 
 class LeakFinder:
     """Searches texts for items given as ``{item id: text}``.
 
-    ``edit_share`` of an item's words may be edited. Items under ``least_words`` words are
-    ignored, as ordinary text would hold them. ``samples`` places of the embedding are compared
-    in each of ``repetitions``.
+    ``edit_share`` (below 1) of an item's words may be edited. Items under ``least_words`` words
+    are ignored, as ordinary text would hold them.
     """
 
-    def __init__(
-        self,
-        items: dict[int, str | None],
-        edit_share: float = 0.2,
-        least_words: int = 8,
-        repetitions: int = 20,
-        samples: int = 4,
-    ) -> None:
+    def __init__(self, items: dict[int, str | None], edit_share: float = 0.2, least_words: int = 8) -> None:
         split = {item: words(text) for item, text in items.items()}
         split = {item: found for item, found in split.items() if len(found) >= least_words}
         vocabulary = sorted({word for found in split.values() for word in found})
         number = {word: place for place, word in enumerate(vocabulary)}
         self.vocabulary = pa.array([w.decode("utf-8", "replace") for w in vocabulary], pa.large_string())
-        self.items = {item: np.array([number[w] for w in found]) for item, found in split.items()}
-        self.edits = {n: int(n * edit_share) for n in sorted({len(x) for x in split.values()})}
-        self.repetitions, self.samples = repetitions, samples
-        longest = _STRETCH * max(self.edits, default=0)
-        random = np.random.default_rng(7)
-        self.moves = random.integers(0, 2, (repetitions, longest, len(vocabulary) + 1), np.uint8)
-        self.sampled = {
-            n: [set(random.choice(2 * n, samples, replace=False).tolist()) for _ in range(repetitions)] for n in self.edits
-        }
-        self.tables, lengths, every = {}, list(self.edits), np.arange(len(vocabulary) + 1)
-        self.groups = [
-            (group, np.isin(every, np.concatenate([x for x in self.items.values() if len(x) in group])))
-            for group in (lengths[i : i + _LENGTHS_AT_ONCE] for i in range(0, len(lengths), _LENGTHS_AT_ONCE))
-        ]
-        for n in lengths:
-            own = [(item, x) for item, x in self.items.items() if len(x) == n]
-            stream = np.concatenate([x for _, x in own])
-            starts = np.arange(len(own)) * n
-            self.tables[n] = (
-                [item for item, _ in own],
-                np.isin(every, np.concatenate([x[: self.edits[n] + 1] for _, x in own])),
-                [self._signatures(stream, starts, starts + n, n, r) for r in range(repetitions)],
-            )
-
-    def _signatures(self, stream: np.ndarray, starts: np.ndarray, stops: np.ndarray, n: int, repetition: int) -> np.ndarray:
-        """The sampled places of the embedding of each window, as one number.
-
-        Past its end a window reads as an endless word of its own (-1).
-        """
-        at, signature = starts.copy(), np.zeros(len(starts), np.int64)
-        sampled, moves = self.sampled[n][repetition], self.moves[repetition]
-        for step in range(max(sampled) + 1):
-            word = np.where(at < stops, stream[np.minimum(at, len(stream) - 1)], -1)
-            if step in sampled:
-                signature = signature * _PRIME + word + 2
-            at += moves[step][word]
-        return signature
-
-    def _verify(self, stream: np.ndarray, starts: np.ndarray, ends: np.ndarray, text_of: np.ndarray, n: int, results: dict) -> None:
-        """Add the edits from (text, item, start) for windows whose samples agree with an item's."""
-        (items, _, signatures), edits = self.tables[n], self.edits[n]
-        for repetition in range(self.repetitions):
-            order = np.argsort(signatures[repetition], kind="stable")
-            ranked = signatures[repetition][order]
-            own = self._signatures(stream, starts, np.minimum(starts + n, ends), n, repetition)
-            first, last = np.searchsorted(ranked, own, "left"), np.searchsorted(ranked, own, "right")
-            for hit in np.flatnonzero(last > first).tolist():
-                start = int(starts[hit])
-                for place in order[first[hit] : last[hit]].tolist():
-                    key = int(text_of[hit]), items[place], start
-                    if key not in results:
-                        window = stream[start : min(start + n + edits, int(ends[hit]))].tolist()
-                        results[key] = edits_from(self.items[items[place]], window, edits)
+        self.ids = list(split)
+        self.items = [np.array([number[w] for w in found]) for found in split.values()]
+        self.sizes = np.array([len(x) for x in self.items], np.int64)
+        self.edits = np.array([int(len(x) * edit_share) for x in self.items], np.int64)
+        self.pieces = {}
+        piece_sizes = self.sizes // (self.edits + 1)
+        for size in np.unique(piece_sizes).tolist():
+            own = np.flatnonzero(piece_sizes == size)
+            of = np.repeat(own, self.edits[own] + 1)
+            offsets = np.concatenate([np.arange(self.edits[item] + 1) * size for item in own])
+            keys = np.concatenate([_sequence_keys(self.items[item], size)[:: size][: self.edits[item] + 1] for item in own])
+            order = np.argsort(keys, kind="stable")
+            distinct, first, times = np.unique(keys[order], return_index=True, return_counts=True)
+            self.pieces[size] = KeyIndex(distinct), first, times, of[order], offsets[order]
+
+    def _candidates(self, stream: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Distinct rows of text, item and stretch: where an item may start, in steps of its edits."""
+        found = [np.zeros((0, 3), np.int64)]
+        for size, (index, first, times, of, offsets) in self.pieces.items():
+            piece = index.find(_sequence_keys(stream, size))
+            places = np.flatnonzero(piece >= 0)
+            piece = piece[places]
+            sums = np.cumsum(times[piece])
+            cuts = np.searchsorted(sums, np.arange(_PLACES_AT_ONCE, sums[-1] if len(sums) else 0, _PLACES_AT_ONCE))
+            for own, at in zip(np.split(piece, cuts), np.split(places, cuts), strict=True):
+                n = times[own]
+                entry = np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                item, at = of[entry], np.repeat(at, n)
+                stretch = (at - offsets[entry]) // (self.edits[item] + 1)
+                found.append(np.unique(np.stack([np.searchsorted(stops, at, "right"), item, stretch], 1), axis=0))
+        return np.unique(np.concatenate(found), axis=0)
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
         """(place of the text, item id, edits, first word) of each item that a text holds."""
         flat, sizes = split_words(texts)
         found = pc.index_in(flat, value_set=self.vocabulary)
-        stream = np.append(pc.fill_null(found, -1).to_numpy(zero_copy_only=False).astype(np.int64), -1)
-        text_stops = np.cumsum(sizes)
-        results: dict[tuple[int, int, int], int] = {}
-        for lengths, known in self.groups:
-            sums = np.concatenate([[0], np.cumsum(known[stream], dtype=np.int32)])
-            places = np.flatnonzero(known[stream])
-            least = lengths[0] - self.edits[lengths[0]]
-            places = places[sums[np.minimum(places + lengths[-1], len(stream))] - sums[places] >= least]
-            for n in lengths:
-                starts = places[self.tables[n][1][stream[places]]]
-                starts = starts[sums[np.minimum(starts + n, len(stream))] - sums[starts] >= n - self.edits[n]]
-                if len(starts):
-                    text_of = np.searchsorted(text_stops, starts, "right")
-                    self._verify(stream, starts, text_stops[text_of], text_of, n, results)
+        stream = pc.fill_null(found, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        stops = np.cumsum(sizes)
+        candidates = self._candidates(stream, stops)
+        lengths = self.sizes[candidates[:, 1]]
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for (text, item, start), distance in results.items():
-            if distance <= self.edits[len(self.items[item])]:
-                offset = start - int(text_stops[text] - sizes[text])
-                best[text, item] = min(best.get((text, item), (distance, offset)), (distance, offset))
-        return [(text, item, *where) for (text, item), where in sorted(best.items())]
+        for n in np.unique(lengths).tolist():
+            own = candidates[lengths == n]
+            edits = int(self.edits[own[0, 1]])
+            width = n + 3 * edits
+            for part in np.array_split(own, -(-len(own) * width // _CELLS_AT_ONCE)):
+                text, item = part[:, 0], part[:, 1]
+                places = (part[:, 2] * (edits + 1) - edits)[:, None] + np.arange(width)
+                inside = (places >= (stops - sizes)[text][:, None]) & (places < stops[text][:, None])
+                regions = np.where(inside, stream[np.where(inside, places, 0)], -1)
+                rows, costs = edits_from(np.stack([self.items[i] for i in item]), regions, edits)
+                for row, cost in zip(rows.tolist(), costs, strict=True):
+                    # Some best copy starts with a word of the item: one before it would be an edit for nothing.
+                    starts = (cost == cost.min()) & np.isin(regions[row], self.items[item[row]][: edits + 1])
+                    start = int(places[row, np.argmax(starts)] - (stops - sizes)[text[row]])
+                    key = int(text[row]), int(item[row])
+                    best[key] = min(best.get(key, (n, 0)), (int(cost.min()), start))
+        return [(text, self.ids[item], *where) for (text, item), where in sorted(best.items())]
 
 
 def _finders(benchmark: DataFrame, key: str, text: str, words_at_once: int, **options) -> list[LeakFinder]:
