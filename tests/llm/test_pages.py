@@ -1,6 +1,8 @@
 """URL rules and page text on small made-up pages."""
 
-from tunelens.llm.line_blocks import extract_pages
+import pytest
+
+from tunelens.llm.line_blocks import extract_pages, main_text
 from tunelens.llm.url_rules import UrlTrie, judge_urls, split_url
 
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -47,3 +49,21 @@ def test_article_text_without_its_surroundings(spark):
     got = {r["page_id"]: r for r in rows.collect()}
     assert got[0]["text"] == text and got[0]["n_chars"] == len(text)
     assert [got[i]["text"] for i in (1, 2, 3, 4)] == ["", "", "plain words", "only"]
+
+
+LONG = "A paragraph of the article that is long enough to count as main text wherever it stands on the page."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="content has-sidebar"><h1>Title</h1><p>{LONG}</p></div>',
+        f'<div class="post no-comments"><article><h1>Title</h1><p>{LONG}</p></article></div>',
+        f'<form class="popup"><header><h1>Title</h1></header><main><p>{LONG}</p></main></form>',
+        f'<article><h1>Title</h1><p class="notice">Note<p>{LONG}</article>',
+        f'<article><h1>Title</h1><ul><li class="share">Share<li class="share"><b>Send</ul><p>{LONG}</p></article>',
+        f'<article><h1>Title</h1><p>{LONG}</p></article><div class="comments-area"><article class="comment"><p>{LONG * 2}</p></article></div>',
+    ],
+)
+def test_asides_end_where_the_article_goes_on(page):
+    assert main_text(page) == f"Title\n{LONG}"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,43 +23,115 @@ WINDOW = 3
 SURGE = 80
 #: Elements that never hold article text.
 _ASIDE = set("aside button dialog footer form menu nav noscript object select svg template".split())
-#: Words in an element's class, id or role that say the same.
+#: Names in an element's class, id or role that say the same.
 _ASIDE_WORDS = set(
     "ad ads advert advertisement advertisements adverts banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo "
     "promotion related reply respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Words that may stand beside them in such a name, as in ``comments-area``; ``has-sidebar`` is no aside.
+_BESIDE_WORDS = set(
+    "area article bar block body bottom box button buttons container entry form global header icons inner item items "
+    "left links list main media message outer page post posts primary right secondary section signup site slot text "
+    "title top unit wrap wrapper".split()
+)
 #: Elements that break a line.
 _BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split()
 )
-#: Elements without an end tag, and those that the next of their kind ends.
+#: Elements without an end tag, and the open ones that the start of an element ends; any block ends a ``p``.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_SELF_ENDING = set("dd dt li option p td th tr".split())
+_ENDS = {
+    "dd": {"p", "dd", "dt"},
+    "dt": {"p", "dd", "dt"},
+    "li": {"p", "li"},
+    "td": {"p", "td", "th"},
+    "th": {"p", "td", "th"},
+    "tr": {"p", "td", "th", "tr"},
+}
 _DROPPED = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I
 )
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)/?>""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_WORDS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"(?<![0-9])[a-z]+")
+
+
+def _names_aside(attributes: str) -> bool:
+    """Whether one whole name in the class, id or role is that of an aside."""
+    for name in " ".join(value for found in _NAMED.findall(attributes) for value in found).lower().split():
+        parts = set(_WORDS.findall(name))
+        if not parts.isdisjoint(_ASIDE_WORDS) and parts <= _ASIDE_WORDS | _BESIDE_WORDS:
+            return True
+    return False
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in _ASIDE or name == "header" and not in_article:
         return True
-    if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    named = " ".join(filter(None, (value for found in _NAMED.findall(attributes) for value in found)))
-    return not _ASIDE_WORDS.isdisjoint(_WORDS.findall(named.lower()))
+    return bool(attributes) and name not in ("html", "body", "article", "main") and _names_aside(attributes)
+
+
+def _element_ends(tags: list[re.Match]) -> dict[int, int]:
+    """For the start tag of each element, the place of the tag that ends it.
+
+    An element also ends with the one around it, so a missing end tag hides nothing further on.
+    """
+    ends: dict[int, int] = {}
+    stack: list[tuple[str, int]] = []
+    open_ = Counter()
+
+    def end(place: int) -> str:
+        name, start = stack.pop()
+        open_[name] -= 1
+        ends[start] = place
+        return name
+
+    for place, tag in enumerate(tags):
+        name = tag[2].lower()
+        if name in _VOID:
+            continue
+        if not tag[1]:
+            if name in _BLOCKS:
+                ended = _ENDS.get(name, {"p"})
+                while (block := next((own for own, _ in reversed(stack) if own in _BLOCKS), "")) in ended:
+                    while end(place) != block:
+                        pass
+            stack.append((name, place))
+            open_[name] += 1
+        elif open_[name]:
+            while stack[-1][0] != name and (name in _BLOCKS or stack[-1][0] not in _BLOCKS):
+                end(place)
+            if stack[-1][0] == name:
+                end(place)
+    while stack:
+        end(len(tags))
+    return ends
+
+
+def _article_starts(tags: list[re.Match], ends: dict[int, int]) -> list[int]:
+    """Tags that no aside holds: the first ``main``, the longest ``article`` and the title.
+
+    The title is the first ``h1`` in one of these, or else the first of the page.
+    """
+    starts = {name: [i for i in ends if tags[i][2].lower() == name] for name in ("main", "article", "h1")}
+    articles = [i for i in starts["article"] if not _names_aside(tags[i][3])]
+    size = {i: (tags[ends[i]].start() if ends[i] < len(tags) else len(tags[i].string)) - tags[i].start() for i in articles}
+    found = [*sorted(starts["main"])[:1], *sorted(articles, key=lambda i: (-size[i], i))[:1]]
+    titles = sorted(starts["h1"], key=lambda i: (not any(a < i < ends[a] for a in found), i))
+    return found + titles[:1]
 
 
 def page_lines(page: str) -> list[str]:
     """The lines that a page's blocks leave; those that hold no article text are empty."""
     lines, inside, linked, hidden = [], [], [], []
-    skipping, depth, links, articles, at = "", 0, 0, 0, 0
+    links, at, article_end, aside_end = 0, 0, -1, -1
     page = _DROPPED.sub(" ", page)
+    tags = list(_TAG.finditer(page))
+    ends = _element_ends(tags)
+    kept = _article_starts(tags, ends)
 
     def end_line() -> None:
         text = "".join(linked)
@@ -69,31 +142,32 @@ def page_lines(page: str) -> list[str]:
         for part in (inside, linked, hidden):
             part.clear()
 
-    for tag in _TAG.finditer(page):
+    def add(text: str, place: int) -> None:
+        """Take the text before the tag at ``place``."""
+        (hidden if place <= aside_end else linked).append(text)
+        if place > aside_end and not links:
+            inside.append(text)
+
+    for place, tag in enumerate(tags):
         if tag.start() > at:
-            (hidden if skipping else linked).append(page[at : tag.start()])
-            if not skipping and not links:
-                inside.append(linked[-1])
+            add(page[at : tag.start()], place)
         at = tag.end()
         closes, name = bool(tag[1]), tag[2].lower()
         if name in _BLOCKS:
             end_line()
         elif name == "br":
             linked.append(" ")
-        if skipping:
-            if name == skipping:
-                depth += -1 if closes else name not in _SELF_ENDING
-                skipping = skipping if depth else ""
+        if place < aside_end:
             continue
         if name == "a":
             links = 0 if closes else 1
-        elif name == "article":
-            articles = max(0, articles + (-1 if closes else 1))
-        if not closes and name not in _VOID and _is_aside(name, tag[3], articles > 0):
-            skipping, depth = name, 1
-    if not skipping:
-        linked.append(page[at:])
-        inside.append("" if links else page[at:])
+        if place not in ends:
+            continue
+        if name in ("article", "main"):
+            article_end = max(article_end, ends[place])
+        if _is_aside(name, tag[3], place < article_end) and not any(place < start < ends[place] for start in kept):
+            aside_end = ends[place]
+    add(page[at:], len(tags))
     end_line()
     return lines
 
