@@ -67,3 +67,11 @@ LONG = "A paragraph of the article that is long enough to count as main text whe
 )
 def test_asides_end_where_the_article_goes_on(page):
     assert main_text(page) == f"Title\n{LONG}"
+
+
+def test_links_are_menus_only_outside_the_article():
+    menu = '<ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li><li><a href="/c">About</a></li></ul>'
+    article = f'<h1><a href="/t">Title</a></h1><p>{LONG}</p><p><a href="/p">A linked paragraph</a></p><ol><li><a href="/r">Source</a></li></ol>'
+    for name in ("article", "main"):
+        page = f"{menu}<{name}>{article}</{name}>{menu}"
+        assert main_text(page) == f"Title\n{LONG}\nA linked paragraph\nSource"

@@ -1,8 +1,8 @@
 """Extract the main text of web pages from how text is spread over their lines.
 
 Markup is stripped so that every block element leaves a line. Lines of menus, headers,
-footers, sidebars, notices, adverts, forms and reader comments, and lines that are nothing but
-links, count as empty. Text lengths are summed over a sliding window of lines: text rises at
+footers, sidebars, notices, adverts, forms and reader comments, and lines outside the article that
+are nothing but links, count as empty. Text lengths are summed over a sliding window of lines: text rises at
 surge points, where the sum leaves zero, and ends at dive points, where it is zero again. The
 stretches that gather enough text are the article.
 """
@@ -145,7 +145,7 @@ def page_lines(page: str) -> list[str]:
     def add(text: str, place: int) -> None:
         """Take the text before the tag at ``place``."""
         (hidden if place <= aside_end else linked).append(text)
-        if place > aside_end and not links:
+        if place > aside_end and (not links or place <= article_end):
             inside.append(text)
 
     for place, tag in enumerate(tags):
