@@ -75,3 +75,17 @@ def test_links_are_menus_only_outside_the_article():
     for name in ("article", "main"):
         page = f"{menu}<{name}>{article}</{name}>{menu}"
         assert main_text(page) == f"Title\n{LONG}\nA linked paragraph\nSource"
+
+
+@pytest.mark.parametrize("name", ["article", "main", "div"])
+def test_asides_do_not_part_the_article(name):
+    share = '<ul class="share"><li>Send</li><li>Post</li><li>Print</li></ul>'
+    related = '<div class="related"><p>One</p><p>Two</p><p>Three</p><p>Four</p></div><p>&nbsp;</p>'
+    page = f"<body><nav><p>Home</p></nav><{name}><h1>Title</h1>{share}<p>{LONG}</p>{related}<p>The end.</p></{name}></body>"
+    assert main_text(page) == f"Title\n{LONG}\nThe end."
+
+
+def test_short_lines_between_long_stretches_stay():
+    advert = '<div class="ad"><p>Buy</p><p>this</p><p>now</p></div>'
+    page = f"<div><p>{LONG}</p></div>{advert}<h2>Heading</h2>{advert}<div><p>{LONG}</p></div>"
+    assert main_text(page) == f"{LONG}\nHeading\n{LONG}"

@@ -4,7 +4,7 @@ Markup is stripped so that every block element leaves a line. Lines of menus, he
 footers, sidebars, notices, adverts, forms and reader comments, and lines outside the article that
 are nothing but links, count as empty. Text lengths are summed over a sliding window of lines: text rises at
 surge points, where the sum leaves zero, and ends at dive points, where it is zero again. The
-stretches that gather enough text are the article.
+article goes from the first stretch that gathers enough text to the last one.
 """
 
 from __future__ import annotations
@@ -74,12 +74,13 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     return bool(attributes) and name not in ("html", "body", "article", "main") and _names_aside(attributes)
 
 
-def _element_ends(tags: list[re.Match]) -> dict[int, int]:
-    """For the start tag of each element, the place of the tag that ends it.
+def _element_ends(tags: list[re.Match]) -> tuple[dict[int, int], dict[int, int]]:
+    """For the start tag of each element, the place of the tag that ends it and the start tag around it.
 
     An element also ends with the one around it, so a missing end tag hides nothing further on.
     """
     ends: dict[int, int] = {}
+    around: dict[int, int] = {}
     stack: list[tuple[str, int]] = []
     open_ = Counter()
 
@@ -99,6 +100,7 @@ def _element_ends(tags: list[re.Match]) -> dict[int, int]:
                 while (block := next((own for own, _ in reversed(stack) if own in _BLOCKS), "")) in ended:
                     while end(place) != block:
                         pass
+            around[place] = stack[-1][1] if stack else -1
             stack.append((name, place))
             open_[name] += 1
         elif open_[name]:
@@ -108,7 +110,7 @@ def _element_ends(tags: list[re.Match]) -> dict[int, int]:
                 end(place)
     while stack:
         end(len(tags))
-    return ends
+    return ends, around
 
 
 def _article_starts(tags: list[re.Match], ends: dict[int, int]) -> list[int]:
@@ -125,28 +127,34 @@ def _article_starts(tags: list[re.Match], ends: dict[int, int]) -> list[int]:
 
 
 def page_lines(page: str) -> list[str]:
-    """The lines that a page's blocks leave; those that hold no article text are empty."""
-    lines, inside, linked, hidden = [], [], [], []
-    links, at, article_end, aside_end = 0, 0, -1, -1
+    """The lines that a page's blocks leave; those that hold no article text are empty.
+
+    Inside the article, and beside the title in the same element, what is left out leaves no line.
+    """
+    lines, inside, linked, outside = [], [], [], []
+    links, at, article_end, aside_end, gapless_end = 0, 0, -1, -1, -1
     page = _DROPPED.sub(" ", page)
     tags = list(_TAG.finditer(page))
-    ends = _element_ends(tags)
+    ends, around = _element_ends(tags)
     kept = _article_starts(tags, ends)
+    titled = {around[i] for i in kept if tags[i][2].lower() == "h1"}
+    titled -= {i for i in titled if i < 0 or tags[i][2].lower() in ("html", "body")}
 
     def end_line() -> None:
-        text = "".join(linked)
-        if "".join(inside).strip():
-            lines.append(" ".join(html.unescape(text).split()))
-        elif text.strip() or "".join(hidden).strip():
-            lines.append("")
-        for part in (inside, linked, hidden):
+        text = " ".join(html.unescape("".join(linked)).split()) if "".join(inside).strip() else ""
+        if text or "".join(outside).strip():
+            lines.append(text)
+        for part in (inside, linked, outside):
             part.clear()
 
     def add(text: str, place: int) -> None:
         """Take the text before the tag at ``place``."""
-        (hidden if place <= aside_end else linked).append(text)
-        if place > aside_end and (not links or place <= article_end):
-            inside.append(text)
+        if place > max(article_end, gapless_end):
+            outside.append(text)
+        if place > aside_end:
+            linked.append(text)
+            if not links or place <= article_end:
+                inside.append(text)
 
     for place, tag in enumerate(tags):
         if tag.start() > at:
@@ -167,13 +175,15 @@ def page_lines(page: str) -> list[str]:
             article_end = max(article_end, ends[place])
         if _is_aside(name, tag[3], place < article_end) and not any(place < start < ends[place] for start in kept):
             aside_end = ends[place]
+            if around[place] in titled:
+                gapless_end = aside_end
     add(page[at:], len(tags))
     end_line()
     return lines
 
 
 def main_text(page: str | None) -> str:
-    """The lines of the stretches with enough text, or of the longest one if none has it."""
+    """The lines from the first stretch with enough text to the last, or of the longest if none has it."""
     lines = page_lines(page or "")
     lengths = list(map(len, lines))
     sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lines))]
@@ -187,7 +197,7 @@ def main_text(page: str | None) -> str:
             start = None
     kept = [(a, b) for a, b in stretches if max(sums[a:b]) >= SURGE]
     kept = kept or sorted(stretches, key=lambda s: -sum(lengths[s[0] : s[1]]))[:1]
-    return "\n".join(line for a, b in kept for line in lines[a:b] if line)
+    return "\n".join(filter(None, lines[kept[0][0] : kept[-1][1]])) if kept else ""
 
 
 def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
