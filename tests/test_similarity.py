@@ -201,3 +201,25 @@ def test_listener_with_no_known_mood_has_similarity_zero(spark):
     assert set(got.user_id) == {f"u{i}" for i in range(7)}
     u1 = got[got.user_id == "u1"].sort_values("rank")
     assert list(u1.other_user_id[:1]) == ["u3"] and u1.similarity.iloc[0] == pytest.approx(1.0)
+
+
+def test_every_user_gets_the_best_unplayed_tracks_among_many_users(spark):
+    from tunelens.operators import collaborative
+
+    rng = np.random.default_rng(3)
+    users, tracks = rng.normal(size=(3000, 4)), rng.normal(size=(60, 4)) * rng.exponential(size=(60, 1))
+    tracks[50:] = tracks[0]
+    plays = rng.random((3000, 60)) < rng.random((3000, 1)) * 0.8
+    plays[0], plays[1, 5:] = True, True
+    counts = spark.createDataFrame([(f"u{u}", f"t{t:02}") for u, t in np.argwhere(plays).tolist()], "user_id string, track_id string")
+    user_f = spark.createDataFrame([(f"u{i}", v) for i, v in enumerate(users.tolist())], "user_id string, uf array<double>")
+    track_f = spark.createDataFrame([(f"t{i:02}", v) for i, v in enumerate(tracks.tolist())], "track_id string, tf array<double>")
+    got = {}
+    for row in collaborative.recommend_unplayed(counts, user_f, track_f, 10, tracks_per_block=16).orderBy("user_id", "rank").collect():
+        got.setdefault(row["user_id"], []).append(row["track_id"])
+    scores = np.zeros((3000, 60))
+    for i in range(4):
+        scores += users[:, i, None] * tracks[None, :, i]
+    order = np.argsort(-np.where(plays, -np.inf, scores), axis=1, kind="stable")
+    want = {f"u{u}": [f"t{t:02}" for t in order[u] if not plays[u, t]][:10] for u in range(3000)}
+    assert got == {user: best for user, best in want.items() if best}
