@@ -8,7 +8,7 @@ copy within the budget is missed, however long the item is and whatever the edit
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -55,22 +55,21 @@ def edits_from(items: np.ndarray, regions: np.ndarray, most: int) -> tuple[np.nd
 
 
 class LeakFinder:
-    """Searches texts for items given as ``{item id: text}``.
+    """Searches texts for items given as pairs of item id and text; ids may repeat or be missing.
 
     ``edit_share`` (below 1) of an item's words may be edited. Items under ``least_words`` words
-    are ignored, as ordinary text would hold them.
+    are found only word for word, as ordinary text would hold much that is like them.
     """
 
-    def __init__(self, items: dict[int, str | None], edit_share: float = 0.2, least_words: int = 8) -> None:
-        split = {item: words(text) for item, text in items.items()}
-        split = {item: found for item, found in split.items() if len(found) >= least_words}
-        vocabulary = sorted({word for found in split.values() for word in found})
+    def __init__(self, items: Iterable[tuple[int | None, str | None]], edit_share: float = 0.2, least_words: int = 8) -> None:
+        split = [(item, found) for item, text in items if (found := words(text))]
+        vocabulary = sorted({word for _, found in split for word in found})
         number = {word: place for place, word in enumerate(vocabulary)}
         self.vocabulary = pa.array([w.decode("utf-8", "replace") for w in vocabulary], pa.large_string())
-        self.ids = list(split)
-        self.items = [np.array([number[w] for w in found]) for found in split.values()]
+        self.ids = [item for item, _ in split]
+        self.items = [np.array([number[w] for w in found]) for _, found in split]
         self.sizes = np.array([len(x) for x in self.items], np.int64)
-        self.edits = np.array([int(len(x) * edit_share) for x in self.items], np.int64)
+        self.edits = np.array([int(n * edit_share) if n >= least_words else 0 for n in self.sizes.tolist()], np.int64)
         self.pieces = {}
         piece_sizes = self.sizes // (self.edits + 1)
         for size in np.unique(piece_sizes).tolist():
@@ -135,7 +134,7 @@ def _finders(benchmark: DataFrame, key: str, text: str, words_at_once: int, **op
     found = []
     for part in range(parts):
         own = rows.where(F.pmod(F.xxhash64("key", "text"), F.lit(parts)) == part).orderBy("key", "text").collect()
-        found.append(LeakFinder({row["key"]: row["text"] for row in own}, **options))
+        found.append(LeakFinder([(row["key"], row["text"]) for row in own], **options))
     return found
 
 
@@ -154,8 +153,8 @@ def find_leaks(
     ``edits`` is the edit distance in words at the best place, which starts at word
     ``at_word`` of the document. Options go to :class:`LeakFinder`. The benchmark is sent to
     the executors in parts of about ``words_at_once`` words, one search for each. NULL and
-    empty texts hold nothing; repeated documents appear repeatedly; an item id given twice with
-    different texts is searched for by the last of them in text order.
+    empty texts hold nothing; repeated documents appear repeatedly; an item id given with
+    several texts has a row for each of them that a document holds.
     """
     rows = keyed_texts(docs, key, text)
     kind = rows.schema["key"].dataType.simpleString()
