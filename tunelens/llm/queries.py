@@ -14,13 +14,16 @@ from tunelens.llm import (
     byte_bpe,
     chat_perspectives,
     compression_quality,
+    license_scan,
     line_blocks,
+    periodic_runs,
     ppm_scoring,
     shingle_join,
+    spelling_variants,
     token_files,
     url_rules,
 )
-from tunelens.llm.texts import held_out
+from tunelens.llm.texts import held_out, stored
 
 #: Pages under these hosts and paths are taken or left.
 URL_RULES = (
@@ -98,3 +101,36 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of documents with similar word shingles."""
     return shingle_join.link_documents(_table(spark, data_dir, "documents"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's repeated stretches: the one with most periods, and digests of them all.
+
+    Without a run the columns of the first are NULL. Lengths are words; ``exponent_milli`` is
+    a thousand times length by period. Runs tie by start, then period.
+    """
+    found = periodic_runs.collapse_runs(documents)
+    order = "struct(-(r.length / r.period) as exponent, r.start as start, r.period as period, r.length as length)"
+    first = F.expr(f"array_min(transform(runs, r -> {order}))")
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("first", first).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("first.start").alias("start"),
+        F.col("first.length").alias("length"),
+        F.col("first.period").alias("period"),
+        F.expr("1000 * first.length div first.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def frequent_word_variants(documents: DataFrame, least_length: int = 5, least_count: int = 3) -> DataFrame:
+    """The spelling groups of all words with enough letters and occurrences."""
+    counts = spelling_variants.count_words(documents, least_length=least_length)
+    return spelling_variants.group_variants(stored(counts.where(F.col("n") >= least_count)))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licenses each document names or quotes."""
+    return license_scan.scan_licenses(_table(spark, data_dir, "documents"))

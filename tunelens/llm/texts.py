@@ -44,6 +44,21 @@ def table_rows(batches: Iterable[pa.RecordBatch], at_once: int) -> Iterable[pa.R
             yield batch.take(pa.array(range(start, min(start + at_once, batch.num_rows))))
 
 
+def text_lots(batches: Iterable[pa.RecordBatch], bytes_at_once: int, column: str = "text") -> Iterable[pa.RecordBatch]:
+    """The batches cut so that each holds about ``bytes_at_once`` of text, one row at least.
+
+    Unlike a number of rows, this bounds memory whatever the lengths of the texts.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        stops = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        start = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(stops, stops[start] + bytes_at_once, "right")) - 1)
+            yield batch.take(pa.array(range(start, stop)))
+            start = stop
+
+
 def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Only the key and the text (NULL: empty), under fixed names."""
     return docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
