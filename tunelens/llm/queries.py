@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.llm import (
@@ -132,5 +132,23 @@ def frequent_word_variants(documents: DataFrame, least_length: int = 5, least_co
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which licenses each document names or quotes."""
-    return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+    """Which licenses each document names or quotes.
+
+    The base columns tell of licenses named outright; ``labels`` adds those whose notice is quoted.
+    """
+    found = license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+    named = F.filter("spans", lambda span: span["phrase"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["start"]).alias("first_word"),
+        F.array_max(named["start"]).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("score"),
+    )
