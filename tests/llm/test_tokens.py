@@ -6,11 +6,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from tests.llm.rows import frame, odd_texts
+from tunelens.llm import byte_bpe, token_files
 from tunelens.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_texts, parse_ranks, with_token_ids
 from tunelens.llm.token_files import read_checksums, write_token_files
 
@@ -65,3 +67,31 @@ def test_token_files_hold_every_id_in_key_order(spark, tmp_path):
         assert (rows[key]["start"], rows[key]["n_tokens"]) == (start, len(ids))
         assert rows[key]["ids_crc32"] == zlib.crc32(ids.tobytes())
         start += len(ids)
+
+
+def test_a_full_table_gives_the_same_ids(monkeypatch, ranks):
+    """Tables that start anew for every lot of texts lose nothing."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = token_files.WordIds(file.read())
+    texts = [*made_up_texts(), "", "one two one"]
+    want = [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    bpe = ByteBpe(ranks)
+    packed = list(bpe.encode_texts(texts))
+    monkeypatch.setattr(token_files, "_KEPT_BYTES", -1)
+    monkeypatch.setattr(byte_bpe, "_KEPT_BYTES", -1)
+    monkeypatch.setattr(byte_bpe, "_CHARS_AT_ONCE", 300)
+    for _ in range(2):
+        ids, ends = words.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)] == want
+        assert list(bpe.encode_texts(texts)) == packed
+
+
+def test_repeated_rows_and_empty_tables(spark, tmp_path, ranks):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    docs = frame(spark, {1: "one two", 2: None})
+    for name, rows, count in (("twice", docs.union(docs), 4), ("none", docs.limit(0), 0)):
+        write_token_files(rows, tokenizer, str(tmp_path / name), 2)
+        assert read_checksums(spark, str(tmp_path / name)).count() == count
+        assert encode_texts(rows, ranks).count() == count
+        assert with_token_ids(rows, ranks).columns == [*docs.columns, "token_ids"]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.llm.key_index import KeyIndex
-from tunelens.llm.texts import keyed_texts, table_rows
+from tunelens.llm.texts import keyed_texts, text_lots
 
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = (
@@ -34,9 +34,10 @@ SPLIT_PATTERN = (
 )
 #: A single space between two other characters always begins a piece.
 _CHUNKS = re.compile(r"(?<=[^\s\x1c-\x1f])(?= [^\s\x1c-\x1f])").split
-_CACHED_CHUNKS = 600_000
+_KEPT_BYTES = 100 << 20
+_BYTES_A_CHUNK = 200
 _CACHED_CHARS = 64
-_ROWS_AT_ONCE = 5000
+_CHARS_AT_ONCE = 4 << 20
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -88,6 +89,7 @@ class ByteBpe:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.cache: dict[str, bytes] = {}
+        self.held = 0
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {
             (ranks[token[:cut]] << 32) + ranks[token[cut:]]: rank
@@ -170,8 +172,17 @@ class ByteBpe:
             packed.update(zip(rest, (ids.astype("<u4").tobytes() for ids in self.merge(rest)), strict=True))
         return packed
 
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers.
+    def encode_texts(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers, found for a few texts at a time."""
+        start, chars = 0, 0
+        for place, text in enumerate(texts):
+            chars += len(text)
+            if chars >= _CHARS_AT_ONCE or place + 1 == len(texts):
+                yield from self.encode_together(texts[start : place + 1])
+                start, chars = place + 1, 0
+
+    def encode_together(self, texts: list[str]) -> list[bytes]:
+        """Each text's packed ids.
 
         Texts are cut into chunks at single spaces; each distinct chunk is encoded once, and
         the ids of short ones are remembered for later texts. A chunk is known by its words
@@ -193,10 +204,11 @@ class ByteBpe:
         }
         pieces = self.encode_pieces({piece for part in parts.values() for piece in part})
         fresh = {key: b"".join([pieces[p] for p in part]) for key, part in parts.items()}
-        if len(self.cache) + len(fresh) > _CACHED_CHUNKS:
+        if self.held > _KEPT_BYTES:
             fresh.update((c, self.cache[c]) for part in keys for c in part if c in self.cache)
-            self.cache = {}
+            self.cache, self.held = {}, 0
         self.cache.update(fresh)
+        self.held += _BYTES_A_CHUNK * len(fresh)
         encoded = [b"".join(map(self.cache.__getitem__, part)) for part in keys]
         for key in fresh:
             if len(key) > _CACHED_CHARS:
@@ -231,8 +243,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = worker_encoder(name, shared)
-        for batch in table_rows(batches, _ROWS_AT_ONCE):
-            ids = bpe.encode_batch(batch["text"].to_pylist())
+        for batch in text_lots(batches, _CHARS_AT_ONCE):
+            ids = list(bpe.encode_texts(batch["text"].to_pylist()))
             columns = [
                 batch["key"],
                 pa.array([len(x) // 4 for x in ids], pa.int64()),
@@ -253,7 +265,7 @@ def with_token_ids(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
     def ids(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = worker_encoder(worker, shared)
         for texts in parts:
-            packed = bpe.encode_batch(texts.fillna("").tolist())
+            packed = bpe.encode_texts(texts.fillna("").tolist())
             yield pd.Series([np.frombuffer(x, "<i4") for x in packed], dtype=object)
 
     return docs.withColumn(name, F.when(F.col(text).isNotNull(), ids(F.col(text))))

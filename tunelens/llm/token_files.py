@@ -9,6 +9,7 @@ counts without the ids, or the ids of some documents only.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,27 +19,70 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tunelens.llm.texts import keyed_texts, table_rows
+from tunelens.llm.texts import keyed_texts, text_lots
 
-_ROWS_AT_ONCE = 2000
+_BYTES_AT_ONCE = 4 << 20
+_WORDS_AT_ONCE = 10_000
+_KEPT_BYTES = 100 << 20
+_BYTES_A_WORD = 100
 
 
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    """Each text's ids, for a tokenizer that drops white space and never reaches across it.
+class WordIds:
+    """The ids of words met so far, for a tokenizer that drops white space and never reaches across it.
 
-    A batch holds few distinct words compared with its length, so each is encoded once.
+    Few words of a text are new, so each is encoded once. The table starts anew when it holds
+    ``_KEPT_BYTES``; then only the words of the texts at hand stay.
     """
-    split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
-    words = split.flatten().dictionary_encode()
-    encoded = tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
-    ids = [np.array(e.ids, np.int32) for e in encoded]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    starts = np.cumsum(sizes) - sizes
-    flat = np.concatenate([np.empty(0, np.int32), *ids])
-    word = words.indices.to_numpy(zero_copy_only=False)
-    stops = np.concatenate([[0], np.cumsum(sizes[word])])
-    at = np.repeat(starts[word] - stops[:-1], sizes[word]) + np.arange(stops[-1])
-    return flat[at], stops[split.offsets.to_numpy() - split.offsets[0].as_py()]
+
+    def __init__(self, tokenizer_json: str) -> None:
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the table."""
+        self.places: dict[str, int] = {}
+        self.ids, self.stops, self.held = array("i"), array("q", [0]), 0
+
+    def learn(self, words: list[str]) -> None:
+        """Encode the words that the table lacks."""
+        new = [word for word in words if word not in self.places]
+        if self.held > _KEPT_BYTES:
+            self.forget()
+            new = words
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            lot = new[start : start + _WORDS_AT_ONCE]
+            for word, encoded in zip(lot, self.tokenizer.encode_batch_fast(lot, add_special_tokens=False), strict=True):
+                self.places[word] = len(self.places)
+                self.ids.extend(encoded.ids)
+                self.stops.append(len(self.ids))
+            self.held += sum(map(len, lot)) + _BYTES_A_WORD * len(lot)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin and end."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self.learn(distinct)
+        place = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))
+        stops = np.frombuffer(self.stops, np.int64)
+        word = words.indices.to_numpy(zero_copy_only=False)
+        firsts, sizes = stops[place][word], (stops[place + 1] - stops[place])[word]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.repeat(firsts - ends[:-1], sizes) + np.arange(ends[-1])
+        ids = np.frombuffer(self.ids, np.int32)[at] if len(at) else np.empty(0, np.int32)
+        return ids, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+
+
+_BUILT: dict[str, WordIds] = {}
+
+
+def _worker_words(tokenizer_json: str) -> WordIds:
+    """The word table of a tokenizer, kept for the life of a Python worker."""
+    if tokenizer_json not in _BUILT:
+        _BUILT.clear()
+        _BUILT[tokenizer_json] = WordIds(tokenizer_json)
+    return _BUILT[tokenizer_json]
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -50,10 +94,9 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = 1, key: str = "
     rows = keyed_texts(docs, key, text)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        for batch in table_rows(batches, _ROWS_AT_ONCE):
-            flat, offsets = _encode_words(tokenizer, batch["text"])
+        words = _worker_words(tokenizer_json)
+        for batch in text_lots(batches, _BYTES_AT_ONCE):
+            flat, offsets = words.encode(batch["text"])
             ids = np.insert(flat, offsets[1:], end_id).astype(np.int32)
             offsets = offsets + np.arange(len(offsets))
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
