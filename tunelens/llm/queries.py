@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from tunelens.llm import (
     url_rules,
 )
 from tunelens.llm.texts import held_out, stored
+from tunelens.session import run_dir
 
 #: Pages under these hosts and paths are taken or left.
 URL_RULES = (
@@ -52,7 +52,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize the documents into files under the checkpoint folder and check what they hold."""
     tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizer_dir).decode()
-    path = f"{spark.sparkContext.getCheckpointDir()}/tokens-{uuid.uuid4().hex}"
+    path = run_dir(spark, "tokens")
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     token_files.write_token_files(_table(spark, data_dir, "documents"), tokenizer, path, shards)
     return token_files.read_checksums(spark, path)

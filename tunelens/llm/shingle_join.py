@@ -8,10 +8,11 @@ group that enters the search once; groups that meet are expanded to their member
 sets are compared.
 
 A family of near copies meets at hundreds of shingles, so its pairs are not all compared:
-sets already linked through others are left out. Each shingle first compares one of its sets
-with all others; what is not linked after that is compared in full. Each set carries a bit per
-slot of its hashes, on for an odd number of members: sets that differ in more bits than similar
-ones can differ in members are told apart where they meet, before any pair is shuffled.
+sets already linked through others are left out. Each shingle first compares a few of its sets
+with all others, again with other ones as long as that links many; what is not linked after that
+is compared in full. Each set carries a bit per slot of its hashes, on for an odd number of
+members: sets that differ in more bits than similar ones can differ in members are told apart
+where they meet, before any pair is shuffled.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.llm.components import components
-from tunelens.llm.texts import keyed_texts, split_words, stored, table_rows
+from tunelens.llm.texts import discard, keyed_texts, split_words, stored, table_rows
 
 _ROWS_AT_ONCE = 2000
 _SLOT_BITS = 20
@@ -34,6 +35,9 @@ _FACTORS = np.random.default_rng(5).integers(1, 2**63, 64).astype(np.uint64) * n
 _SKETCH = [f"bits_{place}" for place in range(8)]
 _MORE_SHARED = 20
 _BROADCAST_KEYS = 1_000_000
+_HEADS = 4
+#: Heads are chosen anew while a round links more than one in so many sets.
+_WORTH_A_ROUND = 20
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -245,24 +249,10 @@ def link_documents(
             nodes = pa.array([_identity(x) for x in found], pa.int64())
             yield pa.RecordBatch.from_arrays([nodes, pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["node", "members"])
 
-    links, labels = None, sets.select("node", F.col("node").alias("label"), *_SKETCH)
-    for one_per_place in (True, False):
-        parities = [] if one_per_place else _SKETCH  # not worth their shuffle where few sets meet
-        carried = ("node", "n", "label", *parities)
-        labelled = meetings.join(labels, "node")
-        if one_per_place:
-            heads = labelled.groupBy("place").agg(
-                F.min("label").alias("low"), F.max("label").alias("high"), F.min(F.struct(F.xxhash64("node"), *carried)).alias("head")
-            )
-            other = heads.where("low < high").select("place", *(F.col(f"head.{c}").alias(f"other_{c}") for c in carried))
-        else:
-            shares = labelled.groupBy("place", "label").agg(F.count("*").alias("size"))
-            largest = shares.groupBy("place").agg(F.max(F.struct("size", "label"))["label"].alias("largest"))
-            other = labelled.join(largest, "place").where("label != largest")
-            other = other.select("place", *(F.col(c).alias(f"other_{c}") for c in carried))
+    def link(pairs: DataFrame, links: DataFrame | None) -> DataFrame:
+        """All links so far and those among the pairs of sets that met often enough."""
         pairs = stored(
-            labelled.join(other, "place")
-            .where((F.col("label") != F.col("other_label")) & _may_be_similar(percent, parities))
+            pairs.where("label != other_label")
             .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
             .agg(F.sum("weight").alias("shared"), F.min(F.least("n", "other_n")).alias("n"))
             .where(F.col("shared") > F.floor(F.col("n") / _MORE_SHARED))
@@ -272,8 +262,41 @@ def link_documents(
         keys = sets.join(wanted, "node").select(F.col("first").alias("key")).distinct()
         members = stored(_rows_with(rows, keys).mapInArrow(gather, "node long, members array<long>").dropDuplicates(["node"]))
         found = _similar(pairs, members, percent)
-        links = stored(found if links is None else links.union(found))
-        labels = sets.join(components(links), "node", "left").select("node", F.coalesce("label", "node").alias("label"), *_SKETCH)
+        together = stored(found if links is None else links.union(found))
+        discard(pairs, members, *([] if links is None else [links]))
+        return together
+
+    def label(links: DataFrame) -> DataFrame:
+        """Each set with the label of its component."""
+        joined = components(links)
+        labels = stored(sets.join(joined, "node", "left").select("node", F.coalesce("label", "node").alias("label")))
+        discard(joined)
+        return labels
+
+    links, labels, left, salt = None, stored(sets.select("node", F.col("node").alias("label"))), sets.count(), 0
+    carried = ("node", "n", "label")
+    while True:
+        labelled = meetings.join(labels, "node")
+        first = [F.min(F.struct(F.xxhash64(F.lit(salt + place), "node"), *carried)) for place in range(_HEADS)]
+        heads = F.array_distinct(F.array(*(F.struct(*(head[c].alias(f"other_{c}") for c in carried)) for head in first)))
+        several = F.min("label") < F.max("label")
+        heads = labelled.groupBy("place").agg(F.when(several, heads).alias("heads")).select("place", F.inline("heads"))
+        links = link(labelled.join(heads, "place").where(_may_be_similar(percent, [])), links)
+        earlier, labels = labels, label(links)
+        discard(earlier)
+        before, left = left, labels.select("label").distinct().count()
+        salt += _HEADS
+        if before - left <= before // _WORTH_A_ROUND:
+            break
+
+    carried = ("node", "n", "label", *_SKETCH)
+    labelled = meetings.join(labels, "node").join(sets.select("node", *_SKETCH), "node")
+    shares = labelled.groupBy("place", "label").agg(F.count("*").alias("size"))
+    largest = shares.groupBy("place").agg(F.max(F.struct("size", "label"))["label"].alias("largest"))
+    other = labelled.join(largest, "place").where("label != largest").select("place", *(F.col(c).alias(f"other_{c}") for c in carried))
+    links = link(labelled.join(other, "place").where(_may_be_similar(percent, _SKETCH)), links)
+    earlier, labels = labels, label(links)
+    discard(earlier, links, meetings)
 
     smallest = sets.join(labels, "node").select("node", "first", "label")
     least = smallest.groupBy("label").agg(F.min("first").alias("component_id"))
@@ -286,9 +309,11 @@ def link_documents(
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One row of each component, that with the smallest key, with all columns of ``docs``.
 
-    Rows without a key stay, as nothing tells them apart.
+    Rows without a key stay, as nothing tells them apart. Of rows that share a key, the one whose
+    text comes first in code-point order stays, a NULL text before all others.
     """
     linked = link_documents(docs, key, text, **options)
     firsts = linked.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    kept = docs.join(firsts, key, "leftsemi").dropDuplicates([key]).select(docs.columns)
+    first = F.row_number().over(Window.partitionBy(F.col(key)).orderBy(F.col(text))) == 1
+    kept = docs.join(firsts, key, "leftsemi").select(*docs.columns, first.alias("__first")).where("__first").select(docs.columns)
     return kept.union(docs.where(F.col(key).isNull()))
