@@ -2,16 +2,20 @@
 
 Each stage works on what the one before it kept. Stages are written as Parquet under the
 session's checkpoint folder, so a lost executor costs only the tasks it ran.
+
+A NULL or empty text is judged as an empty one: it is near to no other document, holds no
+benchmark item and gets no token ids (NULL text: NULL). Rows without an id pass the stage on near
+duplicates; of rows that share one, that stage keeps the first text. Empty tables give no rows.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.llm import benchmark_leaks, byte_bpe, compression_quality, shingle_join
+from tunelens.session import run_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the last one's rows."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    folder = run_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
