@@ -71,11 +71,18 @@ def utf8_text(c: Column | str) -> Column:
     return F.try_validate_utf8(c.cast("string"))
 
 
+def _plain_numbers(text: Column) -> Column:
+    """The text with 0 for bare NaN and infinities, which Spark's key functions do not accept."""
+    special = text.contains("NaN") | text.contains("Infinity")
+    return F.when(special, F.regexp_replace(text, r":\s*(NaN|-?Infinity)\s*(?=[,}])", ":0")).otherwise(text)
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one valid JSON object and nothing else.
 
     Looking for keys stops at the end of the object; in brackets, what follows it shows.
     """
+    text = _plain_numbers(text)
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
@@ -96,15 +103,21 @@ def _wire_schema(schema: T.StructType) -> T.StructType:
     )
 
 
-def _after_key(text: Column, name: str, value: str) -> Column:
-    """The part of a JSON text that follows a key and matches ``value``, or empty text."""
-    return F.regexp_extract(text, f'"{name}"\\s*:\\s*({value})', 1)
-
-
 def _double_field(raw: Column, name: str, text: Column) -> Column:
-    """A JSON number; the parser also takes "NaN" and "Infinity" in quotes, which are strings."""
+    """A JSON number, bare NaN and infinities included; the parser also takes them in quotes."""
     special = F.isnan(raw) | (F.abs(raw) == F.lit(float("inf")))
-    return F.when(~(special & (_after_key(text, name, '"') != "")), raw)
+    return F.when(~special | text.rlike(f'"{name}"\\s*:\\s*-?(NaN|Infinity)'), raw)
+
+
+def _literal(raw: Column, name: str, text: Column) -> Column:
+    """A JSON number as it was written, which the parsed value no longer shows.
+
+    The key may also stand in an inner object, so the literal is the first that follows such a
+    key and has the value; where none does, as with an escaped key, the value gives its own text.
+    """
+    written = F.regexp_extract_all(text, F.lit(f'"{name}"\\s*:\\s*([-+.0-9eE]+)'), F.lit(1))
+    same = F.filter(written, lambda number: number.try_cast("double") == raw.try_cast("double"))
+    return F.coalesce(F.get(same, F.lit(0)), raw.cast("string"))
 
 
 def _text_field(raw: Column, name: str, text: Column, numbers_as_text: bool) -> Column:
@@ -113,7 +126,7 @@ def _text_field(raw: Column, name: str, text: Column, numbers_as_text: bool) ->
     found = F.when(kind == F.lit("STRING"), raw.cast("string"))
     if numbers_as_text:
         number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-        found = found.when(number, _after_key(text, name, "[-+.0-9eE]+"))
+        found = found.when(number, _literal(raw, name, text))
     return found
 
 

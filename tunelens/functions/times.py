@@ -88,6 +88,13 @@ def monday_on_or_before(d: Column | str) -> Column:
     return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))
 
 
+def next_monday(ts: Column | str) -> Column:
+    """The first Monday 00:00 UTC after an instant."""
+    week, first_monday = 7 * 86400, 4 * 86400
+    secs = F.unix_seconds(_col(ts))
+    return F.timestamp_seconds(secs - F.pmod(secs - F.lit(first_monday), F.lit(week)) + week)
+
+
 def epoch_text_seconds(c: Column | str) -> Column:
     """Whole epoch seconds of plain-number text (fraction truncated), else NULL."""
     c = _col(c)

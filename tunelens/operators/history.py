@@ -165,6 +165,11 @@ def _reports(rows: DataFrame, keys: list[str]) -> DataFrame:
     per_mood = rows.groupBy(*keys, "mood").agg(
         F.count(F.lit(1)).alias("n"), F.sum("duration_ms").alias("ms")
     )
+    return _fold_moods(per_mood, keys)
+
+
+def _fold_moods(per_mood: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """The report per ``keys`` from the rows ``n`` and duration ``ms`` of each mood."""
     top = F.min(F.struct((-F.col("n")).alias("neg"), F.col("mood").alias("mood")))
     entries = F.sort_array(F.collect_list(F.struct("mood", F.col("n").cast("int"))))
     report = per_mood.groupBy(*keys).agg(
@@ -172,6 +177,7 @@ def _reports(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("ms").alias("total_duration_ms"),
         F.map_from_entries(entries).alias("mood_counts"),
         top.alias("_top"),
+        *more,
     )
     return report.select(
         *keys,
@@ -182,6 +188,7 @@ def _reports(rows: DataFrame, keys: list[str]) -> DataFrame:
         (-F.col("_top.neg")).cast("int").alias("most_common_mood_count"),
         (F.col("total_duration_ms") / F.lit(60000.0)).alias("total_duration_min"),
         F.size("mood_counts").alias("mood_variety"),
+        *report.columns[len(keys) + 4 :],
     )
 
 
@@ -234,6 +241,23 @@ def weekly_report_series(history: DataFrame, as_ofs: list[AsOf], days: int = 7)
     return report.select("user_id", "as_of", *REPORT_COLUMNS[1:])
 
 
+def restated_reports(plays: DataFrame) -> DataFrame:
+    """Reports that plays published at ``as_of`` or later belong to, built from all their plays.
+
+    ``plays`` have ``user_id``, ``mood``, ``duration_ms``, ``published_at`` and ``as_of``. The old
+    columns give the count (0 if none) and dominant mood (NULL if none) without the late ones.
+    Both come from one aggregation, so the plays are read once.
+    """
+    keys = ["user_id", "as_of"]
+    on_time = F.when(F.col("published_at") < F.col("as_of"), 1)
+    counted = plays.groupBy(*keys, "mood").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("duration_ms").alias("ms"), F.count(on_time).alias("old")
+    )
+    before = F.min(F.when(F.col("old") > 0, F.struct((-F.col("old")).alias("neg"), F.col("mood").alias("mood"))))
+    report = _fold_moods(counted, keys, F.sum("old").cast("int").alias("old_track_count"), before["mood"].alias("old_most_common_mood"))
+    return report.where("track_count > old_track_count")
+
+
 def _minutes() -> Column:
     return F.sum("duration_ms") / F.lit(60000.0)
 

@@ -76,10 +76,14 @@ def snapshots_to_plays(polls: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def publish_plays(plays: DataFrame) -> DataFrame:
-    """Append ``value``: the UTF-8 JSON bytes of the 11 play fields (NULLs left out)."""
+    """Append ``value``: the UTF-8 JSON bytes of the 11 play fields (NULLs left out).
+
+    Features that are NaN or infinite stand bare, as numbers; in quotes they would be text.
+    """
     names = [f.name for f in PLAY_FIELDS.fields]
-    value = F.to_json(F.struct(*names)).cast("binary")
-    return plays.withColumn("value", value)
+    quoted = f'"({"|".join(FEATURES)})":"(NaN|-?Infinity)"'
+    value = F.regexp_replace(F.to_json(F.struct(*names)), quoted, '"$1":$2')
+    return plays.withColumn("value", value.cast("binary"))
 
 
 def listening_sessions(polls: DataFrame) -> DataFrame:

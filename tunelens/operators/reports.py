@@ -130,6 +130,19 @@ def weekly_stats(reports: DataFrame, listeners: DataFrame) -> DataFrame:
     return exploded.select("user_id", "minutes", "most_common_mood", "mood", "count", share.alias("share_pct"))
 
 
+def served_stats(reports: DataFrame) -> DataFrame:
+    """Per user with a report and mood of the latest one: count and share, plus minutes to 0.1."""
+    rows = latest_report(reports).select(
+        "user_id",
+        "as_of",
+        F.coalesce(F.round(F.col("total_duration_ms") / F.lit(60000.0), 1), F.lit(0.0)).alias("minutes"),
+        "most_common_mood",
+        map_total("mood_counts").alias("_total"),
+        F.explode("mood_counts").alias("mood", "count"),
+    )
+    return rows.withColumn("share_pct", share_pct(F.col("count"), F.col("_total"))).drop("_total")
+
+
 def for_users(reports: DataFrame, users: DataFrame) -> DataFrame:
     """Reports whose user_id is one of ``users.user_id`` (exact text, no repeats)."""
     return reports.join(users.select("user_id").distinct(), "user_id", "left_semi").select(

@@ -69,16 +69,19 @@ def report_store(location: str) -> Store:
     return Store(location=location, partition_by=("as_of",))
 
 
-def append_reports(report: DataFrame, store: Store) -> None:
-    """Write reports into their as_of partitions; a rerun replaces its own weeks only.
+def with_report_id(report: DataFrame) -> DataFrame:
+    """Reports with a ``report_id`` of 24 hex digits, the first eight the time of writing.
 
-    Each gets a ``report_id`` of 24 hex digits, the first eight the time of writing, so that
-    ids sort in the order of insertion.
+    So ids sort in the order of insertion.
     """
     written = F.lpad(F.lower(F.hex(F.unix_timestamp())), 8, "0")
     own = F.lpad(F.lower(F.hex(F.xxhash64("user_id", "as_of"))), 16, "0")
-    rows = report.withColumn("report_id", F.concat(written, own))
-    store.replace_partitions(rows.withColumn("as_of", times.utc_text("as_of")))
+    return report.withColumn("report_id", F.concat(written, own))
+
+
+def append_reports(report: DataFrame, store: Store) -> None:
+    """Write reports into their as_of partitions; a rerun replaces its own weeks only."""
+    store.replace_partitions(with_report_id(report).withColumn("as_of", times.utc_text("as_of")))
 
 
 def read_reports(spark: SparkSession, store: Store) -> DataFrame:
