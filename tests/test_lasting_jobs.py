@@ -19,7 +19,11 @@ from tunelens.sources.tables import read_table, table_topic
 from tunelens.streaming.play_stream import history_rows
 
 WEEK = dt.timedelta(days=7)
-INT = range(-(2**31), 2**31)
+
+
+def _int(value):
+    """A whole number that fits 32 bits, else None."""
+    return value if isinstance(value, int) and -(2**31) <= value < 2**31 else None
 
 
 def _rows(df):
@@ -33,7 +37,7 @@ def _plays(data_dir):
         time = brute.epoch_text(play["timestamp"])
         if time is not None:
             duration = play["duration_ms"]
-            yield play["user_id"], brute.mood(play), duration if duration in INT else None, time, published.tz_convert(None)
+            yield play["user_id"], brute.mood(play), _int(duration), time, published.tz_convert(None)
 
 
 def _totals(plays):
@@ -93,7 +97,7 @@ def test_late_plays_restate_their_reports_only(spark, data_dir, tmp_path):
     (user, as_of), *_ = want
     stale = spark.createDataFrame([(user, as_of, 1), ("someone", as_of, 2)], "user_id string, as_of timestamp, track_count int")
     missing = [f for f in reports.schema.fields if f.name not in stale.columns]
-    for _, part in enumerate((stale.where("track_count = 1"), stale.where("track_count = 2"))):
+    for part in (stale.where("track_count = 1"), stale.where("track_count = 2")):
         reports.append(part.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in missing)))
     untouched = [name for name in reports.files() if reports.read([name]).where("track_count = 2").count()]
     for _ in range(2):
@@ -114,7 +118,7 @@ def test_repair_adds_what_the_history_lacks_once(spark, data_dir, tmp_path):
         key = tuple(fields.get(name) for name in jobs.PLAY_KEY)
         if all(isinstance(value, str) for value in key) and key not in known:
             duration = fields["duration_ms"] if fields.get("duration_ms") is not None else fields.get("col4")
-            want[key] = (fields.get("track_name"), duration if duration in INT else None, fields.get("mood"), fields.get("recommendations"))
+            want[key] = (fields.get("track_name"), _int(duration), fields.get("mood"), fields.get("recommendations"))
     found = jobs.repair_history(updates, history).collect()
     assert len(found) == len(want) > 0
     for row in found:
