@@ -62,11 +62,16 @@ def classify_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.mood_labels(_catalog(spark, data_dir))
 
 
+def part_catalog(catalog: DataFrame, usable: Store, quarantine: Store) -> None:
+    """Set invalid lines aside with their problems and pass only valid ones on."""
+    for lines, store in zip(ops.split_valid(catalog), (usable, quarantine), strict=True):
+        store.overwrite(lines)
+
+
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every line; invalid lines go to a quarantine folder with their problems."""
+    """Part the catalog in valid and invalid lines, and return every line's problems."""
     catalog = _catalog(spark, data_dir)
-    _, quarantined = ops.split_valid(catalog)
-    scratch_store(spark, "validate_catalog", "quarantine").overwrite(quarantined)
+    part_catalog(catalog, *(scratch_store(spark, "validate_catalog", part) for part in ("usable", "quarantine")))
     return ops.validate_catalog(catalog)
 
 

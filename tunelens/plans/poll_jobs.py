@@ -50,12 +50,15 @@ def publish_to_topic(values: DataFrame, topic: Store) -> None:
 
 
 def player_poll_producer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn featured track polls into play events and publish them to the play topic."""
-    events = ops.publish_plays(
-        ops.snapshots_to_plays(_polls(spark, data_dir), _features(spark, data_dir))
-    )
-    publish_to_topic(events, scratch_store(spark, "player_poll_producer", "play_topic"))
-    return events
+    """Turn featured track polls into play events and publish them to the play topic.
+
+    The events are stored first, so that the polls are joined with their features once.
+    """
+    events = scratch_store(spark, "player_poll_producer", "events")
+    events.overwrite(ops.publish_plays(ops.snapshots_to_plays(_polls(spark, data_dir), _features(spark, data_dir))))
+    stored = events.read(spark)
+    publish_to_topic(stored, scratch_store(spark, "player_poll_producer", "play_topic"))
+    return stored
 
 
 def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
