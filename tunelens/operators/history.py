@@ -22,7 +22,9 @@ from tunelens.functions import times
 from tunelens.functions.codecs import HISTORY_COLUMNS
 from tunelens.functions.moods import MOODS
 from tunelens.operators.catalog import popularity_order, distinct_tracks_per_mood
-from tunelens.operators.ordered import rank_within
+from tunelens.operators.ordered import rank_within, with_next
+from tunelens.operators.sessions import sessionize
+from tunelens.operators.skewed import join_lookup
 
 AsOf = str | dt.datetime
 
@@ -415,7 +417,8 @@ def personal_recommendations(
     once per mood. A user can lose at most ``r`` of them, where ``r`` counts the mood's
     candidates whose name the user played, so ranks 1..k+r of the mood hold the answer.
     Each user is expanded to exactly those ranks and joined on (mood, rank): the work is
-    k + r rows per user, never users times candidates.
+    k + r rows per user, never users times candidates. Many users ask for a mood's first
+    ranks and have played its best-known names, so both joins set apart their heavy keys.
     """
     ranked = rank_within(distinct_tracks_per_mood(catalog), ["mood"], popularity_order())
     moods = dominant_mood(history, as_of).filter(F.col("user_id").isNotNull()).select(
@@ -426,21 +429,17 @@ def personal_recommendations(
         .select("user_id", "track_name")
         .distinct()
     )
+    namesakes = ranked.groupBy("mood", "track_name").agg(F.count(F.lit(1)).alias("_tracks"))
     lost = (
-        moods.join(played, "user_id")
-        .join(ranked.select("mood", "track_name"), ["mood", "track_name"])
+        join_lookup(moods.join(played, "user_id"), namesakes, ["mood", "track_name"])
         .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("_lost"))
+        .agg(F.sum("_tracks").alias("_lost"))
     )
-    need = moods.join(lost, "user_id", "left").withColumn(
-        "rank", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("_lost", F.lit(0)).cast("int")))
+    need = moods.join(lost, "user_id", "left").select(
+        "user_id", "mood", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("_lost", F.lit(0)).cast("int"))).alias("rank")
     )
-    # Every user of a mood asks for ranks 1..k, so those keys are hot: they come from a
-    # broadcast table of at most k rows per mood. Deeper ranks are per user and shuffle.
-    top = ranked.filter(F.col("rank") <= k)
-    head = need.filter(F.col("rank") <= k).join(F.broadcast(top), ["mood", "rank"])
-    tail = need.filter(F.col("rank") > k).join(ranked.filter(F.col("rank") > k), ["mood", "rank"])
-    shortlist = head.unionByName(tail).join(played, ["user_id", "track_name"], "left_anti")
+    candidates = join_lookup(need, ranked.select("mood", "rank", "track_name", "track_artist"), ["mood", "rank"])
+    shortlist = candidates.join(played, ["user_id", "track_name"], "left_anti")
     w = Window.partitionBy("user_id").orderBy("rank")
     return (
         shortlist.withColumn("rank", F.row_number().over(w))
@@ -449,6 +448,60 @@ def personal_recommendations(
     )
 
 
+def recommendation_backtest(
+    history: DataFrame, catalog: DataFrame, as_of: AsOf = DEFAULT_AS_OF, days: int = 7, k: int = 3
+) -> DataFrame:
+    """Per mood: recommendations made ``days`` days before ``as_of``, and how many were played since.
+
+    They are made from the plays before that time alone. A user belongs to the mood they had
+    then, also when it left nothing to recommend. Only dated plays count.
+    """
+    end = times.as_datetime(as_of)
+    cutoff = end - dt.timedelta(days=days)
+    before = timed(history.filter(F.col("timestamp") < times.history_text(cutoff)))
+    users = dominant_mood(before, cutoff).filter(F.col("user_id").isNotNull()).select(
+        "user_id", F.col("most_common_mood").alias("mood")
+    )
+    recommended = personal_recommendations(before, catalog, cutoff, k).select("user_id", "track_name")
+    since = in_window(history, cutoff, end).select("user_id", "track_name", F.lit(1).alias("_played")).distinct()
+    hits = (
+        recommended.join(since, ["user_id", "track_name"], "left")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("recommended"), F.count("_played").alias("played"))
+    )
+    per_mood = users.join(hits, "user_id", "left").groupBy("mood").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.coalesce(F.sum("recommended"), F.lit(0)).alias("recommended"),
+        F.coalesce(F.sum("played"), F.lit(0)).alias("played"),
+    )
+    share = F.when(F.col("recommended") > 0, F.lit(100.0) * F.col("played") / F.col("recommended"))
+    return per_mood.withColumn("played_pct", share)
+
+
+def mood_after_recommendation(history: DataFrame, gap_seconds: int = 30) -> DataFrame:
+    """Per mood: listens that carried recommendations, and how often the next one has that mood.
+
+    Rows of one user and track up to ``gap_seconds`` apart are one listen, with the mood of its
+    first row. Repeated rows change nothing.
+    """
+    rows = (
+        timed(history.filter(F.col("user_id").isNotNull() & F.col("track_id").isNotNull()))
+        .groupBy("user_id", "track_id", "played_at")
+        .agg(F.min("mood").alias("mood"), F.max(F.coalesce(F.size("recommendations") > 0, F.lit(False))).alias("shown"))
+    )
+    listens = sessionize(
+        rows, ["user_id", "track_id"], "played_at", gap_seconds, {"shown": "shown"}, first_cols={"mood": "mood"}
+    ).select("user_id", "track_id", "started_at", "mood", "shown")
+    followed = with_next(listens, ["user_id"], [F.col("started_at").asc(), F.col("track_id").asc()], "mood")
+    counts = followed.filter("shown").groupBy("mood").agg(
+        F.count(F.lit(1)).alias("listens"),
+        F.count("next").alias("followed"),
+        F.count(F.when(F.col("next.mood") == F.col("mood"), 1)).alias("stayed"),
+    )
+    share = F.when(F.col("followed") > 0, F.lit(100.0) * F.col("stayed") / F.col("followed"))
+    return counts.withColumn("stayed_pct", share)
+
+
 def user_mood_profile(history: DataFrame) -> DataFrame:
     """Per user and mood over all history: plays, share of the user's plays, minutes."""
     cells = history.filter(F.col("user_id").isNotNull()).groupBy("user_id", "mood").agg(

@@ -1,4 +1,4 @@
-"""Ranking inside groups that may be too large for one task.
+"""Ranks and next rows inside groups that may be too large for one task.
 
 ``row_number().over(Window.partitionBy(g))`` sorts each group in a single task, so one
 group holding a third of the data becomes a third of the work on one executor. Here the
@@ -73,3 +73,32 @@ def rank_within(
     return joined.withColumn(name, rank).drop(
         _PID, _POS, "_o_pid", "_first", "_before", *[f"_o_{g}" for g in groups]
     )
+
+
+def with_next(df: DataFrame, groups: list[str], order: list[Column], value: str, name: str = "next") -> DataFrame:
+    """Add the struct ``name``, which holds ``value`` of the next row of the group in ``order``.
+
+    It is NULL for a group's last row. A group may run over many range partitions. Inside each, a
+    window finds the next row; the last row there takes the first one of the group's next
+    partition. At most one group crosses from a partition to the next, so the table of such
+    crossings is smaller than the number of partitions and is broadcast.
+    """
+    keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = sorted_ranges(df, keys, partitions).checkpoint()
+    held = F.struct(F.col(value).alias(value))
+    pieces = ranged.groupBy(_PID, *groups).agg(F.min_by(held, _POS).alias("_head"), F.max(_POS).alias("_end"))
+    later = F.lead("_head").over(Window.partitionBy(*groups).orderBy(_PID))
+    crossings = (
+        pieces.withColumn("_across", later)
+        .where("_across is not null")
+        .select(F.col(_PID).alias("_c_pid"), F.col("_end").alias("_c_pos"), "_across")
+    )
+    inside = F.lead(held).over(Window.partitionBy(_PID, *groups).orderBy(_POS))
+    at_edge = (F.col(_PID) == F.col("_c_pid")) & (F.col(_POS) == F.col("_c_pos"))
+    return (
+        ranged.withColumn("_inside", inside)
+        .join(F.broadcast(crossings), at_edge, "left")
+        .withColumn(name, F.coalesce("_inside", "_across"))
+        .drop(_PID, _POS, "_inside", "_c_pid", "_c_pos", "_across")
+    )

@@ -41,7 +41,8 @@ def decode_updates(messages: DataFrame) -> DataFrame:
 def recency_key() -> F.Column:
     """Order of updates within a user: timestamp text, then track id, then offset.
 
-    NULL timestamp or track id ranks below every value.
+    NULL timestamp or track id ranks below every value. Duration and name decide where a topic
+    keeps no offsets.
     """
     return F.struct(
         F.col("timestamp").isNotNull(),
@@ -49,6 +50,8 @@ def recency_key() -> F.Column:
         F.col("track_id").isNotNull(),
         F.coalesce(F.col("track_id"), F.lit("")),
         F.col("msg_offset"),
+        F.col("duration_ms"),
+        F.col("track_name"),
     )
 
 

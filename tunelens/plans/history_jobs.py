@@ -197,6 +197,16 @@ def personal_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last week's recommendations per mood and how many the users then played."""
+    return ops.recommendation_backtest(_history(spark, data_dir), table(spark, data_dir, "track_catalog"))
+
+
+def mood_after_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often listeners stay in a mood after a listen that carried recommendations."""
+    return ops.mood_after_recommendation(_history(spark, data_dir))
+
+
 def user_mood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, shares and minutes per user and mood over all history."""
     return ops.user_mood_profile(_history(spark, data_dir))

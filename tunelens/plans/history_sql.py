@@ -182,3 +182,35 @@ g AS (SELECT product, mood, count(*) AS plays, count(DISTINCT user_id) AS listen
 SELECT product, mood, plays, listeners,
        100.0 * plays / sum(plays) OVER (PARTITION BY product) AS share_pct
 FROM g"""
+
+MOOD_AFTER_RECOMMENDATION_SQL = f"""
+WITH h AS (SELECT user_id, track_id, t, mood, coalesce(len(recommendations), 0) > 0 AS shown FROM ({_TIMED})
+           WHERE user_id IS NOT NULL AND track_id IS NOT NULL AND t IS NOT NULL),
+g AS (SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 30 SECOND THEN 0 ELSE 1 END AS s
+      FROM h WINDOW w AS (PARTITION BY user_id, track_id ORDER BY t)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY user_id, track_id ORDER BY t, s DESC
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g),
+l AS (SELECT user_id, track_id, min(t) AS started, arg_min(mood, (t, mood)) AS mood, bool_or(shown) AS shown
+      FROM n GROUP BY user_id, track_id, sid),
+f AS (SELECT *, lead(mood) OVER (PARTITION BY user_id ORDER BY started, track_id) AS next FROM l)
+SELECT mood, count(*) AS listens, count(next) AS followed, count(*) FILTER (next = mood) AS stayed,
+       100.0 * count(*) FILTER (next = mood) / nullif(count(next), 0) AS stayed_pct
+FROM f WHERE shown GROUP BY mood"""
+
+RECOMMENDATION_BACKTEST_SQL = f"""
+WITH h AS (SELECT * FROM ({_TIMED}) WHERE user_id IS NOT NULL AND t IS NOT NULL),
+c AS (SELECT user_id, mood, count(*) AS n FROM h
+      WHERE t >= TIMESTAMP '2026-11-16 00:00:00' AND t < TIMESTAMP '2026-11-23 00:00:00' GROUP BY user_id, mood),
+m AS (SELECT user_id, arg_min(mood, (-n, mood)) AS mood FROM c GROUP BY user_id),
+cand AS (SELECT mood, track_name, track_artist, max(track_popularity) AS pop
+         FROM (SELECT *, {MOOD_CASE} AS mood FROM track_catalog) GROUP BY mood, track_name, track_artist),
+old AS (SELECT DISTINCT user_id, track_name FROM h WHERE t < TIMESTAMP '2026-11-23 00:00:00'),
+fresh AS (SELECT m.user_id, cand.* FROM m JOIN cand USING (mood)
+          WHERE NOT EXISTS (SELECT 1 FROM old WHERE old.user_id = m.user_id AND old.track_name = cand.track_name)),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY pop DESC NULLS LAST, track_name NULLS LAST,
+                                   track_artist NULLS LAST) AS rank FROM fresh),
+s AS (SELECT user_id, EXISTS (SELECT 1 FROM h WHERE h.user_id = r.user_id AND h.track_name = r.track_name AND {_WEEK}) AS played
+      FROM r WHERE rank <= 3)
+SELECT m.mood, count(DISTINCT m.user_id) AS users, count(s.user_id) AS recommended, count(*) FILTER (s.played) AS played,
+       100.0 * count(*) FILTER (s.played) / nullif(count(s.user_id), 0) AS played_pct
+FROM m LEFT JOIN s USING (user_id) GROUP BY m.mood"""

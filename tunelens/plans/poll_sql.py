@@ -131,3 +131,20 @@ r AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY listens DESC
              AS rank FROM g)
 SELECT r.week_start, CAST(r.rank AS INTEGER) AS rank, r.artist_id, nm.artist_name, r.listens, r.listeners
 FROM r LEFT JOIN nm ON nm.artist_id IS NOT DISTINCT FROM r.artist_id WHERE r.rank <= 10"""
+
+# Recommendations are joined to one text, as name|artist;name|artist.
+POLLS_TO_NOW_PLAYING_SQL = f"""
+WITH e AS (SELECT p.user_id, p.track_id, strftime(date_trunc('second', p.polled_at), '%Y-%m-%d %H:%M:%S') AS ts,
+                  try_cast(p.duration_ms AS INTEGER) AS ms, p.track_name, {MOOD_CASE} AS mood
+           FROM ({_TRACK_POLLS}) p JOIN audio_features f ON f.track_id = p.track_id WHERE p.user_id IS NOT NULL),
+u AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, track_id DESC,
+                                   ms DESC NULLS LAST, track_name DESC NULLS LAST) AS k FROM e),
+r AS (SELECT mood, track_name, track_artist,
+             row_number() OVER (PARTITION BY mood ORDER BY track_popularity DESC NULLS LAST, track_name NULLS LAST,
+                                track_artist NULLS LAST) AS rank
+      FROM (SELECT *, {MOOD_CASE} AS mood FROM track_catalog)),
+l AS (SELECT mood, string_agg(coalesce(track_name, '') || '|' || coalesce(track_artist, ''), ';' ORDER BY rank) AS recs
+      FROM r WHERE rank <= 3 GROUP BY mood)
+SELECT user_id, ts AS timestamp, mood, coalesce(track_name, '') AS track_name, coalesce(ms, 0) AS duration_ms,
+       coalesce(recs, '') AS recommendations, coalesce(ms, 0) / 60000.0 AS duration_min
+FROM u LEFT JOIN l USING (mood) WHERE k = 1"""

@@ -174,6 +174,14 @@ def read_update_store(spark: SparkSession, layout: PlayStreamLayout) -> DataFram
     return spark.read.parquet(layout.updates)
 
 
+def stream_updates(spark: SparkSession, layout: PlayStreamLayout) -> DataFrame:
+    """The update topic that the file sink writes, as a stream; files have no offsets."""
+    sent = spark.readStream.schema("key binary, value binary").parquet(layout.updates)
+    return sent.select(
+        F.lit(None).cast("long").alias("msg_offset"), F.col("key").alias("msg_key"), F.col("value").alias("msg_value")
+    )
+
+
 def await_play_stream(
     spark: SparkSession, queries: list[StreamingQuery], timeout_s: float | None = None
 ) -> bool:
