@@ -4,35 +4,58 @@ import math
 import zlib
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from tests.llm.rows import frame, odd_texts, prose
-from tunelens.llm.ppm_scoring import score_documents, score_texts
-from tunelens.llm.ppm_trie import ByteTrie, join_texts, keys_at
+from tunelens.llm.ppm_scoring import score_documents
 
 
-def trie_of(texts, order=3):
-    stream, _ = join_texts(texts, order)
-    keys = keys_at(stream, order + 1)
-    levels = []
-    for depth in range(order + 1):
-        mark = np.uint64(1 << 8 * (depth + 1))
-        levels.append(np.unique((keys & (mark - np.uint64(1))) | mark, return_counts=True))
-    return ByteTrie(levels, len(stream))
+ORDER = 3
 
 
-def test_probabilities_of_the_next_byte_add_up_to_at_most_one():
-    trie = trie_of([b"abracadabra", b"abba", b"cad"])
-    for context in (b"", b"a", b"abr", b"zz", b"ca"):
-        before = score_texts(trie, [context])[0] - end_cost(trie, context)
-        total = sum(10 ** (score_texts(trie, [context + bytes([b])])[0] - end_cost(trie, context + bytes([b])) - before) for b in range(255))
-        assert 0.5 < total + 10 ** end_cost(trie, context) <= 1.0001
+class PlainModel:
+    """The same model with a dictionary of contexts, one byte at a time."""
 
+    def __init__(self, texts):
+        self.seen = {}
+        for text in texts:
+            for context, byte in self.steps(text):
+                for size in range(ORDER + 1):
+                    self.seen.setdefault(context[ORDER - size :], Counter())[byte] += 1
 
-def end_cost(trie, text):
-    stream, _ = join_texts([text], trie.order)
-    return trie.log10_probabilities(stream)[len(text)]
+    @staticmethod
+    def steps(text):
+        data = b"\xff" * ORDER + b" ".join((text or "").encode().lower().split()) + b"\xff"
+        return [(data[i - ORDER : i], data[i]) for i in range(ORDER, len(data))]
+
+    def chance(self, context, byte):
+        chance, excluded = 1.0, set()
+        for size in range(ORDER, -1, -1):
+            seen = self.seen.get(context[ORDER - size :])
+            if seen is None:
+                continue
+            left = sum(n for symbol, n in seen.items() if symbol not in excluded) + len(seen) + 1
+            if byte in seen:
+                return chance * seen[byte] / left
+            chance, excluded = chance * (len(seen) + 1) / left, set(seen)
+        return chance / max(1, 256 - len(excluded))
+
+    def score(self, text):
+        return sum(math.log10(self.chance(*step)) for step in self.steps(text))
+
+
+def test_chances_of_the_next_byte_add_up_to_one():
+    model = PlainModel(["abracadabra", "abba", "cad"])
+    for context in (b"\xff\xff\xff", b"abr", b"zzz", b"\xffca"):
+        assert sum(model.chance(context, byte) for byte in range(256)) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("bits", [22, 6, 0])
+def test_scores_equal_a_plain_model_whatever_is_broadcast(spark, bits):
+    texts = odd_texts() | {20 + i: prose(i, 40) for i in range(40)} | {80 + i: "w\u00f6rter " * i + "aaaaaaaa" for i in range(20)}
+    model = PlainModel([t for k, t in texts.items() if zlib.crc32(str(k).encode()) % 10])
+    scored = score_documents(frame(spark, texts), order=ORDER, common_bits=bits, common_gram_bits=bits).collect()
+    assert {r["doc_id"]: r["score"] for r in scored} == pytest.approx({k: model.score(t) for k, t in texts.items()})
 
 
 def test_base_scores_follow_the_word_counts(spark):

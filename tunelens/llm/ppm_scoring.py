@@ -2,7 +2,8 @@
 
 A text is read as its words, A-Z lower-cased, with one space between them and an end mark. The
 model codes it byte by byte, each in the longest context of up to ``order`` bytes that the
-trained trie knows. Counts come from the whole training part of the corpus.
+training texts know. Counts come from the whole training part of the corpus, and the model grows
+with it: common strings are broadcast, and the rarer ones that a text needs meet it in a join.
 
 A plain word-count model, whose vocabulary grows with the corpus, gives a score to compare with.
 """
@@ -13,17 +14,16 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.llm.ppm_trie import ByteTrie, join_texts, keys_at
-from tunelens.llm.texts import held_out, keyed_texts, table_rows, words
+from tunelens.llm.key_index import KeyIndex
+from tunelens.llm.ppm_trie import code_lengths, coded, gram_counts, grams_of
+from tunelens.llm.texts import held_out, keyed_texts, text_lots, words
 
 _FLUSH_WORDS = 400_000
-_FLUSH_GRAMS = 6_000_000
-_ROWS_AT_ONCE = 1000
+_BYTES_AT_ONCE = 2_000_000
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -62,67 +62,6 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _coded(texts: pa.Array) -> list[bytes]:
-    return [b" ".join(words(text.as_py())) for text in texts]
-
-
-def train_trie(texts: DataFrame, order: int = 5, share_bits: int = 22) -> ByteTrie:
-    """Learn a context trie from the training texts (columns text, trains).
-
-    A byte string becomes a node if it makes up at least one in ``2**share_bits`` of all
-    trained positions. At most ``2**share_bits`` strings of each length can, so the trie's
-    size has a bound that does not depend on the corpus; rarer strings add to the escape
-    weight of their context.
-    """
-    length = order + 1
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: list[pd.Series] = []
-
-        def rows() -> pa.RecordBatch:
-            total = pd.concat(sums).groupby(level=0, sort=False).sum()
-            return pa.RecordBatch.from_arrays([pa.array(total.index.to_numpy()), pa.array(total.to_numpy())], ["gram", "n"])
-
-        for batch in table_rows(batches, _ROWS_AT_ONCE):
-            stream, _ = join_texts(_coded(batch["text"]), order)
-            sums.append(pd.Series(keys_at(stream, length).view(np.int64)).value_counts(sort=False))
-            if sum(map(len, sums)) > _FLUSH_GRAMS:
-                yield rows()
-                sums.clear()
-        if sums:
-            yield rows()
-
-    counts = (
-        texts.where("trains")
-        .select("text")
-        .mapInArrow(grams, "gram long, n long")
-        .groupBy("gram")
-        .agg(F.sum("n").alias("n"))
-        .checkpoint()
-    )
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for depth in range(length):
-        mark = 1 << 8 * (depth + 1)
-        suffix = F.col("gram").bitwiseAND(F.lit(mark - 1)).bitwiseOR(F.lit(mark))
-        level = (
-            counts.groupBy(suffix.alias("gram"))
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= F.lit(total / 2**share_bits))
-            .toArrow()
-        )
-        levels.append((level["gram"].to_numpy().view(np.uint64), level["n"].to_numpy()))
-    return ByteTrie(levels, total)
-
-
-def score_texts(trie: ByteTrie, texts: list[bytes]) -> np.ndarray:
-    """The log10 probability of each text and its end."""
-    stream, starts = join_texts(texts, trie.order)
-    sums = np.concatenate([[0.0], np.cumsum(trie.log10_probabilities(stream))])
-    ends = starts + np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-    return sums[ends] - sums[starts]
-
-
 def score_documents(
     docs: DataFrame,
     key: str = "doc_id",
@@ -130,6 +69,7 @@ def score_documents(
     folds: int = 10,
     order: int = 5,
     common_bits: int = 20,
+    common_gram_bits: int = 22,
 ) -> DataFrame:
     """Score every text under a model learnt from all texts but one fold of the keys.
 
@@ -138,8 +78,9 @@ def score_documents(
     model with 0.1 added to each count) and ``score``, both log10 probabilities.
 
     Words that make up one in ``2**common_bits`` of all trained tokens are at most that
-    many; they are broadcast and added up where the text is read. The other words of each
-    document meet the vocabulary in a join. A NULL text is empty and has only its end. Rows
+    many, and so are the byte strings of one in ``2**common_gram_bits``; they are broadcast and
+    added up where the text is read. The others of each document meet their values in a join,
+    so both numbers change the work but not the scores. A NULL text is empty and has only its end. Rows
     that share a key (an integer) add up to one row; an empty table gives no rows.
     """
     rows = keyed_texts(docs, key, text).withColumn("trains", ~F.coalesce(held_out(F.col("key"), folds), F.lit(False)))
@@ -150,36 +91,58 @@ def score_documents(
     least = max(1.0, total / 2**common_bits)
     common = weighed.where(F.col("n") >= least).toArrow()
     shared = spark.sparkContext.broadcast(dict(zip(common["word"].to_pylist(), common["base"].to_pylist(), strict=True)))
-    trie = spark.sparkContext.broadcast(train_trie(rows, order))
+    counts = gram_counts(rows, order).checkpoint()
+    trained = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    lengths = code_lengths(counts, order).checkpoint()
+    often = max(1.0, trained / 2**common_gram_bits)
+    frequent = lengths.where(F.col("n") >= often).select("gram", F.col("log10").cast("double")).toArrow()
+    grams = spark.sparkContext.broadcast((frequent["gram"].to_numpy().view(np.uint64), frequent["log10"].to_numpy()))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each rarer word of a text, and one with its score and common words.
+        """One row for each rarer word or byte string of a text, and one with the sums of its common ones.
 
-        The latter stands under a space and the text's key: no word holds a space, so it
-        meets nothing in the join, and such rows spread over all partitions.
+        The latter stands under a space and the text's key, byte strings under a space and
+        their bytes behind the leading one: no word holds a space, so the three never meet in the
+        join, and all such rows spread over all partitions.
         """
         known = shared.value
-        for batch in table_rows(batches, _ROWS_AT_ONCE):
-            scores = score_texts(trie.value, _coded(batch["text"])).tolist()
+        index, values = KeyIndex(grams.value[0]), grams.value[1]
+        for batch in text_lots(batches, _BYTES_AT_ONCE):
+            keys, of = grams_of(coded(batch["text"]), order)
+            place = index.find(keys)
+            there = place >= 0
+            scores = np.bincount(of[there], values[place[there]], batch.num_rows).tolist()
+            ids = batch["row"].to_pylist()
             out: list[tuple] = []
-            for row, value, score in zip(batch["row"].to_pylist(), batch["text"], scores, strict=True):
-                counts = Counter(words(value.as_py()))
-                counts[b""] = 1
+            for row, value, score in zip(ids, batch["text"], scores, strict=True):
+                found = Counter(words(value.as_py()))
+                found[b""] = 1
                 n, base = 0, 0.0
-                for word, times in counts.items():
+                for word, times in found.items():
                     if word in known:
                         n, base = n + times, base + times * known[word]
                     else:
                         out.append((row, word, times, None, None))
                 out.append((row, b" %d" % (row or 0), n, base, score))
             kinds = [pa.int64(), pa.binary(), pa.int64(), pa.float64(), pa.float64()]
+            names = ["row", "word", "times", "sum_base", "score"]
             arrays = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, ["row", "word", "times", "sum_base", "score"])
+            yield pa.RecordBatch.from_arrays(arrays, names)
+            rare = np.flatnonzero(~there)
+            if len(rare):
+                named = keys[rare].astype(">u8").view(np.uint8).reshape(-1, 8)
+                named[:, 0] = ord(" ")
+                terms = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8), len(rare), [None, pa.py_buffer(named)])
+                none = pa.nulls(len(rare))
+                arrays = [batch["row"].take(pa.array(of[rare])), terms, none, none, none]
+                yield pa.RecordBatch.from_arrays([a.cast(k) for a, k in zip(arrays, kinds, strict=True)], names)
 
     terms = rows.select(F.col("key").cast("long").alias("row"), "text").mapInArrow(
         add_up, "row long, word binary, times long, sum_base double, score double"
     )
-    rare = weighed.where(F.col("n") < least)
+    packed = F.unhex(F.concat(F.lit("20"), F.lpad(F.hex("gram"), 14, "0")))
+    rare_grams = lengths.where(F.col("n") < often).select(packed.alias("word"), F.lit(None), F.lit(None), "log10")
+    rare = weighed.where(F.col("n") < least).select("word", "n", "base", F.lit(None).cast("double").alias("log10")).union(rare_grams)
     seen = F.col("sum_base").isNotNull() | (F.col("n") > 0)
     return (
         terms.join(rare, "word", "left")
@@ -188,7 +151,7 @@ def score_documents(
             F.sum("times").alias("n_tokens"),
             F.sum(F.when(seen, F.col("times")).otherwise(0)).alias("n_known"),
             F.sum(F.coalesce("sum_base", F.col("times") * F.col("base"))).alias("base_score"),
-            F.sum("score").alias("score"),
+            F.sum(F.coalesce("score", "log10")).alias("score"),
         )
         .select(
             F.col("row").alias(key),

@@ -1,105 +1,137 @@
-"""A byte-context trie for prediction by partial matching, held in numpy arrays.
+"""A byte-context trie for prediction by partial matching, held in Spark tables.
 
-A node is a byte string of one to ``order + 1`` bytes with its count in the training
-text; the last byte is the predicted symbol and the bytes before it are its context.
-Byte 0xFF never occurs in UTF-8, so it marks both the start and the end of a text.
+A node is a byte string: its last byte is the predicted symbol, the bytes before it are its
+context. Byte 0xFF never occurs in UTF-8, so it marks both the start and the end of a text. A
+string is packed in an integer behind a leading one bit, which keeps lengths apart.
 
-The probability of a byte is found in its longest known context. A context that has not
-seen the byte escapes to the next shorter one, with weight ``children + rare`` against the
-counts of its known symbols (``rare`` counts what was seen but is no node of its own), and
-the symbols it knows are excluded there, as they would not have escaped.
+The code length of a byte depends on it and the ``order`` bytes before it alone. So it is worked
+out once for each distinct string of ``order + 1`` bytes, from the counts of all of them: nothing
+is left out, however rare.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tunelens.llm.key_index import KeyIndex
+from tunelens.llm.texts import text_lots, words
 
 END = 0xFF
+_BYTES_AT_ONCE = 4_000_000
+_FLUSH_GRAMS = 6_000_000
 
 
-def keys_at(stream: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` bytes that end at each position, packed in an integer.
+def coded(texts: pa.Array) -> list[bytes]:
+    """The bytes that the model reads: the words of each text with one space between them."""
+    return [b" ".join(words(text.as_py())) for text in texts]
 
-    A leading one bit keeps strings of different lengths apart. Positions before the
-    first full window read as if the stream began with end marks.
-    """
-    packed = np.full(len(stream), 1, np.uint64)
-    padded = np.concatenate([np.full(length - 1, END, np.uint8), stream])
-    for offset in range(length):
+
+def grams_of(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The packed ``order + 1`` bytes up to each byte and each end of the texts, and whose they are."""
+    marks = bytes([END]) * order
+    stream = np.frombuffer(marks.join([b"", *texts, b""]), np.uint8)
+    packed = np.ones(len(stream) - order, np.uint64)
+    for offset in range(order + 1):
         packed <<= np.uint64(8)
-        packed |= padded[offset : offset + len(stream)]
-    return packed
+        packed |= stream[offset : offset + len(packed)]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    of = np.repeat(np.arange(len(texts)), sizes)
+    # Each text is followed by ``order`` marks, of which only the first is coded.
+    return packed[np.arange(len(of)) + of * (order - 1)], of
 
 
-def join_texts(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one stream, each followed by ``order`` end marks, and their starts.
+def gram_counts(texts: DataFrame, order: int) -> DataFrame:
+    """Each distinct string of ``order + 1`` bytes in ``texts`` (text, trains): ``gram`` and ``n``.
 
-    So many marks keep a text's contexts free of the text before it. The first mark after
-    a text is its end; the others only part it from the next.
+    ``n`` counts the training texts. Strings that only other texts hold count 0.
     """
-    marks = bytes([END]) * order
-    stream = np.frombuffer(marks.join([*texts, b""]), np.uint8)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + order
-    return stream, np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: list[pd.Series] = []
 
-class ByteTrie:
-    """Escape estimation and symbol exclusion over trained node counts.
+        def rows() -> pa.RecordBatch:
+            total = pd.concat(sums).groupby(level=0, sort=False).sum()
+            return pa.RecordBatch.from_arrays([pa.array(total.index.to_numpy()), pa.array(total.to_numpy())], ["gram", "n"])
 
-    ``levels[k]`` holds the packed strings of ``k + 1`` bytes and their counts. Every
-    suffix of a node must be a node, which holds when nodes are kept by a least count.
-    """
+        for batch in text_lots(batches, _BYTES_AT_ONCE):
+            grams, of = grams_of(coded(batch["text"]), order)
+            trains = batch["trains"].to_numpy(zero_copy_only=False)[of]
+            keys = grams.view(np.int64)
+            sums.append(pd.Series(keys[trains]).value_counts(sort=False))
+            others = pd.unique(keys[~trains])
+            sums.append(pd.Series(np.zeros(len(others), np.int64), others))
+            if sum(map(len, sums)) > _FLUSH_GRAMS:
+                yield rows()
+                sums.clear()
+        if sums:
+            yield rows()
+
+    counted = texts.select("text", "trains").mapInArrow(count, "gram long, n long")
+    return counted.groupBy("gram").agg(F.sum("n").alias("n"))
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], total: int) -> None:
-        self.order = len(levels) - 1
-        self.indexes = [KeyIndex(keys) for keys, _ in levels]
-        self.counts = [counts.astype(np.float64) for _, counts in levels]
-        self.known, self.escape, self.below = [], [], []
-        for depth in range(len(levels)):
-            if depth == 0:
-                size, of = 1, np.zeros(len(levels[0][0]), np.int64)
-                all_, shorter = np.array([float(total)]), np.zeros(len(of))
-            else:
-                keys = levels[depth][0]
-                size, all_ = len(levels[depth - 1][0]), self.counts[depth - 1]
-                context = (keys >> np.uint64(8)).astype(np.uint64)
-                of = self.indexes[depth - 1].find(context)
-                rest = np.uint64((1 << 8 * depth) - 1)
-                suffix = self.indexes[depth - 1].find((keys & rest) | (rest + np.uint64(1)))
-                shorter = self.counts[depth - 1][suffix]
-            known = np.bincount(of, self.counts[depth], size)
-            self.known.append(known)
-            self.escape.append(np.bincount(of, minlength=size) + np.maximum(all_ - known, 0) + 1.0)
-            self.below.append(np.bincount(of, shorter, size))
-            if depth == self.order:
-                self.direct = np.log10(self.counts[depth] / (known + self.escape[depth])[of])
-        self.unseen = -np.log10(max(1, 257 - len(levels[0][0])))
-
-    def log10_probabilities(self, stream: np.ndarray) -> np.ndarray:
-        """The log10 probability of each byte of a stream of closed texts."""
-        node = self.indexes[self.order].find(keys_at(stream, self.order + 1))
-        scores = np.where(node >= 0, self.direct[node], 0.0)
-        left = np.flatnonzero(node < 0)
-        padded = np.concatenate([np.full(self.order, END, np.uint8), stream])
-        excluded = np.zeros(len(left))
-        for depth in range(self.order, -1, -1):
-            if not len(left):
-                break
-            context = np.ones(len(left), np.uint64)
-            for back in range(depth, 0, -1):
-                context = (context << np.uint64(8)) | padded[left + self.order - back]
-            symbol = (context << np.uint64(8)) | padded[left + self.order]
-            of = self.indexes[depth - 1].find(context) if depth else np.zeros(len(left), np.int64)
-            node = self.indexes[depth].find(symbol)
-            there = of >= 0
-            known = np.where(there, self.known[depth][of] - excluded, 0.0)
-            escape = np.where(there, self.escape[depth][of], 1.0)
-            hit = node >= 0
-            weight = np.where(hit, self.counts[depth][node], escape)
-            scores[left] += np.log10(weight / (known + escape))
-            excluded = np.where(there, self.below[depth][of], 0.0)[~hit]
-            left = left[~hit]
-        scores[left] += self.unseen
-        return scores
+
+def _suffix(string: str, size: int) -> Column:
+    """The last ``size`` bytes of a packed string."""
+    mark = 1 << 8 * size
+    return F.col(string).bitwiseAND(F.lit(mark - 1)).bitwiseOR(F.lit(mark))
+
+
+def _nodes(counts: DataFrame, order: int) -> DataFrame:
+    """All strings of one to ``order + 1`` bytes that end in a trained byte: node, its context, ``n``.
+
+    ``shorter`` is the node without its first byte (NULL for one byte).
+    """
+    level = counts.where("n > 0").select(F.col("gram").alias("node"), "n")
+    nodes = None
+    for size in range(order + 1, 0, -1):
+        shorter = _suffix("node", size - 1) if size > 1 else F.lit(None).cast("long")
+        rows = level.select("node", F.shiftright("node", 8).alias("context"), shorter.alias("shorter"), "n")
+        nodes = rows if nodes is None else nodes.union(rows)
+        level = level.groupBy(_suffix("node", size - 1).alias("node")).agg(F.sum("n").alias("n"))
+    return nodes
+
+
+def code_lengths(counts: DataFrame, order: int) -> DataFrame:
+    """The log10 probability ``log10`` of the last byte of each ``gram`` after those before it.
+
+    A context gives each symbol it has seen its count, and escape the number of such symbols and
+    one more. A symbol it has not seen is looked for in the next shorter context, where the symbols
+    seen in the longer one are excluded, as they would not have escaped. Bytes never seen at all
+    share the last escape. ``counts`` are those of :func:`gram_counts`, best stored before.
+    """
+    trained = counts.where("n > 0").withColumn("context", F.shiftright("gram", 8))
+    longest = trained.groupBy("context").agg(F.sum("n").alias("known"), F.count("*").alias("symbols"))
+    seen = trained.join(longest, "context").select(
+        "gram", "n", F.log10(F.col("n") / (F.col("known") + F.col("symbols") + 1)).alias("log10")
+    )
+
+    nodes = _nodes(counts, order).checkpoint()
+    suffixes = F.array(*(F.struct(F.lit(size).alias("size"), _suffix("gram", size).alias("node")) for size in range(1, order + 2)))
+    asked = counts.where("n = 0").select("gram", F.inline(suffixes)).withColumn("context", F.shiftright("node", 8))
+    counted = nodes.select(F.col("node").alias("shorter"), F.col("n").alias("excluded"))
+    contexts = (
+        nodes.join(asked.select("context").distinct(), "context", "left_semi")
+        .join(counted, "shorter", "left")
+        .groupBy("context")
+        .agg(F.sum("n").alias("known"), F.count("*").alias("symbols"), F.coalesce(F.sum("excluded"), F.lit(0)).alias("excluded"))
+    )
+    found = asked.join(contexts, "context", "left").join(nodes.select("node", "n"), "node", "left")
+    facts = F.struct("n", "known", "symbols", "excluded")
+    sizes = range(1, order + 2)
+    steps = found.groupBy("gram").agg(*(F.max(F.when(F.col("size") == size, facts)).alias(f"of_{size}") for size in sizes))
+
+    total, excluded, escaped = F.lit(0.0), F.lit(0), F.lit(True)
+    for size in reversed(sizes):
+        at = F.col(f"of_{size}")
+        escape = at["symbols"] + 1
+        share = F.coalesce(at["n"], escape) / (at["known"] - excluded + escape)
+        total += F.when(escaped & at["known"].isNotNull(), F.log10(share)).otherwise(0.0)
+        excluded, escaped = F.coalesce(at["excluded"], F.lit(0)), at["n"].isNull()
+    others = F.greatest(F.lit(1), 256 - F.coalesce(F.col("of_1.symbols"), F.lit(0)))
+    total -= F.when(escaped, F.log10(others)).otherwise(0.0)
+    return seen.union(steps.select("gram", F.lit(0).cast("long"), total))
