@@ -62,6 +62,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _least_count(rows: DataFrame, most: int) -> int:
+    """A count ``n`` that no more than ``most`` rows reach: 0 if there are no more, else a power of two."""
+    sizes = rows.groupBy(F.length(F.bin("n")).alias("digits"), (F.col("n") > 0).alias("some")).count().collect()
+    left, least = most, 2**63 - 1
+    for size in sorted(sizes, reverse=True):
+        left -= size["count"]
+        if left < 0:
+            break
+        least = 2 ** (size["digits"] - 1) if size["some"] else 0
+    return least
+
+
 def score_documents(
     docs: DataFrame,
     key: str = "doc_id",
@@ -78,8 +90,8 @@ def score_documents(
     model with 0.1 added to each count) and ``score``, both log10 probabilities.
 
     Words that make up one in ``2**common_bits`` of all trained tokens are at most that
-    many, and so are the byte strings of one in ``2**common_gram_bits``; they are broadcast and
-    added up where the text is read. The others of each document meet their values in a join,
+    many. They are broadcast with the ``2**common_gram_bits`` most frequent byte strings at most,
+    and added up where the text is read. The others of each document meet their values in a join,
     so both numbers change the work but not the scores. A NULL text is empty and has only its end. Rows
     that share a key (an integer) add up to one row; an empty table gives no rows.
     """
@@ -92,11 +104,11 @@ def score_documents(
     common = weighed.where(F.col("n") >= least).toArrow()
     shared = spark.sparkContext.broadcast(dict(zip(common["word"].to_pylist(), common["base"].to_pylist(), strict=True)))
     counts = gram_counts(rows, order).checkpoint()
-    trained = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     lengths = code_lengths(counts, order).checkpoint()
-    often = max(1.0, trained / 2**common_gram_bits)
-    frequent = lengths.where(F.col("n") >= often).select("gram", F.col("log10").cast("double")).toArrow()
-    grams = spark.sparkContext.broadcast((frequent["gram"].to_numpy().view(np.uint64), frequent["log10"].to_numpy()))
+    often = _least_count(lengths, 2**common_gram_bits)
+    frequent = lengths.where(F.col("n") >= often).select("gram", "log10").toArrow()
+    index = KeyIndex(frequent["gram"].to_numpy().view(np.uint64))
+    grams = spark.sparkContext.broadcast((index, frequent["log10"].to_numpy()))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each rarer word or byte string of a text, and one with the sums of its common ones.
@@ -106,7 +118,7 @@ def score_documents(
         join, and all such rows spread over all partitions.
         """
         known = shared.value
-        index, values = KeyIndex(grams.value[0]), grams.value[1]
+        index, values = grams.value
         for batch in text_lots(batches, _BYTES_AT_ONCE):
             keys, of = grams_of(coded(batch["text"]), order)
             place = index.find(keys)
