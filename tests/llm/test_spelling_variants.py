@@ -6,7 +6,7 @@ import random
 from collections import Counter
 
 from tests.llm.rows import frame, odd_texts
-from tunelens.llm.spelling_variants import count_words, group_variants
+from tunelens.llm.spelling_variants import count_words, group_variants, near_words
 
 
 def _one_edit(one: str, other: str) -> bool:
@@ -62,3 +62,9 @@ def test_words_are_counted_in_whole_texts(spark):
     assert count_words(docs.limit(0)).count() == 0
     assert group_variants(count_words(docs.limit(0))).count() == 0
     assert group_variants(spark.createDataFrame([(None, 3), ("hello", 3)], "word string, n long")).count() == 1
+
+
+def test_no_pieces_of_words_pass_through_the_driver(spark):
+    pairs = near_words(spark.createDataFrame([("hello", 9), ("hallo", 3)], "word string, n long"))
+    assert {(r["word"], r["near"]) for r in pairs.collect()} == {("hello", "hallo"), ("hallo", "hello")}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()

@@ -62,6 +62,9 @@ def near_words(counts: DataFrame) -> DataFrame:
     """All pairs of words (``word``, ``near``) that differ by one letter, in both directions.
 
     One letter is inserted, deleted or replaced. ``near_n`` is the count of the near word.
+
+    The pieces are merged in sorted order, as they take many times the space of the stored words
+    by whose size Spark would judge whether to send them all through the driver.
     """
     sized = counts.select("word", "n", F.char_length("word").alias("size"))
     one = sized.select("word", "n", F.explode(_pieces("word", F.col("size"), F.lit(0))).alias("piece"))
@@ -72,7 +75,7 @@ def near_words(counts: DataFrame) -> DataFrame:
     )
     once = (F.char_length("word") < F.col("near_size")) | (F.col("word") < F.col("near"))
     pairs = (
-        one.join(other, "piece")
+        one.join(other.hint("merge"), "piece")
         .where(once & (F.levenshtein("word", "near", 1) == 1))
         .select("word", "n", "near", "near_n")
         .dropDuplicates(["word", "near"])
@@ -99,7 +102,7 @@ def group_variants(counts: DataFrame, times: int = 2) -> DataFrame:
     )
     much_more = -F.col("best.rare") >= times * F.col("n")
     found = stored(
-        counts.join(best, "word", "left").select(
+        counts.join(best.hint("merge"), "word", "left").select(
             "word",
             "n",
             F.coalesce("n_near", F.lit(0)).alias("n_near"),
@@ -110,8 +113,8 @@ def group_variants(counts: DataFrame, times: int = 2) -> DataFrame:
     leads = found.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         further = leads.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = stored(leads.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        moved = stored(leads.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         leads = moved.select("word", "root")
         if moved.where("moved").isEmpty():
             break
-    return found.join(leads, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(leads.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
