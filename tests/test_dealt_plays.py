@@ -19,3 +19,10 @@ def test_copies_are_counted_after_the_shuffle(spark):
     copies = ops.dedupe_history(history)
     assert sorted(r["copies"] for r in copies.collect()) == [1, 1, 2]
     assert not _grouped_before_dealt(copies)
+
+
+def test_moments_are_grouped_after_the_shuffle(spark):
+    history = spark.createDataFrame([_PLAY, (*_PLAY[:4], "Angry", None, _PLAY[6]), (None, *_PLAY[1:])], _SCHEMA)
+    plays = ops._shown_plays(history)
+    assert [(r["mood"], r["shown"]) for r in plays.collect()] == [("Angry", True)]
+    assert not _grouped_before_dealt(plays)
