@@ -158,6 +158,39 @@ def test_exact_search_repairs_poor_candidates(spark, cosine):
         assert set(mine.neighbor_id) <= exact_ties
 
 
+def test_points_are_compared_with_few_cells():
+    from tunelens.operators.neighbors import _cell_cuts, _cell_of, _route_queries
+
+    x = np.random.default_rng(5).random((12_800, 3))
+    cell = _cell_of(x, *_cell_cuts(x, 7))
+    assert np.bincount(cell, minlength=128).tolist() == [100] * 128
+    lows, highs = (np.array([end(x[cell == c], axis=0) for c in range(128)]) for end in (np.min, np.max))
+    points = pd.DataFrame(x, columns=list("abc")).assign(_id=range(len(x)), _limit=np.inf, _cell=cell)
+    route = _route_queries(5, False, list("abc"), np.arange(128), lows, highs)
+    reached = sum(len(route(own)) for _, own in points.groupby("_cell"))
+    assert reached < 8 * len(x)
+
+
+@pytest.mark.parametrize("cosine", [False, True])
+def test_exact_search_over_many_cells(spark, cosine, monkeypatch):
+    from tunelens.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "POINTS_PER_CELL", 50)
+    x = np.random.default_rng(6).normal(size=(1_500, 3)).round(2)
+    x[:3] = 0.0, 40.0, 41.0
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=list("abc")).assign(pid=range(len(x))))
+    got = neighbors.exact_nearest_neighbors(rows, "pid", list("abc"), k=5, cosine=cosine, window=2, curves=1).toPandas()
+    if cosine:
+        sizes = np.linalg.norm(x, axis=1, keepdims=True)
+        unit = np.divide(x, sizes, out=np.zeros_like(x), where=sizes > 0)
+        apart = 1.0 - unit @ unit.T
+    else:
+        apart = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    np.fill_diagonal(apart, np.inf)
+    scores = got.sort_values(["id", "rank"])["score"].to_numpy().reshape(len(x), 5)
+    assert np.allclose(scores, np.sort(apart, axis=1)[:, :5], atol=1e-9)
+
+
 @pytest.mark.parametrize("cosine", [False, True])
 def test_exact_search_with_a_hot_duplicate_group(spark, cosine):
     from tunelens.operators.neighbors import exact_neighbors_deduplicated

@@ -10,8 +10,8 @@ Three layers, each a Spark job over bounded pieces:
   partition with numpy inside ``mapInPandas``, each partition holding a bounded number
   of points. The work is points x curves x window, never points squared.
 * ``exact_nearest_neighbors``: the k-th candidate of each point bounds how far a closer
-  point can be; along the principal direction such a point lies within that radius, so
-  each point scans only that interval of the range-partitioned projection.
+  point can be; the space is cut into cells, and each point is compared with the points of
+  those cells only that lie within that radius.
 * ``exact_neighbors_deduplicated``: identical vectors are searched once as a group, so a
   group holding a large share of the points does not turn the scan quadratic.
 """
@@ -30,9 +30,16 @@ POINTS_PER_PARTITION = 50_000
 _ROWS_PER_BLOCK = 2048
 # Largest number of dimensions interleaved into a sort key.
 _MAX_KEY_DIMS = 8
-# Candidate search used ahead of the exact interval scan.
+# Candidate search used ahead of the exact scan of cells.
 _EXACT_CURVES = 2
 _EXACT_WINDOW = 16
+POINTS_PER_CELL = 8_000
+# Points that settle where cells end.
+_CUT_SAMPLE = 100_000
+# Pairs of a query and a point compared at once, bounding the Python worker's memory.
+_PAIRS_AT_ONCE = 2_000_000
+# Added to limits for what rounding may take off a distance.
+_SLACK = 1e-12
 
 
 def _morton_key(cols: list[str], lows: list[float], highs: list[float], shift: list[float]) -> F.Column:
@@ -207,49 +214,85 @@ def _unit_coords(vec_cols: list[str], cosine: bool) -> list[F.Column]:
     return [F.when(norm > 0, F.col(c) / norm).otherwise(F.lit(0.0)) for c in vec_cols]
 
 
-def _principal_direction(coords: DataFrame, cols: list[str]) -> tuple[np.ndarray, int]:
-    """The unit direction of largest variance and the point count, from one aggregate."""
-    d = len(cols)
-    sums = [F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)]
-    prods = [F.sum(F.col(a) * F.col(b)).alias(f"p{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
-    row = coords.agg(F.count(F.lit(1)).alias("n"), *sums, *prods).first()
-    n = max(row["n"], 1)
-    mean = np.array([row[f"s{i}"] or 0.0 for i in range(d)]) / n
-    cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = (row[f"p{i}_{j}"] or 0.0) / n - mean[i] * mean[j]
-    values, vectors = np.linalg.eigh(cov)
-    w = vectors[:, int(np.argmax(values))]
-    return w / (np.linalg.norm(w) or 1.0), row["n"]
-
-
-def _interval_scan(k: int, cosine: bool, cols: list[str], id_type):
+def _cell_cuts(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """A binary tree in heap order: the column and the value that part each node's points in half."""
+    axes, cuts, members = np.zeros(2**depth - 1, dtype=np.int64), np.zeros(2**depth - 1), [sample]
+    for node in range(len(axes)):
+        x = members[node]
+        if len(x):
+            low, high = np.quantile(x, [0.25, 0.75], axis=0)
+            axes[node] = np.argmax(high - low)
+            cuts[node] = np.median(x[:, axes[node]])
+        right = x[:, axes[node]] > cuts[node]
+        members += [x[~right], x[right]]
+    return axes, cuts
+
+
+def _cell_of(x: np.ndarray, axes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The leaf of the tree that each point falls into."""
+    node = np.zeros(len(x), dtype=np.int64)
+    for _ in range(len(axes).bit_length()):
+        node = 2 * node + 1 + (x[np.arange(len(x)), axes[node]] > cuts[node])
+    return node - len(axes)
+
+
+def _gaps(q: np.ndarray, x: np.ndarray, cosine: bool) -> np.ndarray:
+    """Half the squared distance of each pair, or 1 - cosine of unit vectors, which is never less."""
+    if cosine:
+        return 1.0 - q @ x.T
+    return (q**2).sum(axis=1)[:, None] / 2 + (x**2).sum(axis=1)[None, :] / 2 - q @ x.T
+
+
+def _blocks(queries: int, points: int):
+    """Slices of the queries that keep the table of their pairs with the points small."""
+    step = max(1, _PAIRS_AT_ONCE // max(1, points))
+    return [slice(start, start + step) for start in range(0, queries, step)]
+
+
+def _route_queries(k: int, cosine: bool, cols: list[str], cells: np.ndarray, lows: np.ndarray, highs: np.ndarray):
+    """Send each point of a cell to all cells that may hold one of its k nearest."""
+
+    def run(pts: pd.DataFrame) -> pd.DataFrame:
+        x, limit = pts[cols].to_numpy(dtype=np.float64), pts["_limit"].to_numpy(dtype=np.float64).copy()
+        owners, targets = [], []
+        for rows in _blocks(len(x), max(len(x), len(cells))):
+            if len(x) > k:
+                # The point itself is among the k + 1 nearest of its cell.
+                nearest = np.partition(_gaps(x[rows], x, cosine), k, axis=1)[:, k]
+                limit[rows] = np.minimum(limit[rows], nearest)
+            limit[rows] += _SLACK * (1.0 + (x[rows] ** 2).sum(axis=1))
+            apart = np.zeros((len(x[rows]), len(cells)))
+            for j in range(len(cols)):
+                value = x[rows, j][:, None]
+                apart += np.maximum(np.maximum(lows[:, j] - value, value - highs[:, j]), 0.0) ** 2
+            owner, target = np.nonzero(apart <= 2 * limit[rows][:, None])
+            owners.append(owner + rows.start)
+            targets.append(target)
+        owner = np.concatenate(owners)
+        routed = pts[["_id", *cols]].iloc[owner]
+        return routed.assign(_limit=limit[owner], _cell=cells[np.concatenate(targets)])
+
+    return run
+
+
+def _scan_cell(cosine: bool, cols: list[str]):
+    """All points of a cell within the limit of each query sent there."""
+
     def run(queries: pd.DataFrame, pts: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or pts.empty:
-            return pd.DataFrame({"id": [], "neighbor_id": [], "score": []})
-        pts = pts.sort_values("_p", kind="stable")
-        p = pts["_p"].to_numpy()
-        x = pts[cols].to_numpy(dtype=np.float64)
-        ids = pts["_id"].to_numpy()
-        out_id, out_nid, out_score = [], [], []
-        qp, qr = queries["_qp"].to_numpy(), queries["_r"].to_numpy()
-        lo = np.searchsorted(p, qp - qr, side="left")
-        hi = np.searchsorted(p, qp + qr, side="right")
-        qx = queries[[f"_q{c}" for c in cols]].to_numpy(dtype=np.float64)
-        for qi, (a, b) in enumerate(zip(lo, hi)):
-            if b <= a:
-                continue
-            block = x[a:b]
+        q, x = (side[cols].to_numpy(dtype=np.float64) for side in (queries, pts))
+        q_ids, ids, limit = queries["_id"].to_numpy(), pts["_id"].to_numpy(), queries["_limit"].to_numpy()
+        found = [pd.DataFrame({"id": q_ids[:0], "neighbor_id": ids[:0], "score": np.empty(0)})]
+        for rows in _blocks(len(q), len(x)):
+            one, other = np.nonzero(_gaps(q[rows], x, cosine) <= limit[rows][:, None])
+            one += rows.start
+            different = q_ids[one] != ids[other]
+            one, other = one[different], other[different]
             if cosine:
-                score = 1.0 - block @ qx[qi]
+                score = 1.0 - (q[one] * x[other]).sum(axis=1)
             else:
-                score = np.sqrt(((block - qx[qi]) ** 2).sum(axis=1))
-            keep = (score <= queries["_kscore"].iat[qi] + 1e-12) & (ids[a:b] != queries["_qid"].iat[qi])
-            out_id.extend([queries["_qid"].iat[qi]] * int(keep.sum()))
-            out_nid.extend(ids[a:b][keep])
-            out_score.extend(score[keep])
-        return pd.DataFrame({"id": out_id, "neighbor_id": out_nid, "score": out_score})
+                score = np.sqrt(((q[one] - x[other]) ** 2).sum(axis=1))
+            found.append(pd.DataFrame({"id": q_ids[one], "neighbor_id": ids[other], "score": score}))
+        return pd.concat(found, ignore_index=True)
 
     return run
 
@@ -265,57 +308,46 @@ def exact_nearest_neighbors(
 ) -> DataFrame:
     """The exact k nearest neighbours (ties by id), checked without comparing all pairs.
 
-    Candidates from ``nearest_neighbors`` give each point a radius: the score of its k-th
-    candidate. Any point closer than that lies, along the principal direction, within
-    the radius of the query's projection. Points are range-partitioned on that
-    projection; each query visits only the partitions its interval overlaps and scans
-    only the interval there. The work follows the true neighbour radius, not n squared.
+    The space is cut into cells of about equally many points. A point's k-th candidate from
+    ``nearest_neighbors``, or the k-th nearest point of its own cell if that is closer, bounds
+    how far a nearer point can be. Each point is then compared with the points of all cells
+    within that distance, which are few however many cells there are.
     ``search`` passes window and curve settings to the candidate search; ``materialised``
     says the points are already checkpointed.
     """
     points = points.select(id_col, *vec_cols)
     if not materialised:
         points = points.checkpoint()
-    # The scan below makes the answer exact, so a light candidate search is enough: it
-    # only has to keep each radius, and so each scanned interval, small.
+    # The scan below makes the answer exact, so a light candidate search is enough.
     settings = {"curves": _EXACT_CURVES, "window": _EXACT_WINDOW, **search}
-    cand = nearest_neighbors(
-        points, id_col, vec_cols, k=k, cosine=cosine, materialised=True, **settings
-    ).checkpoint()
-    kth = cand.groupBy("id").agg(F.max("score").alias("_kscore"), F.count(F.lit(1)).alias("_found"))
+    cand = nearest_neighbors(points, id_col, vec_cols, k=k, cosine=cosine, materialised=True, **settings)
+    kth = cand.groupBy(F.col("id").alias("_id")).agg(F.max("score").alias("_kscore"), F.count(F.lit(1)).alias("_found"))
     cols = [f"_u{i}" for i in range(len(vec_cols))]
     coords = points.select(F.col(id_col).alias("_id"), *[c.alias(n) for c, n in zip(_unit_coords(vec_cols, cosine), cols)])
-    w, n = _principal_direction(coords, cols)
-    coords = coords.withColumn("_p", sum((F.col(c) * F.lit(float(w[i])) for i, c in enumerate(cols)), F.lit(0.0)))
-    parts = max(1, math.ceil(n / POINTS_PER_PARTITION))
-    # Range boundaries are sampled anew for every exchange, so the bounds and the scan must
-    # read the same stored copy.
-    ranged = (
-        (coords.repartitionByRange(parts, "_p") if parts > 1 else coords.repartition(1))
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
-    )
-    bounds = ranged.groupBy("_part").agg(F.min("_p").alias("lo"), F.max("_p").alias("hi")).collect()
-    # Distance along the projection never exceeds the distance itself; a cosine score s
-    # is a unit-vector distance of sqrt(2 s).
-    radius = F.sqrt(F.greatest(F.lit(2.0) * F.col("_kscore"), F.lit(0.0))) if cosine else F.col("_kscore")
-    queries = coords.join(kth.withColumnRenamed("id", "_id"), "_id", "left").select(
-        F.col("_id").alias("_qid"),
-        *[F.col(c).alias(f"_q{c}") for c in cols],
-        F.col("_p").alias("_qp"),
-        F.when(F.col("_found") >= k, F.col("_kscore")).otherwise(F.lit(float("inf"))).alias("_kscore"),
-        F.when(F.col("_found") >= k, radius + F.lit(1e-9)).otherwise(F.lit(float("inf"))).alias("_r"),
+    n = coords.count()
+    depth = max(0, math.ceil(math.log2(max(n, 1) / POINTS_PER_CELL)))
+    # The sample only settles where cells end; every point is placed and compared.
+    sample = coords.select(*cols).sample(min(1.0, _CUT_SAMPLE / n), seed=17).toPandas() if depth else pd.DataFrame(columns=cols)
+    axes, cuts = _cell_cuts(sample.to_numpy(dtype=np.float64), depth)
+
+    def place(batches):
+        for batch in batches:
+            yield batch.assign(_cell=_cell_of(batch[cols].to_numpy(dtype=np.float64), axes, cuts))
+
+    gap = F.col("_kscore") if cosine else F.col("_kscore") * F.col("_kscore") / F.lit(2.0)
+    limited = coords.join(kth, "_id", "left").select(
+        "_id", *cols, F.when(F.col("_found") >= k, gap).otherwise(F.lit(float("inf"))).alias("_limit")
     )
-    spans = F.array(*[F.struct(F.lit(b["_part"]).alias("part"), F.lit(b["lo"]).alias("lo"), F.lit(b["hi"]).alias("hi")) for b in bounds])
-    hit = F.filter(spans, lambda s: (s["lo"] <= F.col("_qp") + F.col("_r")) & (s["hi"] >= F.col("_qp") - F.col("_r")))
-    routed = queries.withColumn("_part", F.explode(F.transform(hit, lambda s: s["part"])))
     id_type = points.schema[id_col].dataType.simpleString()
-    schema = f"id {id_type}, neighbor_id {id_type}, score double"
-    scanned = routed.groupBy("_part").cogroup(ranged.groupBy("_part")).applyInPandas(
-        _interval_scan(k, cosine, cols, id_type), schema
-    )
-    best = scanned.unionByName(cand.select("id", "neighbor_id", "score")).groupBy("id", "neighbor_id").agg(
-        F.min("score").alias("score")
+    placed_schema = f"_id {id_type}, {', '.join(f'{c} double' for c in cols)}, _limit double, _cell long"
+    placed = limited.mapInPandas(place, placed_schema).checkpoint()
+    ends = [f(c).alias(f"{name}{c}") for name, f in (("lo", F.min), ("hi", F.max)) for c in cols]
+    boxes = placed.groupBy("_cell").agg(*ends).toPandas()
+    lows, highs = (boxes[[f"{name}{c}" for c in cols]].to_numpy(dtype=np.float64) for name in ("lo", "hi"))
+    route = _route_queries(k, cosine, cols, boxes["_cell"].to_numpy(), lows, highs)
+    routed = placed.groupBy("_cell").applyInPandas(route, placed_schema)
+    best = routed.groupBy("_cell").cogroup(placed.groupBy("_cell")).applyInPandas(
+        _scan_cell(cosine, cols), f"id {id_type}, neighbor_id {id_type}, score double"
     )
     order = Window.partitionBy("id").orderBy(F.col("score").asc(), F.col("neighbor_id").asc())
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(

@@ -54,8 +54,8 @@ def feature_clusters(features: DataFrame, k: int = 8, seeds: tuple[int, ...] = (
 def similar_listeners(history: DataFrame, k: int = 5) -> DataFrame:
     """Per user: the k users whose all-time mood mix has the highest cosine similarity.
 
-    Exact (ties by user id): candidates from the curve search are checked by an interval
-    scan along the principal direction, which finds every closer user; users with the
+    Exact (ties by user id): candidates from the curve search bound how far a
+    closer user can be, and a scan of the cells within that distance finds every one; users with the
     same mood counts are searched once.
     """
     vectors = mood_vector(history).select(
