@@ -26,9 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.llm.components import components
-from tunelens.llm.texts import discard, keyed_texts, split_words, stored, table_rows
+from tunelens.llm.texts import discard, keyed_texts, split_words, stored, text_lots
 
-_ROWS_AT_ONCE = 2000
+#: Bytes of text whose words a task holds at once.
+_TEXT_AT_ONCE = 1 << 20
 _SLOT_BITS = 20
 _SEGMENTS = 64
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, 64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -80,7 +81,7 @@ def _commonness(rows: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _SLOT_BITS, np.int64)
-        for batch in table_rows(batches, _ROWS_AT_ONCE):
+        for batch in text_lots(batches, _TEXT_AT_ONCE):
             hashes = np.concatenate(shingle_hashes(batch["text"], width))
             counts += np.bincount((hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64), minlength=len(counts))
         parts = [part.astype("<u4").tobytes() for part in np.split(np.minimum(counts, 2**32 - 1), _SEGMENTS)]
@@ -131,7 +132,7 @@ def _profiles(rows: DataFrame, width: int, percent: int, common) -> DataFrame:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in table_rows(batches, _ROWS_AT_ONCE):
+        for batch in text_lots(batches, _TEXT_AT_ONCE):
             sizes, nodes, parities, families, prefixes = [], [], [], [], []
             for values in _sets(batch["text"], width, common.value):
                 n = len(values)
@@ -244,7 +245,7 @@ def link_documents(
     meetings = stored(_meetings(profiles, sets))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in table_rows(batches, _ROWS_AT_ONCE):
+        for batch in text_lots(batches, _TEXT_AT_ONCE):
             found = [x for x in _sets(batch["text"], width, common.value) if len(x)]
             nodes = pa.array([_identity(x) for x in found], pa.int64())
             yield pa.RecordBatch.from_arrays([nodes, pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["node", "members"])
