@@ -7,9 +7,11 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tunelens.functions.moods import FEATURES, MOODS
+from tunelens.operators import similarity
 from tunelens.plans import similarity_jobs
 
 
@@ -83,6 +85,16 @@ def test_feature_clusters_fixed_point(spark):
     assert wcss <= 1.05 * best
 
 
+def test_clustering_spreads_the_points_of_a_single_file(spark, tmp_path):
+    columns = [F.rand(seed).alias(c) for seed, c in enumerate(FEATURES)]
+    points = spark.range(4000).select(F.col("id").cast("string").alias("track_id"), *columns)
+    points.coalesce(1).write.parquet(f"{tmp_path}/points")
+    clusters = similarity.feature_clusters(spark.read.parquet(f"{tmp_path}/points"), seeds=(1,))
+    sizes = [r["count"] for r in clusters.groupBy(F.spark_partition_id()).count().collect()]
+    cores = spark.sparkContext.defaultParallelism
+    assert sum(sizes) == 4000 and max(sizes) <= 2 * 4000 / cores
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd", "sf0.1"])
 def test_similar_listeners_exact(spark, sf):
     d = os.path.join(data_root(), sf)

@@ -37,14 +37,16 @@ def feature_clusters(features: DataFrame, k: int = 8, seeds: tuple[int, ...] = (
 
     Several k-means|| seedings run and the lowest within-cluster sum of squares wins.
     Iterations continue until no centre moves, so each point sits with its nearest centre
-    and each centre is the mean of its points.
+    and each centre is the mean of its points. Every iteration reads all points, so they are
+    dealt evenly over the cores first, however few files hold them.
     """
     points = feature_points(features)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points)
-    vectors = vectors.select("track_id", "features").cache()
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    vectors = vectors.select("track_id", "features").repartition(cores).cache()
     best, best_cost = None, None
     for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=500, tol=0.0, initMode="k-means||").fit(vectors)
+        model = KMeans(k=k, seed=seed, maxIter=500, tol=0.0, initMode="k-means||", solver="block").fit(vectors)
         cost = model.summary.trainingCost
         if best_cost is None or cost < best_cost:
             best, best_cost = model, cost
