@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import zlib
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +71,30 @@ def test_token_files_hold_every_id_in_key_order(spark, tmp_path):
         start += len(ids)
 
 
+def _threads_started() -> int:
+    """How many threads a process has more after it has met new words in a task."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = token_files._worker_words(file.read())
+    before = len(os.listdir("/proc/self/task"))
+    words.encode(pa.array([" ".join(f"word{i}" for i in range(5000))]))
+    return len(os.listdir("/proc/self/task")) - before
+
+
+def test_a_task_tokenizes_without_threads_of_its_own(monkeypatch):
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
+    with ProcessPoolExecutor(1, mp_context=get_context("spawn")) as fresh:
+        assert fresh.submit(_threads_started).result() == 0
+
+
+def test_marks_and_case_make_no_new_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = token_files.WordIds(file.read())
+    text = "The end. END, end; it's isn't, a=\u0338b <|endoftext|>! e\u0301. É,"
+    ids, _ = words.encode(pa.array([text]))
+    assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert {"end", "."} <= set(words.places) and not {"END,", "end.", "end;"} & set(words.places)
+
+
 def test_a_full_table_gives_the_same_ids(monkeypatch, ranks):
     """Tables that start anew for every lot of texts lose nothing."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:

@@ -8,6 +8,8 @@ counts without the ids, or the ids of some documents only.
 
 from __future__ import annotations
 
+import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -25,18 +27,29 @@ _BYTES_AT_ONCE = 4 << 20
 _WORDS_AT_ONCE = 10_000
 _KEPT_BYTES = 100 << 20
 _BYTES_A_WORD = 100
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: A letter and the mark behind it.
+_MARKED = r"([A-Za-zß-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 
 
 class WordIds:
     """The ids of words met so far, for a tokenizer that drops white space and never reaches across it.
 
-    Few words of a text are new, so each is encoded once. The table starts anew when it holds
+    Few words of a text are new, so each is encoded once. Where the tokenizer ignores case, or always
+    parts a letter from a mark behind it, words are told apart only beyond that, so that still
+    fewer are new: "End." needs no entry beside "end" and ".". The table starts anew when it holds
     ``_KEPT_BYTES``; then only the words of the texts at hand stay.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        plain = all(token.special for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.ignores_case = plain and normalizer is not None and normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+        self.parts_marks = plain and splitter is not None and all(
+            splitter.pre_tokenize_str(f"a{mark}{behind}")[0][1] == (0, 1) for mark in _MARKS for behind in ("", "a", "1")
+        )
         self.forget()
 
     def forget(self) -> None:
@@ -60,7 +73,12 @@ class WordIds:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin and end."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        texts = texts.cast(pa.large_string())
+        if self.ignores_case:
+            texts = pc.ascii_lower(texts)
+        if self.parts_marks:
+            texts = pc.replace_substring_regex(texts, _MARKED, r"\1 \2")
+        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         self.learn(distinct)
@@ -78,7 +96,11 @@ _BUILT: dict[str, WordIds] = {}
 
 
 def _worker_words(tokenizer_json: str) -> WordIds:
-    """The word table of a tokenizer, kept for the life of a Python worker."""
+    """The word table of a tokenizer, kept for the life of a Python worker.
+
+    A task has one core, so the tokenizer starts no threads of its own, unless the environment says otherwise.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if tokenizer_json not in _BUILT:
         _BUILT.clear()
         _BUILT[tokenizer_json] = WordIds(tokenizer_json)
