@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.llm.key_index import KeyIndex
-from tunelens.llm.texts import keyed_texts, text_lots
+from tunelens.llm.texts import kept_in_worker, keyed_texts, text_lots
 
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = (
@@ -220,15 +220,9 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
-_BUILT: dict[str, ByteBpe] = {}
-
-
 def worker_encoder(name: str, shared: Broadcast) -> ByteBpe:
     """The encoder of a broadcast vocabulary, built once in each Python worker."""
-    if name not in _BUILT:
-        _BUILT.clear()
-        _BUILT[name] = ByteBpe(shared.value)
-    return _BUILT[name]
+    return kept_in_worker(name, lambda: ByteBpe(shared.value))
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:

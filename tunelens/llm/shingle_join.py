@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.llm.components import components
-from tunelens.llm.texts import discard, keyed_texts, split_words, stored, text_lots
+from tunelens.llm.texts import discard, free_worker, keyed_texts, split_words, stored, text_lots
 
 #: Bytes of text whose words a task holds at once.
 _TEXT_AT_ONCE = 1 << 20
@@ -80,6 +80,7 @@ def _commonness(rows: DataFrame, width: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         counts = np.zeros(1 << _SLOT_BITS, np.int64)
         for batch in text_lots(batches, _TEXT_AT_ONCE):
             hashes = np.concatenate(shingle_hashes(batch["text"], width))
@@ -131,6 +132,7 @@ def _profiles(rows: DataFrame, width: int, percent: int, common) -> DataFrame:
     """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         seen: set[int] = set()
         for batch in text_lots(batches, _TEXT_AT_ONCE):
             sizes, nodes, parities, families, prefixes = [], [], [], [], []
@@ -245,6 +247,7 @@ def link_documents(
     meetings = stored(_meetings(profiles, sets))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in text_lots(batches, _TEXT_AT_ONCE):
             found = [x for x in _sets(batch["text"], width, common.value) if len(x)]
             nodes = pa.array([_identity(x) for x in found], pa.int64())

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from typing import Any
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -65,6 +66,24 @@ def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
 
+_kept: dict[str, Any] = {}
+
+
+def kept_in_worker(name: str, build: Callable[[], Any]) -> Any:
+    """What ``build`` makes, kept under ``name`` for later tasks of the same Python worker; only the latest is kept."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = build()
+    return _kept[name]
+
+
+def free_worker() -> None:
+    """Drop what earlier steps keep in this Python worker, as workers outlive the step they were started for."""
+    if _kept:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+
+
 _made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
