@@ -13,15 +13,15 @@ class KeyIndex:
     def __init__(self, keys: np.ndarray) -> None:
         bits = max(4, int(2 * len(keys)).bit_length())
         self.shift, self.mask = np.uint64(64 - bits), np.uint64((1 << bits) - 1)
-        self.keys = np.zeros(1 << bits, np.uint64)
+        # An open slot has place -1, which is the key behind the last one.
+        self.keys = np.append(keys, np.uint64(0))
         self.places = np.full(1 << bits, -1, np.int32)
         left, slots = np.arange(len(keys), dtype=np.int32), self._slots(keys)
         while len(left):
             free = self.places[slots] < 0
             self.places[slots[free]] = left[free]
-            stays = self.places[slots] == left
-            self.keys[slots[stays]] = keys[left[stays]]
-            left, slots = left[~stays], (slots[~stays] + np.uint64(1)) & self.mask
+            moves = self.places[slots] != left
+            left, slots = left[moves], (slots[moves] + np.uint64(1)) & self.mask
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys * _MULTIPLIER) >> self.shift
@@ -30,9 +30,9 @@ class KeyIndex:
         """Each key's place, or -1."""
         slots = self._slots(keys)
         found = self.places[slots]
-        open_ = np.flatnonzero((self.keys[slots] != keys) & (found >= 0))
+        open_ = np.flatnonzero((self.keys[found] != keys) & (found >= 0))
         while len(open_):
             slots[open_] = (slots[open_] + np.uint64(1)) & self.mask
             found[open_] = self.places[slots[open_]]
-            open_ = open_[(self.keys[slots[open_]] != keys[open_]) & (found[open_] >= 0)]
+            open_ = open_[(self.keys[found[open_]] != keys[open_]) & (found[open_] >= 0)]
         return found

@@ -23,7 +23,7 @@ from tunelens.llm.ppm_trie import code_lengths, coded, gram_counts, grams_of
 from tunelens.llm.texts import held_out, keyed_texts, text_lots, words
 
 _FLUSH_WORDS = 400_000
-_BYTES_AT_ONCE = 2_000_000
+_BYTES_AT_ONCE = 500_000
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
                 ["word", "n"],
             )
 
-        for batch in batches:
+        for batch in text_lots(batches, _BYTES_AT_ONCE):
             for text, trains in zip(batch["text"], batch["trains"].to_pylist(), strict=True):
                 if trains:
                     trained.update(words(text.as_py()))

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 from tunelens.llm.texts import text_lots, words
 
 END = 0xFF
-_BYTES_AT_ONCE = 4_000_000
-_FLUSH_GRAMS = 6_000_000
+_BYTES_AT_ONCE = 500_000
+_GRAMS_AT_ONCE = 1_000_000
 
 
 def coded(texts: pa.Array) -> list[bytes]:
@@ -45,33 +44,41 @@ def grams_of(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return packed[np.arange(len(of)) + of * (order - 1)], of
 
 
+def _added_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``grams``, each with the sum of its counts."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.diff(grams, prepend=0))
+    return grams[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    """The counts of :func:`gram_counts` for a task's rows, added up in a bounded table; strings may come again."""
+    grams, counts, more = np.empty(0, np.int64), np.empty(0, np.int64), 0
+    for batch in text_lots(batches, _BYTES_AT_ONCE):
+        found, of = grams_of(coded(batch["text"]), order)
+        trains = batch["trains"].to_numpy(zero_copy_only=False)[of]
+        keys = found.view(np.int64)
+        known, times = np.unique(keys[trains], return_counts=True)
+        others = np.unique(keys[~trains])
+        grams, counts = np.concatenate([grams, known, others]), np.concatenate([counts, times, np.zeros_like(others)])
+        more += len(known) + len(others)
+        if more > _GRAMS_AT_ONCE:
+            grams, counts = _added_up(grams, counts)
+            more = 0
+            if len(grams) > _GRAMS_AT_ONCE:
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
+                grams, counts = grams[:0].copy(), counts[:0].copy()
+    grams, counts = _added_up(grams, counts)
+    yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
+
+
 def gram_counts(texts: DataFrame, order: int) -> DataFrame:
     """Each distinct string of ``order + 1`` bytes in ``texts`` (text, trains): ``gram`` and ``n``.
 
     ``n`` counts the training texts. Strings that only other texts hold count 0.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: list[pd.Series] = []
-
-        def rows() -> pa.RecordBatch:
-            total = pd.concat(sums).groupby(level=0, sort=False).sum()
-            return pa.RecordBatch.from_arrays([pa.array(total.index.to_numpy()), pa.array(total.to_numpy())], ["gram", "n"])
-
-        for batch in text_lots(batches, _BYTES_AT_ONCE):
-            grams, of = grams_of(coded(batch["text"]), order)
-            trains = batch["trains"].to_numpy(zero_copy_only=False)[of]
-            keys = grams.view(np.int64)
-            sums.append(pd.Series(keys[trains]).value_counts(sort=False))
-            others = pd.unique(keys[~trains])
-            sums.append(pd.Series(np.zeros(len(others), np.int64), others))
-            if sum(map(len, sums)) > _FLUSH_GRAMS:
-                yield rows()
-                sums.clear()
-        if sums:
-            yield rows()
-
-    counted = texts.select("text", "trains").mapInArrow(count, "gram long, n long")
+    counted = texts.select("text", "trains").mapInArrow(lambda batches: count_grams(batches, order), "gram long, n long")
     return counted.groupBy("gram").agg(F.sum("n").alias("n"))
 
 

@@ -49,7 +49,9 @@ def table_rows(batches: Iterable[pa.RecordBatch], at_once: int) -> Iterable[pa.R
 def text_lots(batches: Iterable[pa.RecordBatch], bytes_at_once: int, column: str = "text") -> Iterable[pa.RecordBatch]:
     """The batches cut so that each holds about ``bytes_at_once`` of text, one row at least.
 
-    Unlike a number of rows, this bounds memory whatever the lengths of the texts.
+    Unlike a number of rows, this bounds memory whatever the lengths of the texts. The rows are
+    copied: some Arrow text functions misread slices of a larger array. What Arrow has freed goes
+    back to the system between them, or each Python worker would keep it.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
@@ -58,6 +60,7 @@ def text_lots(batches: Iterable[pa.RecordBatch], bytes_at_once: int, column: str
         while start < batch.num_rows:
             stop = max(start + 1, int(np.searchsorted(stops, stops[start] + bytes_at_once, "right")) - 1)
             yield batch.take(pa.array(range(start, stop)))
+            pa.default_memory_pool().release_unused()
             start = stop
 
 
