@@ -3,10 +3,11 @@
 import tracemalloc
 import weakref
 
+import pandas as pd
 import pyarrow as pa
 
 from tests.llm.rows import prose
-from tunelens.llm import byte_bpe
+from tunelens.llm import benchmark_leaks, byte_bpe
 from tunelens.llm.ppm_trie import count_grams
 from tunelens.llm.texts import free_worker
 
@@ -23,6 +24,15 @@ def test_later_steps_can_free_the_encoder_of_a_worker(spark):
     assert encoder() is None
 
 
+def test_the_search_for_benchmark_items_frees_the_encoder(spark):
+    encoder = _encoder(spark)
+    assert encoder() is not None
+    finder = benchmark_leaks.LeakFinder([(1, "one two three")])
+    holds = benchmark_leaks._holds_item(spark.sparkContext.broadcast(finder)).func
+    assert holds(pd.Series(["zero one two three", None, "one two"])).tolist() == [True, False, False]
+    assert encoder() is None
+
+
 def test_counting_byte_strings_takes_bounded_memory():
     texts = pa.array([prose(seed, 2000) for seed in range(50)] * 10)
     batch = pa.RecordBatch.from_arrays([texts, pa.array([True] * len(texts))], ["text", "trains"])

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.llm.key_index import KeyIndex
-from tunelens.llm.texts import keyed_texts, split_words, table_rows, words
+from tunelens.llm.texts import free_worker, keyed_texts, split_words, text_lots, words
 
-_ROWS_AT_ONCE = 2000
+#: Bytes of text that are searched at once.
+_TEXT_AT_ONCE = 1 << 20
 _PLACES_AT_ONCE = 1_000_000
 _CELLS_AT_ONCE = 1_000_000
 _PRIME = 1_000_003
@@ -163,7 +164,7 @@ def find_leaks(
         shared = docs.sparkSession.sparkContext.broadcast(finder)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in table_rows(batches, _ROWS_AT_ONCE):
+            for batch in text_lots(batches, _TEXT_AT_ONCE):
                 found = shared.value.find(batch["text"])
                 if found:
                     text_at, items, edits, at = (pa.array(column, pa.int64()) for column in zip(*found, strict=True))
@@ -180,10 +181,12 @@ def _holds_item(shared: Broadcast):
 
     @F.pandas_udf("boolean")
     def holds(texts: pd.Series) -> pd.Series:
-        held = np.zeros(len(texts), bool)
-        for start in range(0, len(texts), _ROWS_AT_ONCE):
-            part = pa.array(texts.iloc[start : start + _ROWS_AT_ONCE].fillna(""), pa.string())
-            held[[start + place for place, *_ in shared.value.find(part)]] = True
+        free_worker()
+        held, start = np.zeros(len(texts), bool), 0
+        rows = pa.RecordBatch.from_arrays([pa.array(texts.fillna(""), pa.large_string())], ["text"])
+        for part in text_lots([rows], _TEXT_AT_ONCE):
+            held[[start + place for place, *_ in shared.value.find(part["text"])]] = True
+            start += part.num_rows
         return pd.Series(held)
 
     return holds

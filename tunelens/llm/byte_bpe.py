@@ -18,7 +18,6 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
@@ -255,11 +254,14 @@ def with_token_ids(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
     """``docs`` with each text's ids in a last column, an array (NULL text: NULL)."""
     worker, shared = uuid.uuid4().hex, docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("array<int>")
-    def ids(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = worker_encoder(worker, shared)
         for texts in parts:
-            packed = bpe.encode_texts(texts.fillna("").tolist())
-            yield pd.Series([np.frombuffer(x, "<i4") for x in packed], dtype=object)
+            rows = pa.RecordBatch.from_arrays([texts.fill_null("")], ["text"])
+            for lot in text_lots([rows], _CHARS_AT_ONCE):
+                packed = list(bpe.encode_texts(lot["text"].to_pylist()))
+                stops = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(stops, np.frombuffer(b"".join(packed), "<i4"))
 
     return docs.withColumn(name, F.when(F.col(text).isNotNull(), ids(F.col(text))))

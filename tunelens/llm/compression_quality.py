@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.llm.texts import held_out, keyed_texts
+from tunelens.llm.texts import free_worker, held_out, keyed_texts
 
 #: Texts are packed in blocks of so many bytes, or a long text would outgrow the dictionary.
 BLOCK = 1000
@@ -169,6 +169,7 @@ def keep_good(docs: DataFrame, model: CompressionClassifier, text: str = "text",
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
+        free_worker()
         return pd.Series(model.scores(texts.tolist()))
 
     return docs.where(score(F.col(text)) >= least)

@@ -36,16 +36,6 @@ def held_out(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds == 0
 
 
-def table_rows(batches: Iterable[pa.RecordBatch], at_once: int) -> Iterable[pa.RecordBatch]:
-    """The batches cut to at most ``at_once`` rows, so that long texts meet in small numbers.
-
-    The rows are copied: some Arrow text functions misread slices of a larger array.
-    """
-    for batch in batches:
-        for start in range(0, batch.num_rows, at_once):
-            yield batch.take(pa.array(range(start, min(start + at_once, batch.num_rows))))
-
-
 def text_lots(batches: Iterable[pa.RecordBatch], bytes_at_once: int, column: str = "text") -> Iterable[pa.RecordBatch]:
     """The batches cut so that each holds about ``bytes_at_once`` of text, one row at least.
 
